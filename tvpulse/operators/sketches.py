@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_estimate(df: DataFrame, keys: list[str], column: str, name: str, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct non-NULL values of ``column`` per group (0 when there are none)."""
-    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0))
+    """Estimated distinct non-NULL values of ``column`` per group (0 when there are none).
+
+    Values are prefixed before sketching: the sketch skips empty strings, and
+    an empty id is a value of its own here.
+    """
+    value = F.concat(F.lit("v:"), F.col(column).cast("string"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0))
     return df.groupBy(*keys).agg(estimate.cast("double").alias(name))
 
 
