@@ -136,3 +136,50 @@ def test_two_keywords_one_label(spark):
     batches = spark.createDataFrame([(0, ["k1", "k2"])], "batch_id int, keywords array<string>")
     calls = cls.run_batches(batches, FirstOnly(), "t", concurrency=1)
     assert {r["keyword"]: r["genre"] for r in cls.resolve_genres(cls.salvaged_records(calls)).collect()} == {"k1": "Action"}
+
+
+def test_resumed_run_sends_only_unanswered_batches(spark, scratch):
+    from tvpulse.plans.classification import run_classification
+
+    class DownThenUp:
+        """Fails every call on the first run and answers on the second (made up for the test)."""
+
+        def __init__(self, up):
+            self.up = up
+
+        def __call__(self):
+            up = self.up
+
+            def classify(keywords):
+                if not up:
+                    raise ConnectionError("service unavailable")
+                return json.dumps([{"keyword": k, "genre": "Horror"} for k in keywords])
+
+            return classify
+
+    batches = spark.createDataFrame([(0, ["k1"]), (1, ["k2"])], "batch_id int, keywords array<string>")
+    path = f"{scratch}/responses"
+    first = run_classification(spark, batches.where("batch_id = 0"), DownThenUp(True), path, run_id="r1", concurrency=1)
+    assert first.count() == 1
+    run_classification(spark, batches, DownThenUp(False), path, run_id="r2", concurrency=1, max_attempts=2)
+    pending = {r["batch_id"] for r in cls.pending_batches(spark.read.parquet(path)).collect()}
+    assert pending == {1}
+    final = run_classification(spark, batches, DownThenUp(True), path, run_id="r3", concurrency=1)
+    rows = sorted((r["batch_id"], r["attempt"], r["run_id"]) for r in final.collect())
+    assert rows == [(0, 1, "r1"), (1, 1, "r2"), (1, 2, "r2"), (1, 3, "r3")]
+    assert cls.pending_batches(final).count() == 0
+
+
+def test_required_columns_report(spark):
+    from tvpulse.operators.checks import require_columns, required_columns_report
+
+    ok = spark.createDataFrame([("a", "k", "202206")], "user_id string, keyword string, entry_name string")
+    flat_only = spark.createDataFrame([("x",)], "file_name string")
+    report = required_columns_report(spark, {"search_log": ok, "viewing_log": flat_only, "model_responses": ok})
+    got = sorted(tuple(r) for r in report.collect())
+    assert got == [
+        ("model_responses", "attempt"), ("model_responses", "batch_id"), ("model_responses", "requested"), ("model_responses", "response"),
+        ("viewing_log", "AppName"), ("viewing_log", "Contract"), ("viewing_log", "Mac"), ("viewing_log", "TotalDuration"),
+    ]
+    with pytest.raises(ValueError, match="Contract"):
+        require_columns(flat_only, "viewing_log")

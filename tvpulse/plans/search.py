@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.operators import classify as cls
 from tvpulse.operators import search as ops
+from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
 from tvpulse.sources.lake import output_dir, read_table
 from tvpulse.sources.search import ingest_search, read_search_ingest, rows_in_range, write_search_ingest
 
 
 def raw_search(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "search_log")
+    """The raw search table; fails early, naming them, if required columns are missing."""
+    return require_columns(read_table(spark, root, "search_log"), "search_log")
 
 
 def model_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "model_responses")
+    """The stored classifier calls; fails early if required columns are missing."""
+    return require_columns(read_table(spark, root, "model_responses"), "model_responses")
 
 
 def period_counts(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:

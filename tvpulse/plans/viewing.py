@@ -8,12 +8,14 @@ write Parquet to the shared output folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_TAXONOMY, VIEWING_END, VIEWING_START, Taxonomy, as_date, check_range
 from tvpulse.operators import viewing as ops
+from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
 from tvpulse.sources.lake import output_dir, read_table
 from tvpulse.sources.viewing import ingest_viewing, read_ingest, valid_viewing, write_ingest
@@ -22,7 +24,8 @@ FACT_COLUMNS = ["contract", *DEFAULT_TAXONOMY.columns, "total_devices", "active_
 
 
 def raw_viewing(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "viewing_log")
+    """The raw viewing table; fails early, naming them, if required columns are missing."""
+    return require_columns(read_table(spark, root, "viewing_log"), "viewing_log")
 
 
 def categorized_rows(
@@ -160,7 +163,8 @@ def profile_state_upsert(
     """
     from tvpulse.plans.state import fold_state
 
-    return fold_state(spark, root, start, end, store or output_dir(spark, "profile_state"))
+    default = output_dir(spark, f"profile_state/{hashlib.sha1(root.encode('utf-8')).hexdigest()[:12]}")
+    return fold_state(spark, root, start, end, store or default)
 
 
 def engagement_report(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,9 @@ SEARCH_SCHEMA = T.StructType(
 
 INGEST_COLUMNS = ["event_id", "user_id", "keyword", "event_date", "status"]
 
+# A CSV null marker that never occurs in text, so only unquoted empty fields read as NULL.
+_NO_NULL_MARKER = "\u0000"
+
 INGEST_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -82,7 +85,9 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
 
     Both readers get the declared schema (CSV values are parsed to its types),
     so a format with no files yields an empty typed table instead of failing
-    inference. Columns absent from a format come back NULL. Each row keeps the
+    inference. Columns absent from a format come back NULL. In CSV an unquoted
+    empty field is NULL and a quoted one (``""``) an empty string; quotes are
+    escaped by doubling, and array columns hold JSON text. Each row keeps the
     path of the file it came from as ``source_file``.
     """
     names = [f.name for f in schema.fields]
@@ -100,6 +105,9 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
         .option("pathGlobFilter", "*.csv")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("nullValue", _NO_NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(base)
     )
     csv_cols = []
