@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tvpulse.sources.viewing import VIEWING_JSON_SCHEMA
-
-VIEWING_TABLE_SCHEMA = T.StructType([*VIEWING_JSON_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA
 
 # (day, contract, mac, app_name, total_duration, nested?)
 VIEWING_ROWS = [

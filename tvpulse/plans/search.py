@@ -16,17 +16,19 @@ from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
 from tvpulse.sources.lake import output_dir, read_table
-from tvpulse.sources.search import ingest_search, read_search_ingest, rows_in_range, write_search_ingest
+from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search, read_search_ingest, rows_in_range, write_search_ingest
 
 
 def raw_search(spark: SparkSession, root: str) -> DataFrame:
-    """The raw search table; fails early, naming them, if required columns are missing."""
-    return require_columns(read_table(spark, root, "search_log"), "search_log")
+    """The raw search table read with its declared schema, after checking the stored columns."""
+    require_columns(read_table(spark, root, "search_log"), "search_log")
+    return read_table(spark, root, "search_log", SEARCH_SCHEMA)
 
 
 def model_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The stored classifier calls; fails early if required columns are missing."""
-    return require_columns(read_table(spark, root, "model_responses"), "model_responses")
+    """The stored classifier calls read with their declared schema, after checking the stored columns."""
+    require_columns(read_table(spark, root, "model_responses"), "model_responses")
+    return read_table(spark, root, "model_responses", cls.RESPONSE_SCHEMA)
 
 
 def period_counts(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:

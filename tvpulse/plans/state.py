@@ -37,6 +37,8 @@ def fold_days(state: DataFrame, delta_acc: DataFrame, as_of: dt.date) -> DataFra
 
 def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFrame:
     """Read the newest state, fold the days after its ``as_of``, write a new version, return it."""
+    from tvpulse.plans.viewing import raw_viewing
+
     start, end = check_range(start, end)
     current = latest_version(spark, store)
     if current is None:
@@ -47,7 +49,7 @@ def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFr
     first = start if as_of is None else max(start, as_of + dt.timedelta(days=1))
     if first > end:
         return state
-    cats = ops.categorize(valid_viewing(read_table(spark, root, "viewing_log"), first, end))
+    cats = ops.categorize(valid_viewing(raw_viewing(spark, root), first, end))
     delta = ops.accumulate(ops.daily_profiles(cats))
     target = f"{store}/as_of={end.isoformat()}"
     fold_days(state, delta, end).write.mode("overwrite").parquet(target)

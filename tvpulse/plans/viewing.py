@@ -18,14 +18,15 @@ from tvpulse.operators import viewing as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
 from tvpulse.sources.lake import output_dir, read_table
-from tvpulse.sources.viewing import ingest_viewing, read_ingest, valid_viewing, write_ingest
+from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing, read_ingest, valid_viewing, write_ingest
 
 FACT_COLUMNS = ["contract", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days", "most_watched", "taste"]
 
 
 def raw_viewing(spark: SparkSession, root: str) -> DataFrame:
-    """The raw viewing table; fails early, naming them, if required columns are missing."""
-    return require_columns(read_table(spark, root, "viewing_log"), "viewing_log")
+    """The raw viewing table read with its declared schema, after checking the stored columns."""
+    require_columns(read_table(spark, root, "viewing_log"), "viewing_log")
+    return read_table(spark, root, "viewing_log", VIEWING_TABLE_SCHEMA)
 
 
 def categorized_rows(
@@ -131,13 +132,9 @@ def daily_profile_store(
         wanted = sorted({as_date(d) for d in days})
         cats = cats.where(F.col("event_date").isin(wanted))
     daily = ops.daily_profiles(cats)
-    (
-        daily.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(out)
-    )
+    # The aggregate is already spread by (contract, day); every task writes its share of each day,
+    # so no single task ever holds a whole day.
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
     return read_daily_store(spark, out)
 
 

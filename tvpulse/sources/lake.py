@@ -18,8 +18,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Read a stored table; with ``schema`` the declared columns and types are enforced.
+
+    Declared columns the files lack come back NULL, so a log holding only one
+    record shape still yields both.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -38,6 +38,9 @@ VIEWING_JSON_SCHEMA = T.StructType(
     ]
 )
 
+# The exported viewing table: one JSON line's fields plus the name of its day file.
+VIEWING_TABLE_SCHEMA = T.StructType([*VIEWING_JSON_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+
 INGEST_COLUMNS = ["_id", "contract", "mac", "app_name", "total_duration", "event_date", "status"]
 
 INGEST_SCHEMA = T.StructType(

@@ -19,10 +19,9 @@ from tvpulse.operators import viewing as vops
 from tvpulse.sources.search import INGEST_SCHEMA as SEARCH_INGEST_SCHEMA
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search
 from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
-from tvpulse.sources.viewing import VIEWING_JSON_SCHEMA, ingest_viewing
+from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing
 from tvpulse.streaming.incremental import file_stream, read_sink, run_incremental
 
-VIEWING_TABLE_SCHEMA = T.StructType([*VIEWING_JSON_SCHEMA.fields, T.StructField("file_name", T.StringType())])
 
 _CATS = DEFAULT_TAXONOMY.columns
 
