@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import duck, oracle_rows, rows_of
-from tvpulse.plans import search, search_sql, sharing, streams, viewing, viewing_sql
+from tvpulse.plans import quality, quality_sql, search, search_sql, sharing, streams, viewing, viewing_sql
 
 CASES = [
     (viewing.viewing_log_ingest, viewing_sql.VIEWING_LOG_INGEST),
@@ -43,6 +43,9 @@ CASES = [
     (streams.streaming_contract_profiles, viewing_sql.CONTENT_INTERACTIONS_FACT),
     (streams.streaming_top_keywords, search_sql.USER_PERIOD_TOP_KEYWORDS),
     (streams.streaming_keyword_daily_searches, search_sql.KEYWORD_DAILY_SEARCHES),
+    (quality.unmapped_app_names, quality_sql.UNMAPPED_APP_NAMES),
+    (quality.search_entry_lateness, quality_sql.SEARCH_ENTRY_LATENESS),
+    (quality.viewing_duplicate_records, quality_sql.VIEWING_DUPLICATE_RECORDS),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
