@@ -16,7 +16,7 @@ def test_pseudonym_is_sha256_prefix(spark):
 
 def test_sample_keeps_whole_users_and_ignores_partitioning(spark, small_root, scratch):
     out = sharing.anonymized_user_sample(spark, small_root, n=20, seed=3, output=f"{scratch}/s1")
-    assert "user_id" not in out.columns
+    assert out.columns == ["event_id", "datetime", "anon_user_id", "keyword", "platform", "network_type", "action", "user_plans", "entry_name"]
     chosen = {r[0] for r in out.select("anon_user_id").distinct().collect()}
     assert 0 < len(chosen) <= 20
     full = sharing.pseudonymized_search_log(spark, small_root)

@@ -46,4 +46,4 @@ def sample_whole(df: DataFrame, key: str, n: int = 200, seed: int = 0) -> DataFr
     chosen = choose_keys(df, key, n, seed)
     if n <= BROADCAST_SAMPLE_LIMIT:
         chosen = F.broadcast(chosen)
-    return df.join(chosen, key, "left_semi")
+    return df.join(chosen, key, "left_semi").select(*df.columns)

@@ -8,7 +8,6 @@ resolved here) or from the curated keyword list.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.operators import classify as cls
@@ -54,6 +53,7 @@ def search_fact_frame(
     periods: PeriodPair = DEFAULT_PERIODS,
     max_keywords: int = MAX_KEYWORDS,
     pairs: DataFrame | None = None,
+    mapping: DataFrame | None = None,
 ) -> DataFrame:
     """The classifier-labelled trend fact as a lazy plan.
 
@@ -61,12 +61,18 @@ def search_fact_frame(
     ``max_keywords`` rows; it is broadcast when that bound is small.
     """
     pairs = pairs if pairs is not None else pairs_frame(spark, root, periods)
-    vocab = ops.keyword_vocabulary(pairs, max_keywords)
-    mapping = classifier_genres(spark, root).join(vocab.select("keyword"), "keyword", "left_semi")
+    if mapping is None:
+        mapping = vocabulary_genres(spark, root, pairs, max_keywords)
     small = max_keywords <= ops.BROADCAST_MAPPING_LIMIT
     return ops.label_trend(ops.attach_genres(pairs, mapping, broadcast_mapping=small)).select(*SEARCH_FACT_COLUMNS)
 
 
+def vocabulary_genres(spark: SparkSession, root: str, pairs: DataFrame, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
+    """Resolved classifier genres of the vocabulary keywords (at most ``max_keywords`` rows)."""
+    vocab = ops.keyword_vocabulary(pairs, max_keywords)
+    return classifier_genres(spark, root).join(vocab.select("keyword"), "keyword", "left_semi")
+
+
 def curated_fact_frame(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, pairs: DataFrame | None = None) -> DataFrame:
     """The trend fact labelled from the curated keyword list; Spark sizes the joins at run time."""
     pairs = pairs if pairs is not None else pairs_frame(spark, root, periods)
@@ -148,16 +154,16 @@ def search_behavior_fact(
     """Build and write the classifier-labelled trend fact.
 
     Paired users are materialised first (a reliable checkpoint in the shared
-    folder), so the vocabulary and both genre lookups read them once. Nothing
-    is written when no vocabulary keyword has a genre; the result is then an
-    empty typed table.
+    folder), then the vocabulary's genres (at most ``max_keywords`` rows), so
+    responses are parsed once and both genre lookups read small stored data.
+    Nothing is written when no vocabulary keyword has a genre; the result is
+    then an empty typed table.
     """
     out = output or output_dir(spark, "fact_search_behavior")
     pairs = pairs_frame(spark, root, periods).checkpoint(eager=True)
-    vocab = ops.keyword_vocabulary(pairs, max_keywords)
-    mapping = classifier_genres(spark, root).join(vocab.select("keyword"), "keyword", "left_semi")
-    fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs)
-    if mapping.where(F.col("genre").isNotNull()).isEmpty():
+    mapping = vocabulary_genres(spark, root, pairs, max_keywords).checkpoint(eager=True)
+    fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
+    if mapping.isEmpty():
         return fact.limit(0)
     fact.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
