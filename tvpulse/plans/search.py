@@ -15,6 +15,7 @@ from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
 from tvpulse.sources.lake import output_dir, read_table
+from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search, read_search_ingest, rows_in_range, write_search_ingest
 
 
@@ -138,9 +139,9 @@ def classifier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
 def genre_mapping_from_responses(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Parse every stored response once, keep the records, resolve and write the mapping."""
     out = output or output_dir(spark, "genre_mapping")
-    cls.salvaged_records(model_responses(spark, root)).write.mode("overwrite").parquet(f"{out}/records")
+    write_parquet(cls.salvaged_records(model_responses(spark, root)), f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
-    cls.resolve_genres(records).write.mode("overwrite").parquet(f"{out}/mapping")
+    write_parquet(cls.resolve_genres(records), f"{out}/mapping")
     return spark.read.parquet(f"{out}/mapping")
 
 
@@ -165,7 +166,7 @@ def search_behavior_fact(
     fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
     if mapping.isEmpty():
         return fact.limit(0)
-    fact.write.mode("overwrite").parquet(out)
+    write_parquet(fact, out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
 
 
@@ -174,7 +175,7 @@ def search_behavior_fact_curated(
 ) -> DataFrame:
     """Build and write the trend fact labelled from the curated keyword list."""
     out = output or output_dir(spark, "fact_search_behavior_curated")
-    curated_fact_frame(spark, root, periods).write.mode("overwrite").parquet(out)
+    write_parquet(curated_fact_frame(spark, root, periods), out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from tvpulse.operators import checks, sampling
 from tvpulse.plans.search import raw_search
 from tvpulse.plans.viewing import raw_viewing
 from tvpulse.sources.lake import output_dir, read_table
+from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.viewing import ingest_viewing
 
 
@@ -23,7 +24,7 @@ def anonymized_user_sample(
     """Every row of up to n seeded-chosen pseudonymous users, written as Parquet; no raw ids."""
     out = output or output_dir(spark, "anonymized_user_sample")
     anon = sampling.pseudonymize(raw_search(spark, root), "user_id", salt, keep_position=True)
-    sampling.sample_whole(anon, "anon_user_id", n, seed).write.mode("overwrite").parquet(out)
+    write_parquet(sampling.sample_whole(anon, "anon_user_id", n, seed), out)
     return spark.read.parquet(out)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tvpulse.config import DEFAULT_TAXONOMY, check_range
 from tvpulse.operators import viewing as ops
 from tvpulse.sources.lake import list_dir, read_table
+from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.viewing import valid_viewing
 
 STATE_COLUMNS = ["contract", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days", "as_of"]
@@ -52,5 +53,5 @@ def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFr
     cats = ops.categorize(valid_viewing(raw_viewing(spark, root), first, end))
     delta = ops.accumulate(ops.daily_profiles(cats))
     target = f"{store}/as_of={end.isoformat()}"
-    fold_days(state, delta, end).write.mode("overwrite").parquet(target)
+    write_parquet(fold_days(state, delta, end), target)
     return spark.read.parquet(target).select(*STATE_COLUMNS)

@@ -18,6 +18,7 @@ from tvpulse.operators import viewing as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
 from tvpulse.sources.lake import output_dir, read_table
+from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing, read_ingest, valid_viewing, write_ingest
 
 FACT_COLUMNS = ["contract", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days", "most_watched", "taste"]
@@ -88,7 +89,7 @@ def content_interactions_fact(
 ) -> DataFrame:
     """Build the content fact over an inclusive day range and write it, replacing the old output."""
     out = output or output_dir(spark, "fact_content_interactions")
-    content_fact_frame(spark, root, start, end, taxonomy).write.mode("overwrite").parquet(out)
+    write_parquet(content_fact_frame(spark, root, start, end, taxonomy), out)
     return spark.read.parquet(out)
 
 
@@ -134,7 +135,7 @@ def daily_profile_store(
     daily = ops.daily_profiles(cats)
     # The aggregate is already spread by (contract, day); every task writes its share of each day,
     # so no single task ever holds a whole day.
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
+    write_parquet(daily, out, partition_by=["event_date"], only_partitions=True)
     return read_daily_store(spark, out)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tvpulse.operators import warehouse as wh
 from tvpulse.plans.search import search_behavior_fact, search_fact_frame
 from tvpulse.plans.viewing import content_fact_frame, content_interactions_fact
+from tvpulse.sources.lake import output_dir
+from tvpulse.sources.sinks import load_fact_table
 
 
 def interest_change_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +103,12 @@ def publish(spark: SparkSession, content_fact: DataFrame, search_fact: DataFrame
 
 def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
     """Write both facts, load them back from Parquet, publish all seventeen names, check a mart."""
-    content = content_interactions_fact(spark, root)
-    search = search_behavior_fact(spark, root)
+    content_out = output_dir(spark, "fact_content_interactions")
+    search_out = output_dir(spark, "fact_search_behavior")
+    content_interactions_fact(spark, root, output=content_out)
+    search_behavior_fact(spark, root, output=search_out)
+    content = load_fact_table(spark, "fact_content_interactions", content_out)
+    search = load_fact_table(spark, "fact_search_behavior", search_out)
     summary = publish(spark, content, search)
     spark.sql("SELECT count(*) FROM mart_search_stability").first()
     return summary

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tvpulse.functions.dates import day_from_entry_name, entry_name_bounds
+from tvpulse.sources.sinks import write_parquet
 
 # Declared schema of the raw search log.
 SEARCH_SCHEMA = T.StructType(
@@ -124,8 +125,8 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
 def write_search_ingest(ingest: DataFrame, ok_path: str, quarantine_path: str) -> None:
     """Write ok rows partitioned by month and quarantined rows apart, replacing both."""
     ok = ingest.where(F.col("status") == "ok").withColumn("month", F.date_format("event_date", "yyyyMM"))
-    ok.write.mode("overwrite").partitionBy("month").parquet(ok_path)
-    ingest.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
+    write_parquet(ok, ok_path, partition_by=["month"])
+    write_parquet(ingest.where(F.col("status") != "ok"), quarantine_path)
 
 
 def read_search_ingest(spark: SparkSession, ok_path: str, quarantine_path: str) -> DataFrame:

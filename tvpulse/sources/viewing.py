@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tvpulse.functions.dates import day_from_file_name, file_name_bounds, ymd
+from tvpulse.sources.sinks import write_parquet
 
 RECORD_FIELDS = ("Contract", "Mac", "AppName", "TotalDuration")
 
@@ -142,8 +143,8 @@ def write_ingest(ingest: DataFrame, ok_path: str, quarantine_path: str) -> None:
     """Write ok rows partitioned by day and quarantined rows with their status, replacing both."""
     ok = ingest.where(F.col("status") == "ok")
     bad = ingest.where(F.col("status") != "ok")
-    ok.write.mode("overwrite").partitionBy("event_date").parquet(ok_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_parquet(ok, ok_path, partition_by=["event_date"])
+    write_parquet(bad, quarantine_path)
 
 
 def read_ingest(spark: SparkSession, ok_path: str, quarantine_path: str) -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tvpulse.sources.sinks import write_parquet
+
 BatchFn = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -55,7 +57,7 @@ def run_incremental(
     def handle(batch: DataFrame, batch_id: int) -> None:
         outputs = process(batch)
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{sinks[name]}/batch_id={batch_id}")
+            write_parquet(df, f"{sinks[name]}/batch_id={batch_id}")
         done.append(batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
