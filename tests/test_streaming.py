@@ -30,9 +30,10 @@ def test_viewing_streams_survive_restarts(spark, small_root, scratch):
     src = f"{scratch}/in"
     _split(spark, small_root, "viewing_log", src, 5)
     work = f"{scratch}/daily"
-    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=2)
-    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=1)
-    got = jobs.stream_daily_profiles(spark, src, work, max_files=1)
+    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=2, compact_every=2)
+    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=1, compact_every=2)
+    got = jobs.stream_daily_profiles(spark, src, work, max_files=1, compact_every=2)
+    assert any(n.startswith("upto=") for n in os.listdir(f"{work}/daily_partials__snapshots"))
     want = viewing.daily_profile_store(spark, small_root, output=f"{scratch}/store")
     assert rows_of(got) == rows_of(want)
     fact = jobs.stream_contract_profiles(spark, src, f"{scratch}/fact", max_files=2)

@@ -10,6 +10,10 @@ folder: no row is lost or counted twice across stops and restarts.
 Stateful results (profiles, top keywords, counts) are kept as per-batch partial
 aggregates and finished by an aggregation at read time, so a file that arrives
 late simply adds its partials to its own day, with no watermark to drop it.
+To keep reads bounded as batches accumulate, :func:`compact` folds the newest
+snapshot and the batches after it into a new snapshot ``upto=<batch id>``;
+readers take the newest complete snapshot plus later batches. Nothing is
+deleted, so a reader never loses data to a running compaction.
 """
 
 from __future__ import annotations
@@ -75,10 +79,62 @@ def run_incremental(
     return query
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written to a sink so far (every batch folder); empty and typed if none."""
-    from tvpulse.sources.lake import path_exists
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batch folders under a sink whose write completed."""
+    from tvpulse.sources.lake import list_dir
+
+    ids = []
+    for name in list_dir(spark, path):
+        if name.startswith("batch_id=") and "_SUCCESS" in list_dir(spark, f"{path}/{name}"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    from tvpulse.sources.lake import list_dir
 
-    if not path_exists(spark, path):
+    done = [
+        int(n.split("=", 1)[1])
+        for n in list_dir(spark, f"{path}__snapshots")
+        if n.startswith("upto=") and "_SUCCESS" in list_dir(spark, f"{path}__snapshots/{n}")
+    ]
+    return max(done) if done else None
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The sink's rows so far: newest snapshot plus later complete batches; empty and typed if none."""
+    cols = [f.name for f in schema.fields]
+    upto = _latest_snapshot(spark, path)
+    newer = [b for b in _batch_ids(spark, path) if upto is None or b > upto]
+    parts = [spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in newer]).select(*cols)] if newer else []
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{path}__snapshots/upto={upto}").select(*cols))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Merge = _identity, min_batches: int = 1) -> bool:
+    """Write a new snapshot when at least ``min_batches`` complete batches follow the newest one.
+
+    ``merge`` must map rows of ``schema`` to rows of ``schema`` (for instance,
+    re-summing partial counts by key), so snapshots can be merged again.
+    """
+    upto = _latest_snapshot(spark, path)
+    newer = [b for b in _batch_ids(spark, path) if upto is None or b > upto]
+    if len(newer) < max(1, min_batches):
+        return False
+    cols = [f.name for f in schema.fields]
+    parts = [spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in newer]).select(*cols)]
+    if upto is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{path}__snapshots/upto={upto}").select(*cols))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    write_parquet(merge(rows).select(*cols), f"{path}__snapshots/upto={newer[-1]}")
+    return True

@@ -20,7 +20,10 @@ from tvpulse.sources.search import INGEST_SCHEMA as SEARCH_INGEST_SCHEMA
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search
 from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
 from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing
-from tvpulse.streaming.incremental import file_stream, read_sink, run_incremental
+from tvpulse.streaming.incremental import compact, file_stream, read_sink, run_incremental
+
+# A sink is compacted into a snapshot once this many batches follow the newest snapshot.
+COMPACT_EVERY = 50
 
 
 _CATS = DEFAULT_TAXONOMY.columns
@@ -67,6 +70,8 @@ def stream_viewing_ingest(
     stream = file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern, max_files)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_viewing(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    for sink in sinks.values():
+        compact(spark, sink, VIEWING_INGEST_SCHEMA, min_batches=COMPACT_EVERY)
     return read_sink(spark, sinks["ok"], VIEWING_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], VIEWING_INGEST_SCHEMA))
 
 
@@ -77,6 +82,8 @@ def stream_search_ingest(
     stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_search(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    for sink in sinks.values():
+        compact(spark, sink, SEARCH_INGEST_SCHEMA, min_batches=COMPACT_EVERY)
     return read_sink(spark, sinks["ok"], SEARCH_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], SEARCH_INGEST_SCHEMA))
 
 
@@ -86,27 +93,37 @@ def _daily_partials(batch: DataFrame) -> dict[str, DataFrame]:
     return {"daily": daily}
 
 
-def _stream_daily(spark, folder, workdir, pattern, max_files, max_batches) -> DataFrame:
+def merge_daily(partials: DataFrame) -> DataFrame:
+    """Re-sum daily partials per contract and day; the output has the partials' schema."""
+    return partials.groupBy("contract", "event_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in _CATS], F.sum("total_devices").cast("bigint").alias("total_devices")
+    )
+
+
+def _stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every=COMPACT_EVERY) -> DataFrame:
     stream = file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern, max_files)
     sinks = {"daily": f"{workdir}/daily_partials"}
     run_incremental(stream, _daily_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    compact(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, merge_daily, min_batches=compact_every)
     return read_sink(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA)
 
 
 def finish_daily(partials: DataFrame) -> DataFrame:
     """Merge per-batch daily partials: sums and record counts add up per contract and day."""
-    return (
-        partials.groupBy("contract", "event_date")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in _CATS], F.sum("total_devices").cast("bigint").alias("total_devices"))
-        .withColumn("active_days", F.lit(1).cast("bigint"))
-    )
+    return merge_daily(partials).withColumn("active_days", F.lit(1).cast("bigint"))
 
 
 def stream_daily_profiles(
-    spark: SparkSession, folder: str, workdir: str, pattern: str = "viewing_log*.parquet", max_files: int | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    folder: str,
+    workdir: str,
+    pattern: str = "viewing_log*.parquet",
+    max_files: int | None = None,
+    max_batches: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per contract and day profiles kept current as viewing files arrive, late days included."""
-    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches))
+    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every))
 
 
 def stream_contract_profiles(
@@ -146,9 +163,12 @@ def stream_top_keywords(
     stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
     sinks = {"counts": f"{workdir}/keyword_partials"}
     run_incremental(stream, _keyword_partials(periods), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
-    partials = read_sink(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA)
-    counts = partials.groupBy("period", "user_id", "keyword").agg(F.sum("searches").cast("bigint").alias("searches"))
-    return sops.top_keywords(counts)
+    compact(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA, merge_keyword_counts, min_batches=COMPACT_EVERY)
+    return sops.top_keywords(merge_keyword_counts(read_sink(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA)))
+
+
+def merge_keyword_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("period", "user_id", "keyword").agg(F.sum("searches").cast("bigint").alias("searches"))
 
 
 def _daily_search_partials(batch: DataFrame) -> dict[str, DataFrame]:
@@ -159,6 +179,10 @@ def _daily_search_partials(batch: DataFrame) -> dict[str, DataFrame]:
     return {"daily": part}
 
 
+def merge_daily_searches(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("day", "keyword", "user_id").agg(F.sum("searches").cast("bigint").alias("searches"))
+
+
 def stream_keyword_daily_searches(
     spark: SparkSession, folder: str, workdir: str, pattern: str = "search_log*.parquet", max_files: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
@@ -166,6 +190,7 @@ def stream_keyword_daily_searches(
     stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
     sinks = {"daily": f"{workdir}/daily_search_partials"}
     run_incremental(stream, _daily_search_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    compact(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, merge_daily_searches, min_batches=COMPACT_EVERY)
     partials = read_sink(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA)
     return partials.groupBy("day", "keyword").agg(
         F.sum("searches").cast("bigint").alias("searches"),
