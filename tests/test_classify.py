@@ -183,3 +183,36 @@ def test_required_columns_report(spark):
     ]
     with pytest.raises(ValueError, match="Contract"):
         require_columns(flat_only, "viewing_log")
+
+
+def test_live_classification_matches_stored_mapping(spark, small_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tvpulse.operators import search as sops
+    from tvpulse.plans.classification import search_fact_with_classifier
+    from tvpulse.plans.search import pairs_frame
+
+    class WordRule:
+        """Labels keywords by their first letter (made up for the test)."""
+
+        def __call__(self):
+            genres = ["C-DRAMA", "K-DRAMA", "Action", "Horror"]
+
+            def classify(keywords):
+                return "Here you go:\n```json\n" + json.dumps(
+                    [{"keyword": k, "genre": genres[ord(k[0]) % 4]} for k in keywords if k], ensure_ascii=False
+                ) + "\n```"
+
+            return classify
+
+    fact = search_fact_with_classifier(spark, small_root, WordRule(), f"{scratch}/responses", f"{scratch}/fact", max_keywords=40)
+    genres = ["C-DRAMA", "K-DRAMA", "Action", "Horror"]
+    pairs = pairs_frame(spark, small_root)
+    vocab = [r["keyword"] for r in sops.keyword_vocabulary(pairs, 40).collect()]
+    mapping = spark.createDataFrame([(k, genres[ord(k[0]) % 4]) for k in vocab if k], "keyword string, genre string")
+    want = sops.label_trend(sops.attach_genres(pairs, mapping))
+    assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, want.collect()))
+    assert fact.count() > 0
+    again = search_fact_with_classifier(spark, small_root, WordRule(), f"{scratch}/responses", f"{scratch}/fact2", max_keywords=40)
+    assert spark.read.parquet(f"{scratch}/responses").count() == 2
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fact.collect()))
