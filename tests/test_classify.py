@@ -186,8 +186,6 @@ def test_required_columns_report(spark):
 
 
 def test_live_classification_matches_stored_mapping(spark, small_root, scratch):
-    from pyspark.sql import functions as F
-
     from tvpulse.operators import search as sops
     from tvpulse.plans.classification import search_fact_with_classifier
     from tvpulse.plans.search import pairs_frame
