@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 A = '{"keyword":"a","genre":"Action"}'
 B = '{"keyword":"b","genre":"Horror"}'
 
+# Damaged classifier answers, made up for the tests:
 # (text, keywords kept by the four-step repair, elements of the balanced-array parser)
 CASES = [
     (f"[{A}]", ["a"], ["a"]),
