@@ -5,7 +5,6 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-
 from tvpulse.functions.json_repair import extract_elements, salvage_records
 from tvpulse.operators import classify as cls
 
@@ -143,7 +142,7 @@ def test_resumed_run_sends_only_unanswered_batches(spark, scratch):
     from tvpulse.plans.classification import run_classification
 
     class DownThenUp:
-        """Fails every call on the first run and answers on the second (made up for the test)."""
+        """A service that answers every call when up and fails every call when down (made up for the test)."""
 
         def __init__(self, up):
             self.up = up

@@ -8,7 +8,6 @@ write Parquet to the shared output folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tvpulse.config import DEFAULT_TAXONOMY, VIEWING_END, VIEWING_START, Taxonom
 from tvpulse.operators import viewing as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
-from tvpulse.sources.lake import output_dir, read_table
+from tvpulse.sources.lake import fingerprint, output_dir, read_table, table_path
 from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing, read_ingest, valid_viewing, write_ingest
 
@@ -157,11 +156,13 @@ def profile_state_upsert(
     newest version (or the seed ``profile_state`` table when the store is
     empty), folds only days later than its ``as_of``, and writes a new version
     beside it, so the state being read is never overwritten. A rerun finds the
-    new version and has nothing left to fold.
+    new version and has nothing left to fold. The default store is keyed by a
+    fingerprint of the input files, so changed inputs start from their own seed.
     """
     from tvpulse.plans.state import fold_state
 
-    default = output_dir(spark, f"profile_state/{hashlib.sha1(root.encode('utf-8')).hexdigest()[:12]}")
+    inputs = [table_path(root, "viewing_log"), table_path(root, "profile_state")]
+    default = output_dir(spark, f"profile_state/{fingerprint(spark, inputs)}")
     return fold_state(spark, root, start, end, store or default)
 
 
