@@ -72,9 +72,13 @@ def keyword_batches(vocab: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
 
 
 class Classifier(Protocol):
-    """Answers one batch of keywords with the model's raw text."""
+    """Answers one batch of keywords with the model's raw text.
 
-    def __call__(self, keywords: list[str]) -> str: ...
+    When the batches carry a ``hints`` column, it is passed as a second
+    argument (a dict, or None for a batch without hints).
+    """
+
+    def __call__(self, keywords: list[str], *hints) -> str: ...
 
 
 BackendFactory = Callable[[], Classifier]
@@ -100,25 +104,30 @@ def run_batches(
     if concurrency < 1 or max_attempts < 1:
         raise ValueError("concurrency and max_attempts must be positive")
     ship_package(batches.sparkSession)
-    todo = batches.select("batch_id", "keywords")
+    with_hints = "hints" in batches.columns
+    todo = batches.select("batch_id", "keywords", *(["hints"] if with_hints else []))
     if first_attempt is not None:
         todo = todo.join(first_attempt.select("batch_id", "next_attempt"), "batch_id", "left")
     else:
         todo = todo.withColumn("next_attempt", F.lit(1))
-    todo = todo.select(F.col("batch_id").cast("bigint"), "keywords", F.coalesce("next_attempt", F.lit(1)).cast("int").alias("next_attempt"))
+    hint_col = [F.col("hints")] if with_hints else [F.lit(None).cast("map<string,string>").alias("hints")]
+    todo = todo.select(
+        F.col("batch_id").cast("bigint"), "keywords", F.coalesce("next_attempt", F.lit(1)).cast("int").alias("next_attempt"), *hint_col
+    )
 
     def call_all(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = None
         for pdf in parts:
             rows = []
-            for batch_id, keywords, first in zip(pdf["batch_id"], pdf["keywords"], pdf["next_attempt"]):
+            for batch_id, keywords, first, hints in zip(pdf["batch_id"], pdf["keywords"], pdf["next_attempt"], pdf["hints"]):
                 kws = [str(k) for k in keywords]
+                extra = (_as_dict(hints),) if with_hints else ()
                 for n in range(int(first), int(first) + max_attempts):
                     response, error = None, None
                     try:
                         if client is None:
                             client = backend()
-                        response = client(kws)
+                        response = client(kws, *extra)
                     except Exception as exc:  # the service's failure is data, kept as a row
                         error = f"{type(exc).__name__}: {exc}"
                     rows.append((int(batch_id), n, run_id, kws, response, error, dt.datetime.now()))
@@ -131,6 +140,15 @@ def run_batches(
     return todo.repartition(concurrency, "batch_id").mapInPandas(call_all, RESPONSE_SCHEMA)
 
 
+def _as_dict(value) -> dict | None:
+    """A map column value from Arrow (dict, list of pairs or None) as a dict."""
+    if value is None:
+        return None
+    if isinstance(value, dict):
+        return value
+    return dict(value)
+
+
 # ---- parsing -------------------------------------------------------------
 
 
