@@ -40,11 +40,13 @@ def train_genre_model(curated: DataFrame, allowed: tuple[str, ...] = ALLOWED_GEN
     """Fit term counts of folded words and word pairs, then multinomial naive Bayes.
 
     Naive Bayes trains in one aggregation pass over the examples, so the cost is
-    a single distributed job whatever the size of the curated list.
+    a single distributed job whatever the size of the curated list. The
+    examples are materialised once, since the label index and the model each
+    read them.
 
     Training rows are curated keywords whose genre is exactly one of ``allowed``.
     """
-    train = with_words(curated.where(F.col("genre").isin(list(allowed))).select("keyword", "genre"))
+    train = with_words(curated.where(F.col("genre").isin(list(allowed))).select("keyword", "genre")).checkpoint(eager=True)
     indexer = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = [
         NGram(n=2, inputCol="words", outputCol="pairs"),

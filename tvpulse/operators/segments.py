@@ -24,12 +24,15 @@ def taste_segments(fact: DataFrame, k: int = 5, seed: int = 7, taxonomy: Taxonom
     """Assign each contract a segment; the segment's label names its centre's leading category.
 
     Training is Spark ML's distributed k-means (k-means|| start), so the data
-    never leaves the executors; only the k centres reach the driver.
+    never leaves the executors; only the k centres reach the driver. K-means
+    passes over its input once per iteration, so the per-contract features are
+    materialised first (a reliable checkpoint) instead of recomputing the
+    profile from the raw log on every pass.
     """
     shares = time_shares(fact, taxonomy)
     share_cols = [f"{c}_share" for c in taxonomy.columns]
-    features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40).fit(features)
+    features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares).checkpoint(eager=True)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20).fit(features)
     centres = model.clusterCenters()
     labels = {i: taxonomy.labels[int(max(range(len(c)), key=lambda j: c[j]))] if max(c) > 0 else taxonomy.no_watch_label for i, c in enumerate(centres)}
     label_map = F.create_map(*[x for i, lab in labels.items() for x in (F.lit(i), F.lit(lab))])
