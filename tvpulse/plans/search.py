@@ -85,10 +85,10 @@ def curated_fact_frame(spark: SparkSession, root: str, periods: PeriodPair = DEF
 
 
 def search_log_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Ingest raw search rows: ok rows by month, rows with a bad entry name apart; returns both."""
+    """Ingest raw search rows in one pass: ok rows by month, rows with a bad entry name apart; returns all."""
     out = output or output_dir(spark, "search_log_ingest")
-    write_search_ingest(ingest_search(raw_search(spark, root)), f"{out}/ok", f"{out}/quarantine")
-    return read_search_ingest(spark, f"{out}/ok", f"{out}/quarantine")
+    write_search_ingest(ingest_search(raw_search(spark, root)), out)
+    return read_search_ingest(spark, out)
 
 
 def user_period_top_keywords(spark: SparkSession, root: str) -> DataFrame:

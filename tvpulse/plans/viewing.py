@@ -58,10 +58,10 @@ def content_fact_frame(
 
 
 def viewing_log_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Ingest raw viewing rows: ok rows by day, quarantined rows apart; returns both."""
+    """Ingest raw viewing rows in one pass: ok rows by day, each quarantine status apart; returns all."""
     out = output or output_dir(spark, "viewing_log_ingest")
-    write_ingest(ingest_viewing(raw_viewing(spark, root)), f"{out}/ok", f"{out}/quarantine")
-    return read_ingest(spark, f"{out}/ok", f"{out}/quarantine")
+    write_ingest(ingest_viewing(raw_viewing(spark, root)), out)
+    return read_ingest(spark, out)
 
 
 def categorized_viewing(spark: SparkSession, root: str) -> DataFrame:

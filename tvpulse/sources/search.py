@@ -122,14 +122,20 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
     return pq.unionByName(csv, allowMissingColumns=True)
 
 
-def write_search_ingest(ingest: DataFrame, ok_path: str, quarantine_path: str) -> None:
-    """Write ok rows partitioned by month and quarantined rows apart, replacing both."""
-    ok = ingest.where(F.col("status") == "ok").withColumn("month", F.date_format("event_date", "yyyyMM"))
-    write_parquet(ok, ok_path, partition_by=["month"])
-    write_parquet(ingest.where(F.col("status") != "ok"), quarantine_path)
+def write_search_ingest(ingest: DataFrame, path: str) -> None:
+    """Write ingested rows in one pass under ``status=<status>/month=<yyyyMM>``, replacing the output.
+
+    Ok rows are partitioned by month; rows with a bad entry name sit in their
+    own status folder. One write means one scan of the raw log.
+    """
+    with_month = ingest.withColumn("month", F.date_format("event_date", "yyyyMM"))
+    write_parquet(with_month, path, partition_by=["status", "month"])
 
 
-def read_search_ingest(spark: SparkSession, ok_path: str, quarantine_path: str) -> DataFrame:
-    ok = spark.read.parquet(ok_path).select(*INGEST_COLUMNS)
-    bad = spark.read.schema(INGEST_SCHEMA).parquet(quarantine_path).select(*INGEST_COLUMNS)
-    return ok.unionByName(bad)
+def read_search_ingest(spark: SparkSession, path: str, status: str | None = None) -> DataFrame:
+    """Read back ingested rows: all of them, or those of one status (only its folder is read)."""
+    schema = T.StructType([*INGEST_SCHEMA.fields, T.StructField("month", T.StringType())])
+    df = spark.read.schema(schema).parquet(path)
+    if status is not None:
+        df = df.where(F.col("status") == status)
+    return df.select(*INGEST_COLUMNS)

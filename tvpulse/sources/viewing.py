@@ -139,16 +139,19 @@ def day_file_names(start: dt.date, end: dt.date) -> list[str]:
     return [ymd(start + dt.timedelta(days=i)) + ".json" for i in range((end - start).days + 1)]
 
 
-def write_ingest(ingest: DataFrame, ok_path: str, quarantine_path: str) -> None:
-    """Write ok rows partitioned by day and quarantined rows with their status, replacing both."""
-    ok = ingest.where(F.col("status") == "ok")
-    bad = ingest.where(F.col("status") != "ok")
-    write_parquet(ok, ok_path, partition_by=["event_date"])
-    write_parquet(bad, quarantine_path)
-
-
-def read_ingest(spark: SparkSession, ok_path: str, quarantine_path: str) -> DataFrame:
-    """Read back the written ok and quarantined rows as one table."""
-    ok = spark.read.schema(INGEST_SCHEMA).parquet(ok_path)
-    bad = spark.read.schema(INGEST_SCHEMA).parquet(quarantine_path)
-    return ok.select(*INGEST_COLUMNS).unionByName(bad.select(*INGEST_COLUMNS))
+def write_ingest(ingest: DataFrame, path: str) -> None:
+    """Write ingested rows in one pass, replacing the output.
+
+    Rows land under ``status=<status>/event_date=<day>``: ok rows by day, and
+    each quarantine status in its own folder (their day is NULL). One write
+    means one scan of the raw log.
+    """
+    write_parquet(ingest, path, partition_by=["status", "event_date"])
+
+
+def read_ingest(spark: SparkSession, path: str, status: str | None = None) -> DataFrame:
+    """Read back ingested rows: all of them, or those of one status (only its folder is read)."""
+    df = spark.read.schema(INGEST_SCHEMA).parquet(path)
+    if status is not None:
+        df = df.where(F.col("status") == status)
+    return df.select(*INGEST_COLUMNS)

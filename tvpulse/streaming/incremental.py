@@ -60,8 +60,16 @@ def run_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         outputs = process(batch)
-        for name, df in outputs.items():
-            write_parquet(df, f"{sinks[name]}/batch_id={batch_id}")
+        shared = len(outputs) > 1
+        if shared:
+            # Several outputs read the same micro-batch; keep it once instead of re-reading its files.
+            batch.persist()
+        try:
+            for name, df in outputs.items():
+                write_parquet(df, f"{sinks[name]}/batch_id={batch_id}")
+        finally:
+            if shared:
+                batch.unpersist()
         done.append(batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
