@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,24 @@ def rows_in_range(raw: DataFrame, start: dt.date, end_exclusive: dt.date) -> Dat
 
 
 def read_period_parquet(spark: SparkSession, base: str, prefix: str) -> DataFrame:
-    """Read every entry (file or folder) under ``base`` whose name starts with ``prefix``.
+    """Read every entry (file or folder) directly under ``base`` whose name starts with ``prefix``.
 
-    The entry name is attached as ``entry_name``. No match is an error.
+    The entry's name (the first path component below ``base``) is attached as
+    ``entry_name``. No match is an error.
     """
-    path = f"{base.rstrip('/')}/{prefix}*"
-    df = spark.read.schema(_without_entry()).option("recursiveFileLookup", "true").parquet(path)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), rf"^.*/({prefix}[^/]*)(/.*)?$", 1)
-    return df.withColumn("entry_name", rel)
+    root = base.rstrip("/")
+    df = spark.read.schema(_without_entry()).option("recursiveFileLookup", "true").parquet(f"{root}/{prefix}*")
+    below = re.escape(_strip_scheme(root)) + r"/([^/]+)"
+    return df.withColumn("entry_name", F.regexp_extract(F.col("_metadata.file_path"), below, 1))
+
+
+def _strip_scheme(path: str) -> str:
+    """The path part of a URI or bare path, as it appears inside Spark's file paths."""
+    if "://" in path:
+        return "/" + path.split("://", 1)[1].split("/", 1)[1]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def _without_entry() -> T.StructType:
