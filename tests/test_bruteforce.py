@@ -139,6 +139,12 @@ def test_search_fact_and_marts(spark, folder):
     assert stab == {t: (n, ((n * 20000 + total) // (2 * total)) / 100.0) for t, n in by_type.items()}
     changed = sorted(((f"{b} → {a}", n) for (b, a, t), n in summary.items() if t == "Changed"), key=lambda x: (-x[1], x[0]))
     assert [tuple(r) for r in warehouse.top_transitions(spark, root).collect()] == changed[:10]
+    retention = defaultdict(lambda: [0, 0])
+    for r in want:
+        retention[r[3]][0] += 1
+        retention[r[3]][1] += int(r[3] == r[4])
+    got_ret = {r[0]: (r[1], r[2], r[3]) for r in warehouse.genre_retention(spark, root).collect()}
+    assert got_ret == {g: (n, k, k / n) for g, (n, k) in retention.items()}
     dims = {
         "dim_user": {(r[0],) for r in want},
         "dim_keyword": {(k,) for r in want for k in (r[1], r[2]) if k is not None},

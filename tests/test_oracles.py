@@ -46,6 +46,7 @@ CASES = [
     (quality.unmapped_app_names, quality_sql.UNMAPPED_APP_NAMES),
     (quality.search_entry_lateness, quality_sql.SEARCH_ENTRY_LATENESS),
     (quality.viewing_duplicate_records, quality_sql.VIEWING_DUPLICATE_RECORDS),
+    (viewing.engagement_by_favourite, viewing_sql.ENGAGEMENT_BY_FAVOURITE),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

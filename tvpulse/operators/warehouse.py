@@ -77,6 +77,11 @@ def tier_counts(mart: DataFrame, name: str = "contracts") -> DataFrame:
     return mart.groupBy("engagement_level").agg(F.count(F.lit(1)).cast("bigint").alias(name)).orderBy("engagement_level")
 
 
+def engagement_by_favourite(mart: DataFrame) -> DataFrame:
+    """Contracts per engagement level and favourite category, for the engagement dashboard."""
+    return mart.groupBy("engagement_level", "most_watched").agg(F.count(F.lit(1)).cast("bigint").alias("contracts"))
+
+
 def dim_contract(fact: DataFrame) -> DataFrame:
     return fact.select("contract").distinct()
 
@@ -135,6 +140,19 @@ def mart_search_stability(fact: DataFrame) -> DataFrame:
     return per_type.select("trending_type", "users", (hundredths / F.lit(100.0)).cast("double").alias("percentage"))
 
 
+def genre_retention(fact: DataFrame) -> DataFrame:
+    """Per earlier genre: users, users who kept it, and the kept share."""
+    kept = F.col("category_after") == F.col("category_before")
+    return (
+        fact.groupBy("category_before")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("users"),
+            F.count(F.when(kept, 1)).cast("bigint").alias("kept"),
+        )
+        .withColumn("retention", (F.col("kept") / F.col("users")).cast("double"))
+    )
+
+
 def stability_report(stability: DataFrame) -> DataFrame:
     return stability.select("trending_type", "users", "percentage").orderBy("trending_type")
 

@@ -175,6 +175,11 @@ def contract_engagement_mart(spark: SparkSession, root: str) -> DataFrame:
     return wh.mart_contract_engagement(content_fact_frame(spark, root))
 
 
+def engagement_by_favourite(spark: SparkSession, root: str) -> DataFrame:
+    """How engagement tiers split by favourite category."""
+    return wh.engagement_by_favourite(wh.mart_contract_engagement(content_fact_frame(spark, root)))
+
+
 def _observed(spark: SparkSession, root: str) -> DataFrame:
     return ops.observed_days(valid_viewing(raw_viewing(spark, root), VIEWING_START, VIEWING_END))
 

@@ -162,3 +162,8 @@ DIM_ACTIVITY_LEVEL = VALID_VIEWING_ROWS + _FACT + r"""
 SELECT DISTINCT CASE WHEN active_days >= 20 THEN 'Highly Active' WHEN active_days >= 10 THEN 'Moderately Active'
                      ELSE 'Low Activity' END AS activity_level
 FROM fact"""
+
+ENGAGEMENT_BY_FAVOURITE = VALID_VIEWING_ROWS + _FACT + r"""
+SELECT CASE WHEN active_days >= 20 THEN 'High' WHEN active_days >= 10 THEN 'Medium' ELSE 'Low' END AS engagement_level,
+       most_watched, CAST(COUNT(*) AS BIGINT) AS contracts
+FROM fact GROUP BY 1, 2"""

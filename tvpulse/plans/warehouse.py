@@ -24,6 +24,11 @@ def search_stability(spark: SparkSession, root: str) -> DataFrame:
     return wh.mart_search_stability(search_fact_frame(spark, root))
 
 
+def genre_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per earlier search genre, the share of users whose dominant genre stayed the same."""
+    return wh.genre_retention(search_fact_frame(spark, root))
+
+
 def stability_report(spark: SparkSession, root: str) -> DataFrame:
     return wh.stability_report(search_stability(spark, root))
 
