@@ -53,3 +53,14 @@ def test_entry_folders(spark, scratch):
     july = ingest_search(read_period_parquet(spark, base, "202207"))
     assert {r[0] for r in july.select("event_date").distinct().collect()} == {dt.date(2022, 7, 1)}
     assert june.count() + july.count() == log.count()
+
+
+def test_fact_job_from_json_days(spark, scratch):
+    from tvpulse.plans.viewing import content_fact_from_json_days
+
+    folder = f"{scratch}/days"
+    _write_days(folder)
+    fact = content_fact_from_json_days(spark, folder, f"{scratch}/fact", "2022-04-01", "2022-04-04")
+    assert {r["contract"]: tuple(r)[1:] for r in fact.collect()} == EXPECTED_PROFILES
+    wider = content_fact_from_json_days(spark, folder, f"{scratch}/fact2", "2022-04-01", "2022-04-30")
+    assert {r["contract"] for r in wider.collect()} == set(EXPECTED_PROFILES) | {"Z"}

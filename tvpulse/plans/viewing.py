@@ -18,7 +18,14 @@ from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
 from tvpulse.sources.lake import fingerprint, output_dir, read_table, table_path
 from tvpulse.sources.sinks import write_parquet
-from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing, read_ingest, valid_viewing, write_ingest
+from tvpulse.sources.viewing import (
+    VIEWING_TABLE_SCHEMA,
+    ingest_viewing,
+    read_daily_range,
+    read_ingest,
+    valid_viewing,
+    write_ingest,
+)
 
 FACT_COLUMNS = ["contract", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days", "most_watched", "taste"]
 
@@ -92,6 +99,22 @@ def content_interactions_fact(
     return spark.read.parquet(out)
 
 
+def content_fact_from_json_days(
+    spark: SparkSession,
+    base: str,
+    output: str,
+    start: dt.date | str = VIEWING_START,
+    end: dt.date | str = VIEWING_END,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
+) -> DataFrame:
+    """The content fact straight from ``YYYYMMDD.json`` day files under ``base``; missing days are skipped."""
+    s, e = check_range(start, end)
+    raw = read_daily_range(spark, base, s, e)
+    fact = ops.contract_profiles(ops.categorize(valid_viewing(raw, s, e), taxonomy), taxonomy)
+    write_parquet(fact, output)
+    return spark.read.parquet(output)
+
+
 def content_interactions_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
     """The content fact with devices counted as distinct device ids per day."""
     return content_fact_frame(spark, root, devices="distinct")
