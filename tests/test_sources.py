@@ -64,3 +64,16 @@ def test_fact_job_from_json_days(spark, scratch):
     assert {r["contract"]: tuple(r)[1:] for r in fact.collect()} == EXPECTED_PROFILES
     wider = content_fact_from_json_days(spark, folder, f"{scratch}/fact2", "2022-04-01", "2022-04-30")
     assert {r["contract"] for r in wider.collect()} == set(EXPECTED_PROFILES) | {"Z"}
+
+
+def test_search_fact_from_entry_folders(spark, small_root, scratch):
+    from tvpulse.plans.search import model_responses, search_fact_frame, search_fact_from_entries
+
+    base = f"{scratch}/entries"
+    log = spark.read.parquet(f"{small_root}/search_log.parquet")
+    log.write.partitionBy("entry_name").parquet(f"{scratch}/staged")
+    for entry in [r[0] for r in log.select("entry_name").distinct().collect()]:
+        spark.read.parquet(f"{scratch}/staged/entry_name={entry}").write.parquet(f"{base}/{entry}")
+    got = search_fact_from_entries(spark, base, model_responses(spark, small_root), f"{scratch}/fact")
+    want = search_fact_frame(spark, small_root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

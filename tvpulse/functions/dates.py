@@ -40,3 +40,14 @@ def entry_name_bounds(start: dt.date, end_exclusive: dt.date) -> tuple[str, str]
 def file_name_bounds(start: dt.date, end_inclusive: dt.date) -> tuple[str, str]:
     """String bounds every ``YYYYMMDD.json`` name of a day in [start, end] satisfies."""
     return ymd(start), ymd(end_inclusive) + ".json"
+
+
+def months_between(start: dt.date, end_exclusive: dt.date) -> list[str]:
+    """``YYYYMM`` of every month that has a day in [start, end)."""
+    months = []
+    y, m = start.year, start.month
+    last = end_exclusive - dt.timedelta(days=1)
+    while (y, m) <= (last.year, last.month):
+        months.append(f"{y:04d}{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months

@@ -7,6 +7,8 @@ resolved here) or from the curated keyword list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
@@ -181,3 +183,35 @@ def search_behavior_fact_curated(
 
 def keyword_daily_searches(spark: SparkSession, root: str) -> DataFrame:
     return ops.keyword_daily_searches(raw_search(spark, root))
+
+
+def search_fact_from_entries(
+    spark: SparkSession,
+    base: str,
+    responses: DataFrame,
+    output: str,
+    periods: PeriodPair = DEFAULT_PERIODS,
+    max_keywords: int = MAX_KEYWORDS,
+) -> DataFrame:
+    """The trend fact from raw entry folders: each period is read from the entries named by its months."""
+    from tvpulse.functions.dates import months_between
+    from tvpulse.sources.search import read_period_parquet
+
+    parts = [
+        read_period_parquet(spark, base, month)
+        for p in (periods.before, periods.after)
+        for month in months_between(p.start, p.end)
+    ]
+    raw = reduce(lambda a, b: a.unionByName(b), parts)
+    start = min(periods.before.start, periods.after.start)
+    end = max(periods.before.end, periods.after.end)
+    counts = ops.keyword_counts(ops.tag_periods(rows_in_range(raw, start, end), periods))
+    pairs = ops.paired_top_keywords(counts, periods).checkpoint(eager=True)
+    vocab = ops.keyword_vocabulary(pairs, max_keywords)
+    genres = cls.resolve_genres(cls.salvaged_records(responses))
+    mapping = genres.join(vocab.select("keyword"), "keyword", "left_semi").checkpoint(eager=True)
+    fact = ops.label_trend(ops.attach_genres(pairs, mapping, broadcast_mapping=max_keywords <= ops.BROADCAST_MAPPING_LIMIT))
+    if mapping.isEmpty():
+        return fact.select(*SEARCH_FACT_COLUMNS).limit(0)
+    write_parquet(fact.select(*SEARCH_FACT_COLUMNS), output)
+    return spark.read.parquet(output)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tvpulse.functions.dates import day_from_entry_name, entry_name_bounds
+from tvpulse.functions.dates import day_from_entry_name, entry_name_bounds, months_between
 from tvpulse.sources.sinks import write_parquet
 
 # Declared schema of the raw search log.
@@ -57,11 +59,13 @@ def ingest_search(raw: DataFrame) -> DataFrame:
 def rows_in_range(raw: DataFrame, start: dt.date, end_exclusive: dt.date) -> DataFrame:
     """Valid rows whose entry date lies in [start, end).
 
-    String bounds on ``entry_name`` are added first so the Parquet reader can
-    skip row groups; the exact test on the parsed date then decides.
+    Entries are first selected by the months they name (``YYYYMM`` prefixes)
+    and by string bounds; both reach the Parquet reader, which skips row
+    groups of other entries. The exact test on the parsed date then decides.
     """
     lo, hi = entry_name_bounds(start, end_exclusive)
-    bounded = raw.where((F.col("entry_name") >= lo) & (F.col("entry_name") <= hi))
+    by_month = reduce(operator.or_, [F.col("entry_name").startswith(m) for m in months_between(start, end_exclusive)])
+    bounded = raw.where(by_month & (F.col("entry_name") >= lo) & (F.col("entry_name") <= hi))
     return ingest_search(bounded).where(
         (F.col("status") == "ok") & (F.col("event_date") >= F.lit(start)) & (F.col("event_date") < F.lit(end_exclusive))
     )
