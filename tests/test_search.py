@@ -60,4 +60,4 @@ def test_top_keyword_plan_uses_no_window_or_join(spark, small_root):
 
     plan = pairs_frame(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Join" not in plan
-    assert "GreaterThanOrEqual(entry_name" in plan
+    assert "StringStartsWith(entry_name,202206" in plan
