@@ -91,3 +91,23 @@ def test_daily_store_rebuilds_only_given_days(spark, small_root, scratch):
     full = sorted(tuple(r) for r in daily_profile_store(spark, small_root, output=out).collect())
     part = sorted(tuple(r) for r in daily_profile_store(spark, small_root, days=["2022-04-05"], output=out).collect())
     assert full == part
+
+
+def test_state_fold_skips_days_per_contract(spark):
+    from tvpulse.plans.state import fold_days, unfolded_days
+
+    raw = viewing_table(spark)
+    daily = ops.daily_profiles(ops.categorize(valid_viewing(raw, START, END)))
+    # A state that already holds contract A through the 2nd and C through the 4th (made up).
+    state = spark.createDataFrame(
+        [("A", 1, 1, 1, 1, 1, 9, 5, dt.date(2022, 4, 2)), ("C", 0, 0, 0, 0, 0, 1, 1, dt.date(2022, 4, 4))],
+        "contract string, entertainment bigint, movies bigint, children bigint, sports bigint, tv bigint, "
+        "total_devices bigint, active_days bigint, as_of date",
+    )
+    delta = ops.accumulate(unfolded_days(daily, state))
+    rows = {r["contract"]: tuple(r)[1:8] for r in fold_days(state, delta, END).collect()}
+    assert rows["A"] == (1, 1, 1, 1, 1, 9, 5)
+    assert rows["C"] == (0, 0, 0, 0, 0, 1, 1)
+    assert rows["B"] == (0, 0, 0, 0, 0, 1, 2)
+    again = ops.accumulate(unfolded_days(daily, fold_days(state, delta, END)))
+    assert again.count() == 0

@@ -23,10 +23,20 @@ def latest_version(spark: SparkSession, store: str) -> str | None:
     return complete[-1] if complete else None
 
 
-def state_as_of(state: DataFrame) -> dt.date | None:
-    """The last day folded into a state: one aggregate row, the only value collected."""
-    row = state.agg(F.max("as_of").alias("as_of")).first()
-    return row["as_of"] if row else None
+def state_as_of_range(state: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """Earliest and latest ``as_of`` of a state: one aggregate row, the only values collected."""
+    row = state.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
+    return (row["lo"], row["hi"]) if row else (None, None)
+
+
+def unfolded_days(daily: DataFrame, state: DataFrame) -> DataFrame:
+    """Daily profiles of days after their contract's ``as_of`` (all days of contracts not in the state)."""
+    seen = state.select("contract", F.col("as_of").alias("_state_as_of"))
+    return (
+        daily.join(seen, "contract", "left")
+        .where(F.col("_state_as_of").isNull() | (F.col("event_date") > F.col("_state_as_of")))
+        .drop("_state_as_of")
+    )
 
 
 def fold_days(state: DataFrame, delta_acc: DataFrame, as_of: dt.date) -> DataFrame:
@@ -37,7 +47,11 @@ def fold_days(state: DataFrame, delta_acc: DataFrame, as_of: dt.date) -> DataFra
 
 
 def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFrame:
-    """Read the newest state, fold the days after its ``as_of``, write a new version, return it."""
+    """Read the newest state, fold each contract's days after its ``as_of``, write a new version, return it.
+
+    Days at or before a contract's ``as_of`` are skipped, so folding the same
+    days twice changes nothing. Only days after the earliest ``as_of`` are read.
+    """
     from tvpulse.plans.viewing import raw_viewing
 
     start, end = check_range(start, end)
@@ -46,12 +60,12 @@ def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFr
         state = read_table(spark, root, "profile_state").select(*STATE_COLUMNS)
     else:
         state = spark.read.parquet(f"{store}/{current}").select(*STATE_COLUMNS)
-    as_of = state_as_of(state)
-    first = start if as_of is None else max(start, as_of + dt.timedelta(days=1))
+    earliest, _ = state_as_of_range(state)
+    first = start if earliest is None else max(start, earliest + dt.timedelta(days=1))
     if first > end:
         return state
     cats = ops.categorize(valid_viewing(raw_viewing(spark, root), first, end))
-    delta = ops.accumulate(ops.daily_profiles(cats))
+    delta = ops.accumulate(unfolded_days(ops.daily_profiles(cats), state))
     target = f"{store}/as_of={end.isoformat()}"
     write_parquet(fold_days(state, delta, end), target)
     return spark.read.parquet(target).select(*STATE_COLUMNS)
