@@ -168,9 +168,10 @@ def salvaged_records(responses: DataFrame) -> DataFrame:
     parsed = responses.where(F.col("response").isNotNull()).select(
         "batch_id", "attempt", "requested", _salvage_udf(F.col("response")).alias("records")
     )
+    # The outer form keeps Spark from adding a size filter that would run the parser a second time.
     return parsed.select(
-        "batch_id", "attempt", "requested", F.posexplode("records").alias("pos", "rec")
-    ).select(
+        "batch_id", "attempt", "requested", F.posexplode_outer("records").alias("pos", "rec")
+    ).where(F.col("pos").isNotNull()).select(
         F.col("batch_id").cast("bigint"),
         F.col("attempt").cast("int"),
         F.col("pos").cast("int"),
@@ -186,7 +187,9 @@ def extracted_arrays(responses: DataFrame) -> DataFrame:
     parsed = responses.where(F.col("response").isNotNull()).select(
         "batch_id", "attempt", _extract_udf(F.col("response")).alias("elements")
     )
-    return parsed.select("batch_id", "attempt", F.posexplode("elements").alias("pos", "el")).select(
+    return parsed.select("batch_id", "attempt", F.posexplode_outer("elements").alias("pos", "el")).where(
+        F.col("pos").isNotNull()
+    ).select(
         F.col("batch_id").cast("bigint"),
         F.col("attempt").cast("int"),
         F.col("pos").cast("int"),

@@ -99,14 +99,21 @@ def attach_genres(pairs: DataFrame, mapping: DataFrame, broadcast_mapping: bool
     ``mapping`` has unique ``keyword`` values and a ``genre``; NULL genres count
     as no genre. Pass ``broadcast_mapping=True`` only for a mapping whose size is
     bounded (for instance, capped by a vocabulary); otherwise Spark chooses the
-    join from runtime sizes.
+    join from runtime sizes. Both lookups join the same mapping plan, so Spark
+    builds (or shuffles) it once and reuses it for the second lookup.
     """
     m = mapping.where(F.col("genre").isNotNull()).select("keyword", "genre")
     if broadcast_mapping:
         m = F.broadcast(m)
-    mb = m.select(F.col("keyword").alias("keyword_before"), F.col("genre").alias("category_before"))
-    ma = m.select(F.col("keyword").alias("keyword_after"), F.col("genre").alias("category_after"))
-    return pairs.join(mb, "keyword_before", "inner").join(ma, "keyword_after", "inner")
+    mb, ma = m.alias("mb"), m.alias("ma")
+    joined = pairs.join(mb, F.col("keyword_before") == F.col("mb.keyword"), "inner").join(
+        ma, F.col("keyword_after") == F.col("ma.keyword"), "inner"
+    )
+    return joined.select(
+        *[F.col(c) for c in pairs.columns],
+        F.col("mb.genre").alias("category_before"),
+        F.col("ma.genre").alias("category_after"),
+    )
 
 
 def label_trend(labelled: DataFrame) -> DataFrame:
