@@ -23,6 +23,7 @@ def day_from_entry_name(name: Column) -> Column:
 
 
 def ymd(day: dt.date) -> str:
+    """A day as ``YYYYMMDD``."""
     return day.strftime("%Y%m%d")
 
 

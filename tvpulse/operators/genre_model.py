@@ -25,6 +25,7 @@ def fold_keyword(col: Column) -> Column:
 
 
 def with_words(df: DataFrame, column: str = "keyword") -> DataFrame:
+    """Add ``words``: the folded keyword split on spaces."""
     return df.withColumn("words", F.filter(F.split(fold_keyword(F.col(column)), " "), lambda w: w != ""))
 
 

@@ -31,6 +31,7 @@ TRANSITION_ARROW = " → "
 
 
 def analytics_content_behavior(fact: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The content fact's columns in the analytics view's order."""
     return fact.select("contract", "most_watched", "taste", "active_days", "total_devices", *taxonomy.columns)
 
 
@@ -83,23 +84,28 @@ def engagement_by_favourite(mart: DataFrame) -> DataFrame:
 
 
 def dim_contract(fact: DataFrame) -> DataFrame:
+    """Distinct contracts of the content fact."""
     return fact.select("contract").distinct()
 
 
 def dim_content_category(spark: SparkSession, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The taxonomy's category labels as a one-column table."""
     schema = T.StructType([T.StructField("category", T.StringType(), False)])
     return spark.createDataFrame([(label,) for label in taxonomy.labels], schema)
 
 
 def dim_most_watched(fact: DataFrame) -> DataFrame:
+    """Distinct non-NULL favourites of the content fact, as ``category``."""
     return fact.select(F.col("most_watched").alias("category")).where(F.col("category").isNotNull()).distinct()
 
 
 def dim_device_profile(fact: DataFrame) -> DataFrame:
+    """Distinct device counts of the content fact."""
     return fact.select("total_devices").distinct()
 
 
 def dim_activity_level(fact: DataFrame, high: int = ENGAGEMENT_HIGH_DAYS, medium: int = ENGAGEMENT_MEDIUM_DAYS) -> DataFrame:
+    """Distinct activity labels of the content fact."""
     return fact.select(tier(F.col("active_days"), high, medium, ACTIVITY_LABELS).alias("activity_level")).distinct()
 
 
@@ -117,6 +123,7 @@ SEARCH_FACT_COLUMNS = [
 
 
 def analytics_search_behavior(fact: DataFrame) -> DataFrame:
+    """The search trend fact's columns, user first."""
     return fact.select(*SEARCH_FACT_COLUMNS)
 
 
@@ -154,6 +161,7 @@ def genre_retention(fact: DataFrame) -> DataFrame:
 
 
 def stability_report(stability: DataFrame) -> DataFrame:
+    """Stability rows ordered by trend type."""
     return stability.select("trending_type", "users", "percentage").orderBy("trending_type")
 
 
@@ -171,6 +179,7 @@ def top_transitions(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def dim_user(fact: DataFrame) -> DataFrame:
+    """Distinct users of the search trend fact."""
     return fact.select("user_id").distinct()
 
 
@@ -183,14 +192,17 @@ def _stacked(fact: DataFrame, a: str, b: str, name: str) -> DataFrame:
 
 
 def dim_keyword(fact: DataFrame) -> DataFrame:
+    """Distinct non-NULL keywords of either period."""
     return _stacked(fact, "keyword_before", "keyword_after", "keyword")
 
 
 def dim_category(fact: DataFrame) -> DataFrame:
+    """Distinct non-NULL genres of either period."""
     return _stacked(fact, "category_before", "category_after", "category")
 
 
 def dim_trend_type(fact: DataFrame) -> DataFrame:
+    """Distinct trend types."""
     return fact.select("trending_type").distinct()
 
 

@@ -42,6 +42,7 @@ def period_counts(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_
 
 
 def pairs_frame(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
+    """Top keyword before and after for users seen in both periods, as a lazy plan."""
     return ops.paired_top_keywords(period_counts(spark, root, periods), periods)
 
 
@@ -94,47 +95,58 @@ def search_log_ingest(spark: SparkSession, root: str, output: str | None = None)
 
 
 def user_period_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's most searched keyword in each period (ties to the smaller text, NULL last)."""
     return ops.top_keywords(period_counts(spark, root))
 
 
 def paired_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Users seen in both periods with their top keyword in each."""
     return pairs_frame(spark, root)
 
 
 def keyword_vocabulary(spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
+    """The most frequent top keywords among paired users: the keywords worth classifying."""
     return ops.keyword_vocabulary(pairs_frame(spark, root), max_keywords)
 
 
 def keyword_batches(spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The vocabulary in fixed-size request batches, most frequent first, each as a JSON list."""
     return cls.keyword_batches(keyword_vocabulary(spark, root, max_keywords), batch_size)
 
 
 def salvaged_response_records(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword-genre records recovered from each stored answer by the four-step repair."""
     return cls.salvaged_records(model_responses(spark, root)).drop("requested")
 
 
 def extracted_response_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Elements of the first balanced JSON array of each stored answer."""
     return cls.extracted_arrays(model_responses(spark, root))
 
 
 def resolved_keyword_genres(spark: SparkSession, root: str) -> DataFrame:
+    """One genre per keyword from the stored answers: first in a batch, latest batch wins."""
     return classifier_genres(spark, root)
 
 
 def resolved_keyword_genres_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved genres keeping only allowed genres of requested keywords."""
     return classifier_genres(spark, root, strict=True)
 
 
 def pending_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose latest call failed or returned no text, to send again."""
     return cls.pending_batches(model_responses(spark, root))
 
 
 def response_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Answers from which no usable record can be recovered."""
     responses = model_responses(spark, root)
     return cls.parse_failures(responses, cls.salvaged_records(responses))
 
 
 def classifier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often resolved genres agree with the curated list, per curated genre."""
     return cls.label_agreement(classifier_genres(spark, root), read_table(spark, root, "keyword_genres"))
 
 
@@ -182,6 +194,7 @@ def search_behavior_fact_curated(
 
 
 def keyword_daily_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Searches and searchers per keyword and event day, for trend charts."""
     return ops.keyword_daily_searches(raw_search(spark, root))
 
 

@@ -72,16 +72,19 @@ def viewing_log_ingest(spark: SparkSession, root: str, output: str | None = None
 
 
 def categorized_viewing(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid viewing record with its content category (Other for unlisted apps)."""
     return categorized_rows(spark, root).select(
         "_id", "contract", "mac", "app_name", "total_duration", "event_date", "category"
     )
 
 
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Records per day and category, Other and NULL contracts included: a check of the taxonomy."""
     return ops.category_distribution(categorized_rows(spark, root))
 
 
 def daily_category_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily audience per category: records, distinct contracts and summed duration."""
     return ops.daily_category_activity(categorized_rows(spark, root))
 
 
@@ -162,6 +165,7 @@ def daily_profile_store(
 
 
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
+    """Read the daily profile store in the fact's column order."""
     cols = ["contract", "event_date", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days"]
     return spark.read.parquet(path).select(*cols)
 
@@ -195,6 +199,7 @@ def engagement_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_engagement_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Each contract's engagement tier by active days, with its favourite and taste."""
     return wh.mart_contract_engagement(content_fact_frame(spark, root))
 
 
@@ -208,34 +213,42 @@ def _observed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relative_engagement(spark: SparkSession, root: str, observed_days: int | None = None) -> DataFrame:
+    """Engagement tiers as a share of observed days (60% and 30% by default)."""
     fact = content_fact_frame(spark, root)
     observed = _observed(spark, root) if observed_days is None else observed_days
     return wh.relative_engagement(fact, observed)
 
 
 def relative_engagement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts per tier under the share-of-observed-days rule."""
     return wh.tier_counts(relative_engagement(spark, root))
 
 
 def analytics_content_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Analytics view of the content fact: favourite, taste, activity, devices and time per category."""
     return wh.analytics_content_behavior(content_fact_frame(spark, root))
 
 
 def dim_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Contract dimension: the contracts of the content fact."""
     return wh.dim_contract(content_fact_frame(spark, root))
 
 
 def dim_content_category(spark: SparkSession, root: str) -> DataFrame:
+    """Content category dimension: the five category labels of the taxonomy."""
     return wh.dim_content_category(spark)
 
 
 def dim_most_watched(spark: SparkSession, root: str) -> DataFrame:
+    """Favourite dimension: the favourite categories that occur in the content fact."""
     return wh.dim_most_watched(content_fact_frame(spark, root))
 
 
 def dim_device_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Device profile dimension: the device counts that occur in the content fact."""
     return wh.dim_device_profile(content_fact_frame(spark, root))
 
 
 def dim_activity_level(spark: SparkSession, root: str) -> DataFrame:
+    """Activity dimension: the activity labels that occur in the content fact."""
     return wh.dim_activity_level(content_fact_frame(spark, root))

@@ -17,10 +17,12 @@ from tvpulse.sources.sinks import load_fact_table
 
 
 def interest_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Transition matrix of users' dominant genre before and after, with the trend type."""
     return wh.mart_interest_change_summary(search_fact_frame(spark, root))
 
 
 def search_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose dominant genre stayed versus changed, with their share."""
     return wh.mart_search_stability(search_fact_frame(spark, root))
 
 
@@ -30,30 +32,37 @@ def genre_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stability_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard table of search stability, ordered by trend type."""
     return wh.stability_report(search_stability(spark, root))
 
 
 def top_transitions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most common genre changes, as 'before → after' with users."""
     return wh.top_transitions(interest_change_summary(spark, root), n)
 
 
 def analytics_search_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Analytics view of the search trend fact, user first."""
     return wh.analytics_search_behavior(search_fact_frame(spark, root))
 
 
 def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension: the users of the search trend fact."""
     return wh.dim_user(search_fact_frame(spark, root))
 
 
 def dim_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword dimension: keywords of either period in the search trend fact."""
     return wh.dim_keyword(search_fact_frame(spark, root))
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
+    """Genre dimension: genres of either period in the search trend fact."""
     return wh.dim_category(search_fact_frame(spark, root))
 
 
 def dim_trend_type(spark: SparkSession, root: str) -> DataFrame:
+    """Trend type dimension: the trend types that occur."""
     return wh.dim_trend_type(search_fact_frame(spark, root))
 
 

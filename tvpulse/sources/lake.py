@@ -8,7 +8,6 @@ every executor sees them and a lost executor can be replaced without losing work
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a named table under a data root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -60,15 +60,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tvpulse/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI or a bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -107,9 +98,3 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
-
-
-def ensure_local_parent(path: str) -> None:
-    lp = local_path(path)
-    if lp:
-        os.makedirs(os.path.dirname(lp) or ".", exist_ok=True)

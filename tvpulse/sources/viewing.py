@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tvpulse.functions.dates import day_from_file_name, file_name_bounds, ymd
+from tvpulse.functions.dates import day_from_file_name, file_name_bounds
 from tvpulse.sources.sinks import write_parquet
 
 RECORD_FIELDS = ("Contract", "Mac", "AppName", "TotalDuration")
@@ -135,10 +135,6 @@ def valid_viewing(raw: DataFrame, start: dt.date | None = None, end: dt.date | N
     return rows
 
 
-def day_file_names(start: dt.date, end: dt.date) -> list[str]:
-    return [ymd(start + dt.timedelta(days=i)) + ".json" for i in range((end - start).days + 1)]
-
-
 def write_ingest(ingest: DataFrame, path: str) -> None:
     """Write ingested rows in one pass, replacing the output.
 

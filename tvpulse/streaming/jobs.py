@@ -168,6 +168,7 @@ def stream_top_keywords(
 
 
 def merge_keyword_counts(partials: DataFrame) -> DataFrame:
+    """Re-sum keyword count partials per period, user and keyword."""
     return partials.groupBy("period", "user_id", "keyword").agg(F.sum("searches").cast("bigint").alias("searches"))
 
 
@@ -180,6 +181,7 @@ def _daily_search_partials(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def merge_daily_searches(partials: DataFrame) -> DataFrame:
+    """Re-sum daily search partials per day, keyword and user."""
     return partials.groupBy("day", "keyword", "user_id").agg(F.sum("searches").cast("bigint").alias("searches"))
 
 
