@@ -190,3 +190,26 @@ def test_stationary_shares_from_brute_transitions(spark, mid_root):
     got = dict(insights.genre_stationary_distribution(spark, mid_root).collect())
     assert set(got) == set(genres)
     assert np.allclose([got[g] for g in genres], x, atol=1e-8)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_keyword_variants(spark, folder):
+    import unicodedata
+
+    from tvpulse.plans import quality
+
+    root = _root(folder)
+
+    def fold(text):
+        text = unicodedata.normalize("NFD", text.lower())
+        text = "".join(c for c in text if not unicodedata.category(c).startswith("M")).replace("đ", "d")
+        return re.sub(r"[ \t\n\x0b\f\r]+", " ", text).strip(" \t\n\x0b\f\r")
+
+    log = pd.read_parquet(f"{root}/search_log.parquet", columns=["keyword"])["keyword"].dropna()
+    searches = Counter(log)
+    groups = defaultdict(set)
+    for k in searches:
+        groups[fold(k)].add(k)
+    want = {(f, k, searches[k], len(ks)) for f, ks in groups.items() if len(ks) >= 2 for k in ks}
+    got = [tuple(r) for r in quality.keyword_variants(spark, root).collect()]
+    assert len(got) == len(want) and set(got) == want

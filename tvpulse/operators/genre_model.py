@@ -8,21 +8,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvpulse.config import ALLOWED_GENRES
-
-# Vietnamese letters with tone or vowel marks, lower case, and their bare Latin letters.
-_MARKED = "àáảãạăằắẳẵặâầấẩẫậđèéẻẽẹêềếểễệìíỉĩịòóỏõọôồốổỗộơờớởỡợùúủũụưừứửữựỳýỷỹỵ"
-_BARE = "aaaaaaaaaaaaaaaaadeeeeeeeeeeeiiiiiooooooooooooooooouuuuuuuuuuuyyyyy"
-
-
-def fold_keyword(col: Column) -> Column:
-    """Lower case, without diacritics (composed or decomposed) and with single spaces."""
-    unmarked = F.translate(F.regexp_replace(F.lower(col), r"\p{M}", ""), _MARKED, _BARE)
-    return F.trim(F.regexp_replace(unmarked, r"\s+", " "))
-
+from tvpulse.functions.text import fold_keyword
 
 def with_words(df: DataFrame, column: str = "keyword") -> DataFrame:
     """Add ``words``: the folded keyword split on spaces."""

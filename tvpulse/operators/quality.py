@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_TAXONOMY, Taxonomy
+from tvpulse.functions.text import fold_keyword
 
 
 def unmapped_app_names(categorized: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -43,3 +44,23 @@ def duplicate_records(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") > 1)
     )
+
+
+def keyword_variants(searches: DataFrame) -> DataFrame:
+    """Keywords that fold to the same text (case, accents, spacing): one row per variant with its searches.
+
+    Only folded texts with two or more variants are kept. Variant counts come
+    from an aggregation joined back on the folded text; nothing is gathered
+    into a list.
+    """
+    counts = (
+        searches.where(F.col("keyword").isNotNull())
+        .groupBy("keyword")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("searches"))
+        .withColumn("folded_keyword", fold_keyword(F.col("keyword")))
+    )
+    groups = counts.groupBy("folded_keyword").agg(F.count(F.lit(1)).cast("bigint").alias("variants"))
+    return (
+        counts.join(groups.where(F.col("variants") >= 2), "folded_keyword", "inner")
+        .select("folded_keyword", "keyword", "searches", "variants")
+    )

@@ -31,3 +31,8 @@ def search_entry_lateness(spark: SparkSession, root: str) -> DataFrame:
 def viewing_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     """Viewing record ids present more than once, within a file or re-exported in later files."""
     return quality.duplicate_records(raw_viewing(spark, root).select("_id", "file_name"))
+
+
+def keyword_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Search keywords that are the same text up to case, accents and spacing, for curating genre lists."""
+    return quality.keyword_variants(raw_search(spark, root))
