@@ -13,7 +13,9 @@ late simply adds its partials to its own day, with no watermark to drop it.
 To keep reads bounded as batches accumulate, :func:`compact` folds the newest
 snapshot and the batches after it into a new snapshot ``upto=<batch id>``;
 readers take the newest complete snapshot plus later batches. Nothing is
-deleted, so a reader never loses data to a running compaction.
+deleted, so a reader never loses data to a running compaction. Compaction is
+meant for partial aggregates, whose merged size is bounded by their keys;
+append-only outputs keep their batch folders.
 """
 
 from __future__ import annotations
@@ -90,10 +92,6 @@ def run_incremental(
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
-
-
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Ids of the batch folders under a sink whose write completed."""
     from tvpulse.sources.lake import list_dir
@@ -129,11 +127,12 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Merge = _identity, min_batches: int = 1) -> bool:
+def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Merge, min_batches: int = 1) -> bool:
     """Write a new snapshot when at least ``min_batches`` complete batches follow the newest one.
 
     ``merge`` must map rows of ``schema`` to rows of ``schema`` (for instance,
-    re-summing partial counts by key), so snapshots can be merged again.
+    re-summing partial counts by key), so snapshots can be merged again. Use it
+    for keyed partials: each snapshot holds one row per key, not the history.
     """
     upto = _latest_snapshot(spark, path)
     newer = [b for b in _batch_ids(spark, path) if upto is None or b > upto]

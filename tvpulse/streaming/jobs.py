@@ -22,7 +22,8 @@ from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
 from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing
 from tvpulse.streaming.incremental import compact, file_stream, read_sink, run_incremental
 
-# A sink is compacted into a snapshot once this many batches follow the newest snapshot.
+# A sink of partial aggregates is compacted into a snapshot once this many batches follow the newest one.
+# Append-only ingest sinks are not compacted: a snapshot would rewrite the whole history each time.
 COMPACT_EVERY = 50
 
 
@@ -70,8 +71,6 @@ def stream_viewing_ingest(
     stream = file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern, max_files)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_viewing(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
-    for sink in sinks.values():
-        compact(spark, sink, VIEWING_INGEST_SCHEMA, min_batches=COMPACT_EVERY)
     return read_sink(spark, sinks["ok"], VIEWING_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], VIEWING_INGEST_SCHEMA))
 
 
@@ -82,8 +81,6 @@ def stream_search_ingest(
     stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_search(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
-    for sink in sinks.values():
-        compact(spark, sink, SEARCH_INGEST_SCHEMA, min_batches=COMPACT_EVERY)
     return read_sink(spark, sinks["ok"], SEARCH_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], SEARCH_INGEST_SCHEMA))
 
 
