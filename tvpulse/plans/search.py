@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.operators import classify as cls
@@ -75,15 +74,11 @@ def search_fact_frame(
 def vocabulary_genres(spark: SparkSession, root: str, pairs: DataFrame, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
     """Resolved classifier genres of the vocabulary keywords (at most ``max_keywords`` rows).
 
-    Resolution is independent per keyword, so records are first narrowed to
-    the vocabulary (a semi join against at most ``max_keywords`` keys) and
-    only those are resolved.
+    The stored answers are few (one per classifier call), so they are resolved
+    independently of the log work, and the vocabulary then selects its keywords.
     """
-    vocab = ops.keyword_vocabulary(pairs, max_keywords).select("keyword")
-    if max_keywords <= ops.BROADCAST_MAPPING_LIMIT:
-        vocab = F.broadcast(vocab)
-    records = cls.salvaged_records(model_responses(spark, root)).join(vocab, "keyword", "left_semi")
-    return cls.resolve_genres(records)
+    vocab = ops.keyword_vocabulary(pairs, max_keywords)
+    return classifier_genres(spark, root).join(vocab.select("keyword"), "keyword", "left_semi")
 
 
 def curated_fact_frame(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, pairs: DataFrame | None = None) -> DataFrame:
