@@ -99,7 +99,9 @@ def run_batches(
     batches in turn, so at most ``concurrency`` calls are in flight. A failed
     call is retried up to ``max_attempts`` times; every attempt is a row with
     either the response text or the error. ``first_attempt`` (batch_id,
-    next_attempt) continues numbering for batches sent before.
+    next_attempt) continues numbering for batches sent before. If an executor
+    is lost, Spark reruns its task and the service sees those calls again, but
+    only the rerun's rows are committed, so the stored calls hold no duplicates.
     """
     if concurrency < 1 or max_attempts < 1:
         raise ValueError("concurrency and max_attempts must be positive")
