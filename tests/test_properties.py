@@ -67,3 +67,25 @@ def test_profiles_do_not_depend_on_partitioning(spark):
         assert got == base
     hot = [r for r in base if r[0] == "HOT"][0]
     assert hot[-3] == 20
+
+
+def test_merging_any_split_of_days_equals_the_whole_range(spark, small_root):
+    import datetime as dt
+    import random
+
+    from tvpulse.plans.viewing import categorized_rows, content_fact_frame
+
+    whole = {tuple(r) for r in content_fact_frame(spark, small_root).collect()}
+    cats = categorized_rows(spark, small_root, "2022-04-01", "2022-04-20")
+    days = [dt.date(2022, 4, d) for d in range(1, 21)]
+    rng = random.Random(5)
+    for _ in range(3):
+        labels = [rng.randrange(3) for _ in days]
+        parts = []
+        for k in range(3):
+            chosen = [d for d, lab in zip(days, labels) if lab == k]
+            part = cats.where(F.col("event_date").isin(chosen)) if chosen else cats.limit(0)
+            parts.append(ops.accumulate(ops.daily_profiles(part)))
+        rng.shuffle(parts)
+        merged = ops.with_favourites(ops.merge_accumulators(*parts))
+        assert {tuple(r) for r in merged.collect()} == whole
