@@ -93,7 +93,7 @@ def curated_fact_frame(spark: SparkSession, root: str, periods: PeriodPair = DEF
 
 def search_log_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Ingest raw search rows in one pass: ok rows by month, rows with a bad entry name apart; returns all."""
-    out = output or output_dir(spark, "search_log_ingest")
+    out = output or output_dir(spark, "search_log_ingest", root)
     write_search_ingest(ingest_search(raw_search(spark, root)), out)
     return read_search_ingest(spark, out)
 
@@ -156,7 +156,7 @@ def classifier_label_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_mapping_from_responses(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Parse every stored response once, keep the records, resolve and write the mapping."""
-    out = output or output_dir(spark, "genre_mapping")
+    out = output or output_dir(spark, "genre_mapping", root)
     write_parquet(cls.salvaged_records(model_responses(spark, root)), f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     write_parquet(cls.resolve_genres(records), f"{out}/mapping")
@@ -178,7 +178,7 @@ def search_behavior_fact(
     Nothing is written when no vocabulary keyword has a genre; the result is
     then an empty typed table.
     """
-    out = output or output_dir(spark, "fact_search_behavior")
+    out = output or output_dir(spark, "fact_search_behavior", root)
     pairs = pairs_frame(spark, root, periods).checkpoint(eager=True)
     mapping = vocabulary_genres(spark, root, pairs, max_keywords).checkpoint(eager=True)
     fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
@@ -192,7 +192,7 @@ def search_behavior_fact_curated(
     spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Build and write the trend fact labelled from the curated keyword list."""
-    out = output or output_dir(spark, "fact_search_behavior_curated")
+    out = output or output_dir(spark, "fact_search_behavior_curated", root)
     write_parquet(curated_fact_frame(spark, root, periods), out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
 

@@ -22,7 +22,7 @@ def anonymized_user_sample(
     spark: SparkSession, root: str, n: int = 200, seed: int = 0, salt: str = "", output: str | None = None
 ) -> DataFrame:
     """Every row of up to n seeded-chosen pseudonymous users, written as Parquet; no raw ids."""
-    out = output or output_dir(spark, "anonymized_user_sample")
+    out = output or output_dir(spark, "anonymized_user_sample", root)
     anon = sampling.pseudonymize(raw_search(spark, root), "user_id", salt, keep_position=True)
     write_parquet(sampling.sample_whole(anon, "anon_user_id", n, seed), out)
     return spark.read.parquet(out)

@@ -66,7 +66,7 @@ def content_fact_frame(
 
 def viewing_log_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Ingest raw viewing rows in one pass: ok rows by day, each quarantine status apart; returns all."""
-    out = output or output_dir(spark, "viewing_log_ingest")
+    out = output or output_dir(spark, "viewing_log_ingest", root)
     write_ingest(ingest_viewing(raw_viewing(spark, root)), out)
     return read_ingest(spark, out)
 
@@ -97,7 +97,7 @@ def content_interactions_fact(
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
 ) -> DataFrame:
     """Build the content fact over an inclusive day range and write it, replacing the old output."""
-    out = output or output_dir(spark, "fact_content_interactions")
+    out = output or output_dir(spark, "fact_content_interactions", root)
     write_parquet(content_fact_frame(spark, root, start, end, taxonomy), out)
     return spark.read.parquet(out)
 
@@ -152,7 +152,7 @@ def daily_profile_store(
     partition overwrite, so only the rebuilt ``event_date`` partitions are
     replaced, and a rerun of an interrupted rebuild converges to the same rows.
     """
-    out = output or output_dir(spark, "daily_profile_store")
+    out = output or output_dir(spark, "daily_profile_store", root)
     cats = categorized_rows(spark, root)
     if days is not None:
         wanted = sorted({as_date(d) for d in days})

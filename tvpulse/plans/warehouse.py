@@ -117,8 +117,8 @@ def publish(spark: SparkSession, content_fact: DataFrame, search_fact: DataFrame
 
 def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
     """Write both facts, load them back from Parquet, publish all seventeen names, check a mart."""
-    content_out = output_dir(spark, "fact_content_interactions")
-    search_out = output_dir(spark, "fact_search_behavior")
+    content_out = output_dir(spark, "fact_content_interactions", root)
+    search_out = output_dir(spark, "fact_search_behavior", root)
     content_interactions_fact(spark, root, output=content_out)
     search_behavior_fact(spark, root, output=search_out)
     content = load_fact_table(spark, "fact_content_interactions", content_out)

@@ -50,9 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Stable output location of a named job; rerunning the job replaces it."""
-    return f"{shared_dir(spark)}/tvpulse/out/{name}"
+def output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Stable output location of a named job over a data root; rerunning the job replaces it.
+
+    A short digest of ``root`` keeps the outputs of different data folders apart.
+    """
+    base = f"{shared_dir(spark)}/tvpulse/out/{name}"
+    if root is None:
+        return base
+    return f"{base}/{hashlib.sha1(root.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
