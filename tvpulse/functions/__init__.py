@@ -1 +1 @@
-"""functions of tvpulse."""
+"""Column expressions and small per-row helpers used inside the operators."""

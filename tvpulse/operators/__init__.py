@@ -1 +1 @@
-"""operators of tvpulse."""
+"""DataFrame operators: functions from DataFrames to DataFrames, independent of where the data lives."""

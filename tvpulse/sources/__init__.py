@@ -1 +1 @@
-"""sources of tvpulse."""
+"""Readers of the raw log layouts, table paths and shared output folders, and Parquet sinks."""
