@@ -158,9 +158,11 @@ def daily_profile_store(
         wanted = sorted({as_date(d) for d in days})
         cats = cats.where(F.col("event_date").isin(wanted))
     daily = ops.daily_profiles(cats)
-    # The aggregate is already spread by (contract, day); every task writes its share of each day,
-    # so no single task ever holds a whole day.
-    write_parquet(daily, out, partition_by=["event_date"], only_partitions=True)
+    # Range-partition the aggregated rows by (day, contract): each task writes a contiguous slice of days,
+    # so a rebuild produces about one file per task instead of one per task and day, and a day spread
+    # over several tasks is still split by contract rather than held by one task.
+    clustered = daily.repartitionByRange("event_date", "contract")
+    write_parquet(clustered, out, partition_by=["event_date"], only_partitions=True)
     return read_daily_store(spark, out)
 
 
