@@ -35,3 +35,12 @@ def test_mart_laws(spark, mid_root):
     assert users == sorted(users, reverse=True)
     report = viewing.engagement_report(spark, mid_root).collect()
     assert sum(r["contracts"] for r in report) == viewing.content_fact_frame(spark, mid_root).count()
+
+
+def test_command_line_runs_a_job(spark, small_root, scratch, capsys):
+    from tvpulse.__main__ import main
+
+    assert main(["engagement_report", small_root, "--show", "5"], spark=spark) == 0
+    assert "engagement_level" in capsys.readouterr().out
+    assert main(["dim_contract", small_root, "--output", f"{scratch}/dim"], spark=spark) == 0
+    assert spark.read.parquet(f"{scratch}/dim").count() == viewing.content_fact_frame(spark, small_root).count()
