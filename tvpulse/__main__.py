@@ -33,7 +33,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     args = parser.parse_args(argv)
-    session = spark or SparkSession.builder.appName(f"tvpulse-{args.job}").getOrCreate()
+    # A command-line run is a batch job: no web UI is started.
+    session = spark or (
+        SparkSession.builder.appName(f"tvpulse-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     result = find_job(args.job)(session, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
