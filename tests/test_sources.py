@@ -43,6 +43,17 @@ def test_json_days_of_both_shapes(spark, scratch):
     assert statuses.count("empty_record") == 1
 
 
+def test_months_without_files_are_skipped(spark, scratch):
+    import pytest
+
+    folder = f"{scratch}/days"
+    _write_days(folder)
+    raw = read_daily_range(spark, folder, dt.date(2022, 3, 25), dt.date(2022, 4, 2))
+    assert {r[0] for r in raw.select("file_name").distinct().collect()} == {"20220401.json", "20220402.json"}
+    with pytest.raises(FileNotFoundError):
+        read_daily_range(spark, folder, dt.date(2022, 1, 1), dt.date(2022, 2, 1))
+
+
 def test_entry_folders(spark, scratch):
     base = f"{scratch}/entries"
     log = search_table(spark).drop("entry_name")

@@ -66,13 +66,17 @@ def read_viewing_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_daily_range(spark: SparkSession, base: str, start: dt.date, end: dt.date) -> DataFrame:
     """Read the ``YYYYMMDD.json`` files of an inclusive day range in one scan.
 
-    Missing days are skipped: the files are matched by a glob over the range's
-    months and filtered by name, so an absent day never fails the read.
+    Missing days are skipped: the files are matched by a glob per month of the
+    range (months without any file are left out) and filtered by name, so an
+    absent day never fails the read. A range without a single day file is an
+    error.
     """
     if end < start:
         raise ValueError(f"reversed date range: {start} > {end}")
     months = sorted({(start + dt.timedelta(days=i)).strftime("%Y%m") for i in range((end - start).days + 1)})
-    globs = [f"{base.rstrip('/')}/{m}[0-9][0-9].json" for m in months]
+    globs = [g for g in (f"{base.rstrip('/')}/{m}[0-9][0-9].json" for m in months) if _glob_matches(spark, g)]
+    if not globs:
+        raise FileNotFoundError(f"no viewing day files under {base} for {start} .. {end}")
     lo, hi = file_name_bounds(start, end)
     df = (
         spark.read.schema(VIEWING_JSON_SCHEMA)
@@ -83,6 +87,14 @@ def read_daily_range(spark: SparkSession, base: str, start: dt.date, end: dt.dat
     return df.where((F.col("file_name") >= lo) & (F.col("file_name") <= hi))
 
 
+def _glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path glob matches anything, through Hadoop's file system (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def flatten_record(df: DataFrame, envelope: str = "_source") -> DataFrame:
     """Take the record fields from the envelope when it is set, else from the top level."""
     has_env = envelope in df.columns
