@@ -88,3 +88,14 @@ def test_search_fact_from_entry_folders(spark, small_root, scratch):
     got = search_fact_from_entries(spark, base, model_responses(spark, small_root), f"{scratch}/fact")
     want = search_fact_frame(spark, small_root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_contract_profiles_stream_from_json_days(spark, scratch):
+    from tvpulse.streaming import jobs
+
+    folder = f"{scratch}/days"
+    _write_days(folder)
+    got = jobs.stream_contract_profiles(
+        spark, folder, f"{scratch}/work", dt.date(2022, 4, 1), dt.date(2022, 4, 4), max_files=1, source="json"
+    )
+    assert {r["contract"]: tuple(r)[1:] for r in got.collect()} == EXPECTED_PROFILES

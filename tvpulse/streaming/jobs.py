@@ -19,7 +19,7 @@ from tvpulse.operators import viewing as vops
 from tvpulse.sources.search import INGEST_SCHEMA as SEARCH_INGEST_SCHEMA
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search
 from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
-from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing
+from tvpulse.sources.viewing import VIEWING_JSON_SCHEMA, VIEWING_TABLE_SCHEMA, ingest_viewing
 from tvpulse.streaming.incremental import compact, file_stream, read_sink, run_incremental
 
 # A sink of partial aggregates is compacted into a snapshot once this many batches follow the newest one.
@@ -57,6 +57,24 @@ DAILY_SEARCH_PARTIAL_SCHEMA = T.StructType(
 )
 
 
+def viewing_stream(
+    spark: SparkSession, folder: str, pattern: str | None, max_files: int | None, source: str = "table"
+) -> DataFrame:
+    """Arriving viewing files: Parquet exports of the table (``source="table"``) or raw JSON day files (``"json"``).
+
+    JSON lines of either record shape are read with the declared schema and
+    take ``file_name`` from the file, as the batch reader does.
+    """
+    if source == "table":
+        return file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern or "viewing_log*.parquet", max_files)
+    if source != "json":
+        raise ValueError("source must be 'table' or 'json'")
+    reader = spark.readStream.schema(VIEWING_JSON_SCHEMA).option("pathGlobFilter", pattern or "*.json")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
+
+
 def _ingest_outputs(ingested: DataFrame) -> dict[str, DataFrame]:
     return {
         "ok": ingested.where(F.col("status") == "ok"),
@@ -65,10 +83,16 @@ def _ingest_outputs(ingested: DataFrame) -> dict[str, DataFrame]:
 
 
 def stream_viewing_ingest(
-    spark: SparkSession, folder: str, workdir: str, pattern: str = "viewing_log*.parquet", max_files: int | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    folder: str,
+    workdir: str,
+    pattern: str | None = None,
+    max_files: int | None = None,
+    max_batches: int | None = None,
+    source: str = "table",
 ) -> DataFrame:
     """Ingest viewing files as they arrive into ok and quarantine sinks; returns both."""
-    stream = file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern, max_files)
+    stream = viewing_stream(spark, folder, pattern, max_files, source)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_viewing(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
     return read_sink(spark, sinks["ok"], VIEWING_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], VIEWING_INGEST_SCHEMA))
@@ -97,8 +121,8 @@ def merge_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def _stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every=COMPACT_EVERY) -> DataFrame:
-    stream = file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern, max_files)
+def _stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every=COMPACT_EVERY, source="table") -> DataFrame:
+    stream = viewing_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_partials"}
     run_incremental(stream, _daily_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
     compact(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, merge_daily, min_batches=compact_every)
@@ -114,13 +138,14 @@ def stream_daily_profiles(
     spark: SparkSession,
     folder: str,
     workdir: str,
-    pattern: str = "viewing_log*.parquet",
+    pattern: str | None = None,
     max_files: int | None = None,
     max_batches: int | None = None,
     compact_every: int = COMPACT_EVERY,
+    source: str = "table",
 ) -> DataFrame:
     """Per contract and day profiles kept current as viewing files arrive, late days included."""
-    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every))
+    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every, source))
 
 
 def stream_contract_profiles(
@@ -129,12 +154,13 @@ def stream_contract_profiles(
     workdir: str,
     start: dt.date = VIEWING_START,
     end: dt.date = VIEWING_END,
-    pattern: str = "viewing_log*.parquet",
+    pattern: str | None = None,
     max_files: int | None = None,
     max_batches: int | None = None,
+    source: str = "table",
 ) -> DataFrame:
     """The contract profile fact over [start, end], current with the files seen so far."""
-    daily = finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches))
+    daily = finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, source=source))
     in_range = daily.where(F.col("event_date").between(F.lit(start), F.lit(end)))
     return vops.with_favourites(vops.accumulate(in_range))
 
