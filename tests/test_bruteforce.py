@@ -213,3 +213,17 @@ def test_keyword_variants(spark, folder):
     want = {(f, k, searches[k], len(ks)) for f, ks in groups.items() if len(ks) >= 2 for k in ks}
     got = [tuple(r) for r in quality.keyword_variants(spark, root).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_keyword_trend_breakouts(spark, folder):
+    root = _root(folder)
+    log = pd.read_parquet(f"{root}/search_log.parquet", columns=["datetime", "keyword"]).dropna()
+    per_day = Counter((ts.date(), kw) for ts, kw in zip(log["datetime"], log["keyword"]))
+    want = set()
+    for (day, kw), n in per_day.items():
+        trailing = sum(per_day.get((day - dt.timedelta(days=i), kw), 0) for i in range(1, 8)) / 7
+        if trailing > 0 and n >= 5 and n >= 3 * trailing:
+            want.add((day, kw, n, round(trailing, 9)))
+    got = {(r[0], r[1], r[2], round(r[3], 9)) for r in search.keyword_trend_breakouts(spark, root).collect()}
+    assert got == want

@@ -140,3 +140,22 @@ def keyword_daily_searches(raw: DataFrame) -> DataFrame:
             F.count_distinct("user_id").cast("bigint").alias("users"),
         )
     )
+
+
+def trend_breakouts(daily: DataFrame, days: int = 7, factor: float = 3.0, min_searches: int = 5) -> DataFrame:
+    """Days on which a keyword's searches reach ``factor`` times its average over the ``days`` before.
+
+    ``daily`` has ``day``, ``keyword`` and ``searches``. Days without searches
+    count as zero in the trailing average; a keyword with no searches in the
+    trailing days is new, not a breakout. The window runs per keyword over at
+    most one row per day, so no group grows with the number of searches.
+    """
+    day_num = F.datediff(F.col("day"), F.lit("1970-01-01"))
+    trailing = Window.partitionBy("keyword").orderBy(day_num).rangeBetween(-days, -1)
+    avg = F.coalesce(F.sum("searches").over(trailing), F.lit(0)).cast("double") / days
+    scored = daily.withColumn("trailing_avg", avg)
+    return scored.where(
+        (F.col("trailing_avg") > 0)
+        & (F.col("searches") >= min_searches)
+        & (F.col("searches") >= F.col("trailing_avg") * factor)
+    ).select("day", "keyword", "searches", "trailing_avg", (F.col("searches") / F.col("trailing_avg")).alias("ratio"))

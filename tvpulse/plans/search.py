@@ -232,3 +232,8 @@ def search_fact_from_entries(
         return fact.select(*SEARCH_FACT_COLUMNS).limit(0)
     write_parquet(fact.select(*SEARCH_FACT_COLUMNS), output)
     return spark.read.parquet(output)
+
+
+def keyword_trend_breakouts(spark: SparkSession, root: str, days: int = 7, factor: float = 3.0, min_searches: int = 5) -> DataFrame:
+    """Keywords whose daily searches jump to several times their trailing average: emerging titles."""
+    return ops.trend_breakouts(keyword_daily_searches(spark, root), days, factor, min_searches)
