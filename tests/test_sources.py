@@ -99,3 +99,19 @@ def test_contract_profiles_stream_from_json_days(spark, scratch):
         spark, folder, f"{scratch}/work", dt.date(2022, 4, 1), dt.date(2022, 4, 4), max_files=1, source="json"
     )
     assert {r["contract"]: tuple(r)[1:] for r in got.collect()} == EXPECTED_PROFILES
+
+
+def test_search_streams_from_entry_folders(spark, small_root, scratch):
+    from tests.oracle import rows_of
+    from tvpulse.plans.search import keyword_daily_searches, user_period_top_keywords
+    from tvpulse.streaming import jobs
+
+    base = f"{scratch}/entries"
+    log = spark.read.parquet(f"{small_root}/search_log.parquet")
+    log.write.partitionBy("entry_name").parquet(f"{scratch}/staged")
+    for entry in [r[0] for r in log.select("entry_name").distinct().collect()]:
+        spark.read.parquet(f"{scratch}/staged/entry_name={entry}").write.parquet(f"{base}/{entry}")
+    tops = jobs.stream_top_keywords(spark, base, f"{scratch}/top", max_files=7, source="entries")
+    assert rows_of(tops) == rows_of(user_period_top_keywords(spark, small_root))
+    daily = jobs.stream_keyword_daily_searches(spark, base, f"{scratch}/daily", source="entries")
+    assert rows_of(daily) == rows_of(keyword_daily_searches(spark, small_root))

@@ -78,9 +78,8 @@ def read_period_parquet(spark: SparkSession, base: str, prefix: str) -> DataFram
     ``entry_name``. No match is an error.
     """
     root = base.rstrip("/")
-    df = spark.read.schema(_without_entry()).option("recursiveFileLookup", "true").parquet(f"{root}/{prefix}*")
-    below = re.escape(_strip_scheme(root)) + r"/([^/]+)"
-    return df.withColumn("entry_name", F.regexp_extract(F.col("_metadata.file_path"), below, 1))
+    df = spark.read.schema(without_entry()).option("recursiveFileLookup", "true").parquet(f"{root}/{prefix}*")
+    return df.withColumn("entry_name", entry_name_from_path(root))
 
 
 def _strip_scheme(path: str) -> str:
@@ -92,7 +91,14 @@ def _strip_scheme(path: str) -> str:
     return path
 
 
-def _without_entry() -> T.StructType:
+def entry_name_from_path(base: str) -> F.Column:
+    """The first path component below ``base`` of each row's file: its entry's name."""
+    below = re.escape(_strip_scheme(base.rstrip("/"))) + r"/([^/]+)"
+    return F.regexp_extract(F.col("_metadata.file_path"), below, 1)
+
+
+def without_entry() -> T.StructType:
+    """The search schema without ``entry_name``, which raw entry folders carry in their path."""
     return T.StructType([f for f in SEARCH_SCHEMA.fields if f.name != "entry_name"])
 
 

@@ -17,7 +17,7 @@ from tvpulse.config import DEFAULT_PERIODS, DEFAULT_TAXONOMY, VIEWING_END, VIEWI
 from tvpulse.operators import search as sops
 from tvpulse.operators import viewing as vops
 from tvpulse.sources.search import INGEST_SCHEMA as SEARCH_INGEST_SCHEMA
-from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search
+from tvpulse.sources.search import SEARCH_SCHEMA, entry_name_from_path, ingest_search, without_entry
 from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
 from tvpulse.sources.viewing import VIEWING_JSON_SCHEMA, VIEWING_TABLE_SCHEMA, ingest_viewing
 from tvpulse.streaming.incremental import compact, file_stream, read_sink, run_incremental
@@ -75,6 +75,28 @@ def viewing_stream(
     return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
 
 
+def search_stream(
+    spark: SparkSession, folder: str, pattern: str | None, max_files: int | None, source: str = "table"
+) -> DataFrame:
+    """Arriving search files: Parquet exports of the table (``source="table"``) or raw entry folders (``"entries"``).
+
+    In entry folders the rows carry no ``entry_name``; it is the folder's name
+    below ``folder``, as in the batch reader.
+    """
+    if source == "table":
+        return file_stream(spark, folder, SEARCH_SCHEMA, pattern or "search_log*.parquet", max_files)
+    if source != "entries":
+        raise ValueError("source must be 'table' or 'entries'")
+    reader = (
+        spark.readStream.schema(without_entry())
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern or "*.parquet")
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.parquet(folder).withColumn("entry_name", entry_name_from_path(folder))
+
+
 def _ingest_outputs(ingested: DataFrame) -> dict[str, DataFrame]:
     return {
         "ok": ingested.where(F.col("status") == "ok"),
@@ -99,10 +121,16 @@ def stream_viewing_ingest(
 
 
 def stream_search_ingest(
-    spark: SparkSession, folder: str, workdir: str, pattern: str = "search_log*.parquet", max_files: int | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    folder: str,
+    workdir: str,
+    pattern: str | None = None,
+    max_files: int | None = None,
+    max_batches: int | None = None,
+    source: str = "table",
 ) -> DataFrame:
     """Ingest search files as they arrive into ok and quarantine sinks; returns both."""
-    stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
+    stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
     run_incremental(stream, lambda b: _ingest_outputs(ingest_search(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
     return read_sink(spark, sinks["ok"], SEARCH_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], SEARCH_INGEST_SCHEMA))
@@ -178,12 +206,13 @@ def stream_top_keywords(
     folder: str,
     workdir: str,
     periods: PeriodPair = DEFAULT_PERIODS,
-    pattern: str = "search_log*.parquet",
+    pattern: str | None = None,
     max_files: int | None = None,
     max_batches: int | None = None,
+    source: str = "table",
 ) -> DataFrame:
     """Each user's top keyword per period, current with the entries seen so far."""
-    stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
+    stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"counts": f"{workdir}/keyword_partials"}
     run_incremental(stream, _keyword_partials(periods), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
     compact(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA, merge_keyword_counts, min_batches=COMPACT_EVERY)
@@ -209,10 +238,16 @@ def merge_daily_searches(partials: DataFrame) -> DataFrame:
 
 
 def stream_keyword_daily_searches(
-    spark: SparkSession, folder: str, workdir: str, pattern: str = "search_log*.parquet", max_files: int | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    folder: str,
+    workdir: str,
+    pattern: str | None = None,
+    max_files: int | None = None,
+    max_batches: int | None = None,
+    source: str = "table",
 ) -> DataFrame:
     """Searches and searchers per event day and keyword; late events count on their own day."""
-    stream = file_stream(spark, folder, SEARCH_SCHEMA, pattern, max_files)
+    stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_search_partials"}
     run_incremental(stream, _daily_search_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
     compact(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, merge_daily_searches, min_batches=COMPACT_EVERY)
