@@ -60,7 +60,7 @@ def _in_text(hashes: np.ndarray, notices: list[tuple[str, np.ndarray, int]], tab
                 continue
             # Shingles of the notice can also stand near it: take the densest stretch of about its length.
             count = np.searchsorted(places, places + len(wanted) * 5 // 4 + 1) - np.arange(len(places))
-            at = int(count.argmax())
+            at = max(range(len(places)), key=lambda i: (len(set(part[places[i : i + count[i]]].tolist())), i))
             places = places[at : at + count[at]]
             held = 100 * len(np.unique(part[places])) // len(wanted)
             if held >= percent:
