@@ -221,7 +221,10 @@ def test_keyword_trend_breakouts(spark, folder):
     log = pd.read_parquet(f"{root}/search_log.parquet", columns=["datetime", "keyword"]).dropna()
     per_day = Counter((ts.date(), kw) for ts, kw in zip(log["datetime"], log["keyword"]))
     want = set()
+    start = min(day for day, _ in per_day) + dt.timedelta(days=7)
     for (day, kw), n in per_day.items():
+        if day < start:
+            continue
         trailing = sum(per_day.get((day - dt.timedelta(days=i), kw), 0) for i in range(1, 8)) / 7
         if trailing > 0 and n >= 5 and n >= 3 * trailing:
             want.add((day, kw, n, round(trailing, 9)))

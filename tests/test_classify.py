@@ -214,3 +214,16 @@ def test_live_classification_matches_stored_mapping(spark, small_root, scratch):
     again = search_fact_with_classifier(spark, small_root, WordRule(), f"{scratch}/responses", f"{scratch}/fact2", max_keywords=40)
     assert spark.read.parquet(f"{scratch}/responses").count() == 2
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, fact.collect()))
+
+
+def test_no_response_text_fails_the_job(spark):
+    """The damaged answers are made up for the test."""
+    from tvpulse.operators import classify
+
+    texts = ['[{"keyword": "a\\ud83d", "genre": "x"}]', "[" * 100_000, '{"a":' * 100_000, '{"keyword": "k", "genre": "g"} ,\nrest', '["a]b", {"keyword": "k", "genre": "g"}] ]']
+    rows = [(i, 1, ["k"], t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "batch_id long, attempt int, requested array<string>, response string")
+    kept = {(r["batch_id"], r["keyword"], r["genre"]) for r in classify.salvaged_records(frame).collect()}
+    assert kept == {(0, "a\ufffd", "x"), (3, "k", "g")}
+    found = {(r["batch_id"], r["keyword"]) for r in classify.extracted_arrays(frame).collect()}
+    assert found == {(0, "a\ufffd"), (4, None), (4, "k")}

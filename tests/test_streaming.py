@@ -9,8 +9,14 @@ from tvpulse.plans import search, viewing
 from tvpulse.streaming import jobs
 
 
+def _arrive(folder, count=None):
+    """Deliver the next files that :func:`_split` held back."""
+    for name in sorted(f for f in os.listdir(f"{folder}/held") if f.endswith(".parquet"))[:count]:
+        os.replace(f"{folder}/held/{name}", f"{folder}/{name}")
+
+
 def _split(spark, root, table, folder, parts):
-    """Write the table as several files, late days last, to arrive one per trigger."""
+    """Write the table as several files, late days last, held back until :func:`_arrive`."""
     df = spark.read.parquet(f"{root}/{table}.parquet")
     key = "file_name" if table == "viewing_log" else "entry_name"
     names = sorted(r[0] for r in df.select(key).distinct().collect() if r[0] is not None)
@@ -23,23 +29,27 @@ def _split(spark, root, table, folder, parts):
             part = part.unionByName(df.where(F.col(key).isNull()))
         part.coalesce(1).write.parquet(f"{folder}/tmp{i}")
         src = [f for f in os.listdir(f"{folder}/tmp{i}") if f.endswith(".parquet")][0]
-        os.replace(f"{folder}/tmp{i}/{src}", f"{folder}/{table}-{i:03d}.parquet")
+        os.makedirs(f"{folder}/held", exist_ok=True)
+        os.replace(f"{folder}/tmp{i}/{src}", f"{folder}/held/{table}-{i:03d}.parquet")
 
 
 def test_viewing_streams_survive_restarts(spark, small_root, scratch):
     src = f"{scratch}/in"
     _split(spark, small_root, "viewing_log", src, 5)
     work = f"{scratch}/daily"
-    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=2, compact_every=2)
-    jobs.stream_daily_profiles(spark, src, work, max_files=1, max_batches=1, compact_every=2)
+    ing_work = f"{scratch}/ingest"
+    _arrive(src, 2)
+    jobs.stream_daily_profiles(spark, src, work, max_files=1, compact_every=2)
+    jobs.stream_viewing_ingest(spark, src, ing_work, max_files=1)
+    _arrive(src, 1)
+    jobs.stream_daily_profiles(spark, src, work, max_files=1, compact_every=2)
+    _arrive(src)
     got = jobs.stream_daily_profiles(spark, src, work, max_files=1, compact_every=2)
     assert any(n.startswith("upto=") for n in os.listdir(f"{work}/daily_partials__snapshots"))
     want = viewing.daily_profile_store(spark, small_root, output=f"{scratch}/store")
     assert rows_of(got) == rows_of(want)
     fact = jobs.stream_contract_profiles(spark, src, f"{scratch}/fact", max_files=2)
     assert rows_of(fact) == rows_of(viewing.content_fact_frame(spark, small_root))
-    ing_work = f"{scratch}/ingest"
-    jobs.stream_viewing_ingest(spark, src, ing_work, max_files=1, max_batches=2)
     ingest = jobs.stream_viewing_ingest(spark, src, ing_work, max_files=1)
     assert rows_of(ingest) == rows_of(viewing.viewing_log_ingest(spark, small_root, output=f"{scratch}/ing"))
 
@@ -48,8 +58,27 @@ def test_search_streams_survive_restarts(spark, small_root, scratch):
     src = f"{scratch}/in"
     _split(spark, small_root, "search_log", src, 6)
     work = f"{scratch}/top"
-    jobs.stream_top_keywords(spark, src, work, max_files=1, max_batches=3)
+    _arrive(src, 3)
+    jobs.stream_top_keywords(spark, src, work, max_files=1)
+    _arrive(src)
     got = jobs.stream_top_keywords(spark, src, work, max_files=1)
     assert rows_of(got) == rows_of(search.user_period_top_keywords(spark, small_root))
     daily = jobs.stream_keyword_daily_searches(spark, src, f"{scratch}/kd", max_files=2)
     assert rows_of(daily) == rows_of(search.keyword_daily_searches(spark, small_root))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_root, scratch):
+    from tvpulse.plans import streams
+
+    for table in ("viewing_log", "search_log"):
+        spark.read.parquet(f"{small_root}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for name, batch in (
+        ("streaming_viewing_ingest", viewing.viewing_log_ingest),
+        ("streaming_search_ingest", search.search_log_ingest),
+        ("streaming_daily_profiles", viewing.daily_profile_store),
+        ("streaming_contract_profiles", viewing.content_interactions_fact),
+        ("streaming_top_keywords", search.user_period_top_keywords),
+        ("streaming_keyword_daily_searches", search.keyword_daily_searches),
+    ):
+        got = rows_of(getattr(streams, name)(spark, scratch))
+        assert got and got == rows_of(batch(spark, small_root)), name

@@ -22,11 +22,15 @@ def unmapped_app_names(categorized: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXO
 
 
 def entry_lateness(ingested_with_time: DataFrame) -> DataFrame:
-    """Rows per entry date and lateness in whole days (entry date minus the event's calendar date)."""
-    late = F.datediff(F.col("event_date"), F.to_date("datetime"))
+    """Rows per entry date and lateness in whole days (entry date minus the event's calendar date).
+
+    An entry named by its month only (``by_month``) has no delivery day, so the
+    lateness of its rows is NULL; they stand apart under the month's first day.
+    """
+    late = F.when(~F.col("by_month"), F.datediff(F.col("event_date"), F.to_date("datetime")))
     return (
         ingested_with_time.where(F.col("status") == "ok")
-        .groupBy("event_date", late.cast("int").alias("lateness_days"))
+        .groupBy("event_date", "by_month", late.cast("int").alias("lateness_days"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
 

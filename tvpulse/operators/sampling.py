@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A sample larger than this many ids is joined back by shuffle instead of broadcast.
-BROADCAST_SAMPLE_LIMIT = 1_000_000
-
-
 def pseudonym(col: Column, salt: str = "") -> Column:
     """First 16 lowercase hex digits of SHA-256 of the id's UTF-8 text; NULL stays NULL."""
     text = col.cast("string")
@@ -44,6 +40,4 @@ def choose_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 def sample_whole(df: DataFrame, key: str, n: int = 200, seed: int = 0) -> DataFrame:
     """Every row of up to n seeded-chosen keys, repeats included."""
     chosen = choose_keys(df, key, n, seed)
-    if n <= BROADCAST_SAMPLE_LIMIT:
-        chosen = F.broadcast(chosen)
     return df.join(chosen, key, "left_semi").select(*df.columns)

@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
-from tvpulse.functions.dates import entry_name_bounds
-
-# Above this many keywords a genre mapping is joined by shuffle instead of broadcast.
-BROADCAST_MAPPING_LIMIT = 200_000
 
 
 def tag_periods(rows: DataFrame, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
@@ -28,13 +24,6 @@ def tag_periods(rows: DataFrame, periods: PeriodPair = DEFAULT_PERIODS) -> DataF
     return rows.withColumn("period", period).where(F.col("period").isNotNull())
 
 
-def period_bounds(periods: PeriodPair = DEFAULT_PERIODS) -> tuple[str, str]:
-    """Entry-name bounds covering both periods, for Parquet pushdown."""
-    lo1, hi1 = entry_name_bounds(periods.before.start, periods.before.end)
-    lo2, hi2 = entry_name_bounds(periods.after.start, periods.after.end)
-    return min(lo1, lo2), max(hi1, hi2)
-
-
 def keyword_counts(tagged: DataFrame) -> DataFrame:
     """Searches per period, non-null user and keyword (a NULL keyword is a value)."""
     return (
@@ -93,18 +82,14 @@ def keyword_vocabulary(pairs: DataFrame, max_keywords: int = MAX_KEYWORDS) -> Da
     return top.select("keyword", "freq", rank.alias("rank"))
 
 
-def attach_genres(pairs: DataFrame, mapping: DataFrame, broadcast_mapping: bool = False) -> DataFrame:
+def attach_genres(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
     """Genres of both keywords by exact match; users lacking either genre are dropped.
 
     ``mapping`` has unique ``keyword`` values and a ``genre``; NULL genres count
-    as no genre. Pass ``broadcast_mapping=True`` only for a mapping whose size is
-    bounded (for instance, capped by a vocabulary); otherwise Spark chooses the
-    join from runtime sizes. Both lookups join the same mapping plan, so Spark
+    as no genre. Spark chooses the joins from runtime sizes. Both lookups join the same mapping plan, so Spark
     builds (or shuffles) it once and reuses it for the second lookup.
     """
     m = mapping.where(F.col("genre").isNotNull()).select("keyword", "genre")
-    if broadcast_mapping:
-        m = F.broadcast(m)
     mb, ma = m.alias("mb"), m.alias("ma")
     joined = pairs.join(mb, F.col("keyword_before") == F.col("mb.keyword"), "inner").join(
         ma, F.col("keyword_after") == F.col("ma.keyword"), "inner"
@@ -147,13 +132,15 @@ def trend_breakouts(daily: DataFrame, days: int = 7, factor: float = 3.0, min_se
 
     ``daily`` has ``day``, ``keyword`` and ``searches``. Days without searches
     count as zero in the trailing average; a keyword with no searches in the
-    trailing days is new, not a breakout. The window runs per keyword over at
+    trailing days is new, not a breakout. The first ``days`` days of the log have no
+    full trailing average and report nothing. The window runs per keyword over at
     most one row per day, so no group grows with the number of searches.
     """
     day_num = F.datediff(F.col("day"), F.lit("1970-01-01"))
     trailing = Window.partitionBy("keyword").orderBy(day_num).rangeBetween(-days, -1)
     avg = F.coalesce(F.sum("searches").over(trailing), F.lit(0)).cast("double") / days
-    scored = daily.withColumn("trailing_avg", avg)
+    first = daily.agg(F.min("day").alias("first_day"))  # one row
+    scored = daily.withColumn("trailing_avg", avg).join(first, F.col("day") >= F.date_add("first_day", days))
     return scored.where(
         (F.col("trailing_avg") > 0)
         & (F.col("searches") >= min_searches)

@@ -23,6 +23,7 @@ def search_entry_lateness(spark: SparkSession, root: str) -> DataFrame:
     rows = raw.select(
         "datetime",
         day.alias("event_date"),
+        (F.length("entry_name") == 6).alias("by_month"),
         F.when(day.isNull(), "bad_entry_name").otherwise("ok").alias("status"),
     )
     return quality.entry_lateness(rows)

@@ -8,17 +8,18 @@ SELECT app_name, CAST(COUNT(*) AS BIGINT) AS records, CAST(COUNT(DISTINCT contra
 FROM categorized WHERE category = 'Other' GROUP BY app_name"""
 
 SEARCH_ENTRY_LATENESS = r"""
-SELECT event_date, CAST(date_diff('day', CAST(datetime AS DATE), event_date) AS INTEGER) AS lateness_days,
+SELECT event_date, by_month,
+       CASE WHEN NOT by_month THEN CAST(date_diff('day', CAST(datetime AS DATE), event_date) AS INTEGER) END AS lateness_days,
        CAST(COUNT(*) AS BIGINT) AS rows
 FROM (
-    SELECT datetime,
+    SELECT datetime, length(entry_name) = 6 AS by_month,
            CASE WHEN regexp_full_match(entry_name, '[0-9]{8}') THEN CAST(try_strptime(entry_name, '%Y%m%d') AS DATE)
                 WHEN regexp_full_match(entry_name, '[0-9]{6}') THEN CAST(try_strptime(entry_name || '01', '%Y%m%d') AS DATE)
            END AS event_date
     FROM search_log
 ) t
 WHERE event_date IS NOT NULL
-GROUP BY 1, 2"""
+GROUP BY 1, 2, 3"""
 
 VIEWING_DUPLICATE_RECORDS = r"""
 SELECT _id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT file_name) AS BIGINT) AS files,

@@ -62,13 +62,12 @@ def search_fact_frame(
     """The classifier-labelled trend fact as a lazy plan.
 
     Only vocabulary keywords keep a genre, so the mapping has at most
-    ``max_keywords`` rows; it is broadcast when that bound is small.
+    ``max_keywords`` rows.
     """
     pairs = pairs if pairs is not None else pairs_frame(spark, root, periods)
     if mapping is None:
         mapping = vocabulary_genres(spark, root, pairs, max_keywords)
-    small = max_keywords <= ops.BROADCAST_MAPPING_LIMIT
-    return ops.label_trend(ops.attach_genres(pairs, mapping, broadcast_mapping=small)).select(*SEARCH_FACT_COLUMNS)
+    return ops.label_trend(ops.attach_genres(pairs, mapping)).select(*SEARCH_FACT_COLUMNS)
 
 
 def vocabulary_genres(spark: SparkSession, root: str, pairs: DataFrame, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
@@ -227,7 +226,7 @@ def search_fact_from_entries(
     vocab = ops.keyword_vocabulary(pairs, max_keywords)
     genres = cls.resolve_genres(cls.salvaged_records(responses))
     mapping = genres.join(vocab.select("keyword"), "keyword", "left_semi").checkpoint(eager=True)
-    fact = ops.label_trend(ops.attach_genres(pairs, mapping, broadcast_mapping=max_keywords <= ops.BROADCAST_MAPPING_LIMIT))
+    fact = ops.label_trend(ops.attach_genres(pairs, mapping))
     if mapping.isEmpty():
         return fact.select(*SEARCH_FACT_COLUMNS).limit(0)
     write_parquet(fact.select(*SEARCH_FACT_COLUMNS), output)

@@ -8,6 +8,7 @@ every executor sees them and a lost executor can be replaced without losing work
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -43,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.match(r"local(\[|$)", master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tvpulse jobs")
     path = tempfile.mkdtemp(prefix="tvpulse-")
     spark.sparkContext.setCheckpointDir(path)

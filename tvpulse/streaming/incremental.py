@@ -37,11 +37,11 @@ def file_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A Parquet file stream over ``folder``, taking files whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A Parquet file stream over the entries of ``folder`` that match ``pattern``: files, or tables stored as folders."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_incremental(
@@ -50,16 +50,12 @@ def run_incremental(
     sinks: dict[str, str],
     checkpoint: str,
     available_now: bool = True,
-    max_batches: int | None = None,
 ):
     """Start the pipeline; every output named by ``process`` goes to ``sinks[name]/batch_id=<n>``.
 
-    With ``available_now`` the query processes what is there and stops;
-    ``max_batches`` stops it early after that many micro-batches (used to
-    exercise restarts). Returns the finished or stopped query.
+    With ``available_now`` the query processes what is there and stops. Returns
+    the finished query.
     """
-    done: list[int] = []
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         outputs = process(batch)
         shared = len(outputs) > 1
@@ -72,20 +68,12 @@ def run_incremental(
         finally:
             if shared:
                 batch.unpersist()
-        done.append(batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        import time
-
-        while query.isActive and len(done) < max_batches:
-            time.sleep(0.2)
-        query.stop()
+    query.awaitTermination()
     return query
 
 

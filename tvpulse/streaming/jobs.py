@@ -110,13 +110,12 @@ def stream_viewing_ingest(
     workdir: str,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     source: str = "table",
 ) -> DataFrame:
     """Ingest viewing files as they arrive into ok and quarantine sinks; returns both."""
     stream = viewing_stream(spark, folder, pattern, max_files, source)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
-    run_incremental(stream, lambda b: _ingest_outputs(ingest_viewing(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    run_incremental(stream, lambda b: _ingest_outputs(ingest_viewing(b)), sinks, f"{workdir}/checkpoint")
     return read_sink(spark, sinks["ok"], VIEWING_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], VIEWING_INGEST_SCHEMA))
 
 
@@ -126,13 +125,12 @@ def stream_search_ingest(
     workdir: str,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     source: str = "table",
 ) -> DataFrame:
     """Ingest search files as they arrive into ok and quarantine sinks; returns both."""
     stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"ok": f"{workdir}/ok", "quarantine": f"{workdir}/quarantine"}
-    run_incremental(stream, lambda b: _ingest_outputs(ingest_search(b)), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    run_incremental(stream, lambda b: _ingest_outputs(ingest_search(b)), sinks, f"{workdir}/checkpoint")
     return read_sink(spark, sinks["ok"], SEARCH_INGEST_SCHEMA).unionByName(read_sink(spark, sinks["quarantine"], SEARCH_INGEST_SCHEMA))
 
 
@@ -149,10 +147,10 @@ def merge_daily(partials: DataFrame) -> DataFrame:
     )
 
 
-def _stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every=COMPACT_EVERY, source="table") -> DataFrame:
+def _stream_daily(spark, folder, workdir, pattern, max_files, compact_every=COMPACT_EVERY, source="table") -> DataFrame:
     stream = viewing_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_partials"}
-    run_incremental(stream, _daily_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    run_incremental(stream, _daily_partials, sinks, f"{workdir}/checkpoint")
     compact(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, merge_daily, min_batches=compact_every)
     return read_sink(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA)
 
@@ -168,12 +166,11 @@ def stream_daily_profiles(
     workdir: str,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     compact_every: int = COMPACT_EVERY,
     source: str = "table",
 ) -> DataFrame:
     """Per contract and day profiles kept current as viewing files arrive, late days included."""
-    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, compact_every, source))
+    return finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, compact_every, source))
 
 
 def stream_contract_profiles(
@@ -184,11 +181,10 @@ def stream_contract_profiles(
     end: dt.date = VIEWING_END,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     source: str = "table",
 ) -> DataFrame:
     """The contract profile fact over [start, end], current with the files seen so far."""
-    daily = finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, max_batches, source=source))
+    daily = finish_daily(_stream_daily(spark, folder, workdir, pattern, max_files, source=source))
     in_range = daily.where(F.col("event_date").between(F.lit(start), F.lit(end)))
     return vops.with_favourites(vops.accumulate(in_range))
 
@@ -208,13 +204,12 @@ def stream_top_keywords(
     periods: PeriodPair = DEFAULT_PERIODS,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     source: str = "table",
 ) -> DataFrame:
     """Each user's top keyword per period, current with the entries seen so far."""
     stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"counts": f"{workdir}/keyword_partials"}
-    run_incremental(stream, _keyword_partials(periods), sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    run_incremental(stream, _keyword_partials(periods), sinks, f"{workdir}/checkpoint")
     compact(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA, merge_keyword_counts, min_batches=COMPACT_EVERY)
     return sops.top_keywords(merge_keyword_counts(read_sink(spark, sinks["counts"], KEYWORD_PARTIAL_SCHEMA)))
 
@@ -243,13 +238,12 @@ def stream_keyword_daily_searches(
     workdir: str,
     pattern: str | None = None,
     max_files: int | None = None,
-    max_batches: int | None = None,
     source: str = "table",
 ) -> DataFrame:
     """Searches and searchers per event day and keyword; late events count on their own day."""
     stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_search_partials"}
-    run_incremental(stream, _daily_search_partials, sinks, f"{workdir}/checkpoint", max_batches=max_batches)
+    run_incremental(stream, _daily_search_partials, sinks, f"{workdir}/checkpoint")
     compact(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, merge_daily_searches, min_batches=COMPACT_EVERY)
     partials = read_sink(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA)
     return partials.groupBy("day", "keyword").agg(
