@@ -159,7 +159,13 @@ def _fitted(points: list[tuple[float, int, int]]) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _lesson(known: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` labels of each kind, chosen by the hash of their ids."""
+    kinds = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(most) for kind in (0, 1)]
+    return kinds[0].unionByName(kinds[1])
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lesson: int = 50_000) -> DataFrame:
     """Each document's probability of being toxic, learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     One third of all documents is held out: those whose id, as text, has a
@@ -167,6 +173,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     measure the scores. Only texts are scored; ids, languages and sources play
     no part.
 
+    Terms are learned from at most ``lesson`` toxic and ``lesson`` clean documents, so
+    their labels are small enough to go to every task and no text is shuffled.
+    The curve is fitted to all labels that are not held out.
+
     Returns ``doc_id``, ``text_hash`` (Spark's xxhash64 of the text), ``held_out``
     and ``score`` from 0 to 1, one row per input row. Missing and empty texts
     hold no term and get the lowest score. Documents without an id are scored
@@ -177,7 +187,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = labels.select(F.col("doc_id").alias("_id"), "toxic").where("toxic in (0, 1)").groupBy("_id").agg(F.max("toxic").cast("long").alias("toxic"))
     known = known.where(F.crc32(F.col("_id").cast("string")) % 3 != 1)
     rows = ready(docs).select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("text"), held_out.alias("held_out"))
-    lexicon = learn_terms(stored(rows.where("not held_out").join(known, "_id").select("text", "toxic"), "labelled-texts"))
+    chosen = F.broadcast(_lesson(known, lesson))  # 16 bytes a row
+    lexicon = learn_terms(stored(rows.where("not held_out").join(chosen, "_id").select("text", "toxic"), "labelled-texts"))
 
     @F.arrow_udf("double")
     def value(column: pa.Array) -> pa.Array:
