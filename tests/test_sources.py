@@ -55,7 +55,7 @@ def test_months_without_files_are_skipped(spark, scratch):
 
 
 def test_entry_folders(spark, scratch):
-    base = f"{scratch}/entries"
+    base = f"{scratch}/entry folders"
     log = search_table(spark).drop("entry_name")
     log.where(F.col("datetime") < F.lit(dt.datetime(2022, 7, 1))).write.parquet(f"{base}/20220615")
     log.where(F.col("datetime") >= F.lit(dt.datetime(2022, 7, 1))).write.parquet(f"{base}/202207")

@@ -77,9 +77,25 @@ class PeriodPair:
         if self.before.name == self.after.name:
             raise ValueError("the two periods need distinct names")
 
+    @property
+    def label(self) -> str:
+        """Both periods' days, for the names of folders."""
+        return "_".join(f"{day:%Y%m%d}" for p in (self.before, self.after) for day in (p.start, p.end))
+
 
 DEFAULT_PERIODS = PeriodPair()
 
+
+def months_pair(before: str, after: str) -> PeriodPair:
+    """The pair of two whole months, each given as ``YYYYMM``."""
+
+    def month(name: str, text: str) -> Period:
+        first = dt.datetime.strptime(text, "%Y%m").date()
+        return Period(name, first, (first + dt.timedelta(days=32)).replace(day=1))
+
+    return PeriodPair(month("before", before), month("after", after))
+
+
 # The viewing range of the monthly content job, first and last day inclusive.
 VIEWING_START = dt.date(2022, 4, 1)
 VIEWING_END = dt.date(2022, 4, 20)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,61 @@ def keyword_batches(vocab: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     return grouped.select("batch_id", keywords.alias("keywords"), request.alias("request"))
 
 
+#: What a model is told about each batch; the keywords follow as a JSON list.
+LABELLING_RULES = """You label search keywords of a television service with the genre of the title they name.
+
+Genres: {genres}. Give a keyword one of them at most.
+- Chinese titles are always C-DRAMA and Korean titles always K-DRAMA, whatever they are about.
+- Leave out channels, people, generic terms and every keyword that you are not sure about.
+- Answer with nothing but a JSON array of objects with two fields: "keyword", unchanged, and "genre".
+
+Keywords: """
+
+
+def with_prompts(batches: DataFrame, allowed: tuple[str, ...] = ALLOWED_GENRES) -> DataFrame:
+    """Add each batch's whole ``prompt``: the labelling rules and its ``request``."""
+    return batches.withColumn("prompt", F.concat(F.lit(LABELLING_RULES.format(genres=", ".join(allowed))), "request"))
+
+
+def answered_keywords(responses: DataFrame) -> DataFrame:
+    """The distinct keywords of all calls that returned text without an error."""
+    answered = responses.where(F.col("error").isNull() & F.col("response").isNotNull() & ~F.col("response").rlike(r"^\s*$"))
+    return answered.select(F.explode("requested").alias("keyword")).distinct()
+
+
+def unanswered_requests(vocab: DataFrame, responses: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Batches, with prompts, of the ranked keywords that no call has answered, numbered on from the last call's batch."""
+    left = vocab.join(answered_keywords(responses), "keyword", "left_anti")
+    ranked = left.withColumn("rank", F.row_number().over(Window.orderBy("rank")))  # at most the vocabulary's size
+    last = responses.agg(F.max("batch_id")).first()[0]
+    number = F.col("batch_id") + F.lit(0 if last is None else last + 1).cast("bigint")
+    return with_prompts(keyword_batches(ranked, batch_size)).select(number.alias("batch_id"), "keywords", "prompt")
+
+
+def unanswered_batches(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """What is left of ``batches`` without the keywords already answered, with ``next_attempt``.
+
+    A batch that was sent before with the same keywords keeps its number and
+    goes on counting attempts. Others get new numbers after the last one used.
+    """
+    single = batches.select("batch_id", F.posexplode("keywords").alias("pos", "keyword"))
+    left = single.join(answered_keywords(responses), "keyword", "left_anti").groupBy("batch_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "keyword"))), lambda x: x["keyword"]).alias("keywords")
+    )
+    sent = responses.groupBy("batch_id").agg(
+        F.max_by("requested", "attempt").alias("sent"), (F.max("attempt") + 1).cast("int").alias("attempts")
+    )
+    same = F.coalesce(F.col("sent") == F.col("keywords"), F.lit(False))
+    last = responses.agg(F.max("batch_id")).first()[0]
+    turn = F.row_number().over(Window.partitionBy("same").orderBy("batch_id"))  # one row per batch of the vocabulary
+    numbered = left.join(batches.drop("keywords", "request"), "batch_id").join(sent, "batch_id", "left").withColumn("same", same)
+    return (
+        numbered.withColumn("next_attempt", F.when(F.col("same"), F.col("attempts")).otherwise(1))
+        .withColumn("batch_id", F.when(F.col("same"), F.col("batch_id")).otherwise(turn + F.lit(-1 if last is None else last)))
+        .drop("same", "sent", "attempts")
+    )
+
+
 # ---- backends ------------------------------------------------------------
 
 
@@ -240,11 +295,6 @@ def pending_batches(responses: DataFrame) -> DataFrame:
     )
 
 
-def next_attempts(responses: DataFrame) -> DataFrame:
-    """For each batch sent before, the attempt number its next call gets."""
-    return responses.groupBy("batch_id").agg((F.max("attempt") + 1).cast("int").alias("next_attempt"))
-
-
 def parse_failures(responses: DataFrame, records: DataFrame) -> DataFrame:
     """Responses with text but no record holding both a non-empty keyword and genre."""
     usable = (

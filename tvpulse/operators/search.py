@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
+from tvpulse.functions.shipping import ship_package
+from tvpulse.functions.text import title_of
 
 
 def tag_periods(rows: DataFrame, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
@@ -146,3 +148,37 @@ def trend_breakouts(daily: DataFrame, days: int = 7, factor: float = 3.0, min_se
         & (F.col("searches") >= min_searches)
         & (F.col("searches") >= F.col("trailing_avg") * factor)
     ).select("day", "keyword", "searches", "trailing_avg", (F.col("searches") / F.col("trailing_avg")).alias("ratio"))
+
+
+def weekly_stability(rows: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per week, users with a genre in that week and the one before, and how many kept it.
+
+    ``rows`` are searches with ``event_date``, ``user_id`` and ``keyword``; weeks begin on
+    Monday. A user's genre is that of the week's top keyword. The window runs per
+    user over at most one row a week.
+    """
+    weekly = keyword_counts(rows.withColumn("period", F.trunc("event_date", "week")))
+    known = top_keywords(weekly).join(genres.where(F.col("genre").isNotNull()).select("keyword", "genre"), "keyword")
+    before = Window.partitionBy("user_id").orderBy("period")
+    paired = known.select(
+        F.col("period").alias("week"), "genre", F.lag("period").over(before).alias("last_week"), F.lag("genre").over(before).alias("last_genre")
+    ).where(F.col("last_week") == F.date_sub("week", 7))
+    counted = paired.groupBy("week").agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("genre") == F.col("last_genre")).alias("unchanged"))
+    return counted.withColumn("unchanged_share", F.col("unchanged") / F.col("users"))
+
+
+def genres_by_title(searched: DataFrame, curated: DataFrame) -> DataFrame:
+    """The curated genre of every distinct searched ``keyword``, also when it is spelled otherwise.
+
+    The curated row of exactly that keyword decides. Without one it is the row
+    of the same title (see :func:`plain_title`) that was updated last, then the
+    one with the smallest keyword. Rows without a genre decide too, but give none.
+    """
+    ship_package(searched.sparkSession)
+    keywords = searched.where(F.col("keyword").isNotNull()).select("keyword").distinct().withColumn("title", title_of("keyword"))
+    exact = curated.select("keyword", F.struct("keyword", "genre").alias("exact"))
+    latest = F.min(F.struct((-F.unix_micros(F.col("updated_at").cast("timestamp"))).alias("age"), "keyword", "genre"))
+    alike = curated.groupBy(title_of("keyword").alias("title")).agg(latest.alias("alike"))
+    chosen = F.coalesce("exact", F.struct("alike.keyword", "alike.genre"))
+    found = keywords.where("title != ''").join(exact, "keyword", "left").join(alike, "title", "left").select("keyword", chosen.alias("by"))
+    return found.where("by.genre != ''").select("keyword", F.col("by.genre").alias("genre"), F.col("by.keyword").alias("curated_keyword"))

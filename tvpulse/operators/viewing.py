@@ -8,10 +8,10 @@ sends one partial row per map task and day, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvpulse.config import DEFAULT_TAXONOMY, Taxonomy
+from tvpulse.config import DEFAULT_TAXONOMY, ENGAGEMENT_HIGH_PCT, ENGAGEMENT_MEDIUM_PCT, Taxonomy
 from tvpulse.functions.taxonomy import category_of, most_watched, taste
 
 PROFILE_METRICS = ("total_devices", "active_days")
@@ -107,3 +107,32 @@ def daily_category_activity(categorized: DataFrame) -> DataFrame:
 def observed_days(valid: DataFrame) -> DataFrame:
     """One row, ``observed_days``: distinct days with any valid record."""
     return valid.agg(F.count_distinct("event_date").cast("bigint").alias("observed_days"))
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``_id``: of its earliest day, then the smallest values, NULL last. Rows without an id all stay.
+
+    The choice is a minimum, which combines before the shuffle, so a record
+    exported very often costs no more than others.
+    """
+    values = ["contract", "mac", "app_name", "total_duration"]
+    order = [part for c in values for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    known = rows.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.min(F.struct("event_date", *order)).alias("first"))
+    columns = ["_id", *values, "event_date"]
+    chosen = known.select("_id", *(F.col(f"first.{c}").alias(c) for c in columns[1:]))
+    return chosen.unionByName(rows.where(F.col("_id").isNull()).select(*columns))
+
+
+def tier_history(versions: DataFrame, high: int = ENGAGEMENT_HIGH_PCT, medium: int = ENGAGEMENT_MEDIUM_PCT) -> DataFrame:
+    """Each contract's active days and tier within each stored range, and its tier in the range before.
+
+    ``versions`` are running totals: ``contract``, ``from_day``, ``as_of`` and ``active_days``.
+    The window runs per contract over its stored versions.
+    """
+    earlier = Window.partitionBy("contract").orderBy(F.unix_date("as_of")).rangeBetween(Window.unboundedPreceding, -1)
+    days = F.datediff("as_of", "from_day") + 1
+    new = F.col("active_days") - F.coalesce(F.last("active_days").over(earlier), F.lit(0))
+    ranges = versions.select("contract", "from_day", "as_of", days.cast("bigint").alias("range_days"), new.alias("active_days"))
+    share = F.col("active_days") * 100
+    level = F.when(share >= high * F.col("range_days"), "High").when(share >= medium * F.col("range_days"), "Medium").otherwise("Low")
+    return ranges.withColumn("engagement_level", level).withColumn("previous_level", F.last("engagement_level").over(earlier))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.operators import classify as cls
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
-from tvpulse.sources.lake import output_dir, read_table
+from tvpulse.sources.lake import output_dir, read_table, shared_dir
 from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search, read_search_ingest, rows_in_range, write_search_ingest
 
@@ -97,24 +98,26 @@ def search_log_ingest(spark: SparkSession, root: str, output: str | None = None)
     return read_search_ingest(spark, out)
 
 
-def user_period_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+def user_period_top_keywords(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Each user's most searched keyword in each period (ties to the smaller text, NULL last)."""
-    return ops.top_keywords(period_counts(spark, root))
+    return ops.top_keywords(period_counts(spark, root, periods))
 
 
-def paired_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+def paired_top_keywords(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Users seen in both periods with their top keyword in each."""
-    return pairs_frame(spark, root)
+    return pairs_frame(spark, root, periods)
 
 
-def keyword_vocabulary(spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
+def keyword_vocabulary(spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """The most frequent top keywords among paired users: the keywords worth classifying."""
-    return ops.keyword_vocabulary(pairs_frame(spark, root), max_keywords)
+    return ops.keyword_vocabulary(pairs_frame(spark, root, periods), max_keywords)
 
 
-def keyword_batches(spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS, batch_size: int = BATCH_SIZE) -> DataFrame:
+def keyword_batches(
+    spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS, batch_size: int = BATCH_SIZE, periods: PeriodPair = DEFAULT_PERIODS
+) -> DataFrame:
     """The vocabulary in fixed-size request batches, most frequent first, each as a JSON list."""
-    return cls.keyword_batches(keyword_vocabulary(spark, root, max_keywords), batch_size)
+    return cls.keyword_batches(keyword_vocabulary(spark, root, max_keywords, periods), batch_size)
 
 
 def salvaged_response_records(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +180,8 @@ def search_behavior_fact(
     Nothing is written when no vocabulary keyword has a genre; the result is
     then an empty typed table.
     """
-    out = output or output_dir(spark, "fact_search_behavior", root)
+    out = output or output_dir(spark, f"fact_search_behavior/{periods.label}-{max_keywords}", root)
+    shared_dir(spark)  # makes sure that a local session has a checkpoint folder
     pairs = pairs_frame(spark, root, periods).checkpoint(eager=True)
     mapping = vocabulary_genres(spark, root, pairs, max_keywords).checkpoint(eager=True)
     fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
@@ -191,7 +195,7 @@ def search_behavior_fact_curated(
     spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, output: str | None = None
 ) -> DataFrame:
     """Build and write the trend fact labelled from the curated keyword list."""
-    out = output or output_dir(spark, "fact_search_behavior_curated", root)
+    out = output or output_dir(spark, f"fact_search_behavior_curated/{periods.label}", root)
     write_parquet(curated_fact_frame(spark, root, periods), out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
 
@@ -222,6 +226,7 @@ def search_fact_from_entries(
     start = min(periods.before.start, periods.after.start)
     end = max(periods.before.end, periods.after.end)
     counts = ops.keyword_counts(ops.tag_periods(rows_in_range(raw, start, end), periods))
+    shared_dir(spark)
     pairs = ops.paired_top_keywords(counts, periods).checkpoint(eager=True)
     vocab = ops.keyword_vocabulary(pairs, max_keywords)
     genres = cls.resolve_genres(cls.salvaged_records(responses))
@@ -236,3 +241,21 @@ def search_fact_from_entries(
 def keyword_trend_breakouts(spark: SparkSession, root: str, days: int = 7, factor: float = 3.0, min_searches: int = 5) -> DataFrame:
     """Keywords whose daily searches jump to several times their trailing average: emerging titles."""
     return ops.trend_breakouts(keyword_daily_searches(spark, root), days, factor, min_searches)
+
+
+def classification_requests(
+    spark: SparkSession, root: str, max_keywords: int = MAX_KEYWORDS, batch_size: int = BATCH_SIZE, periods: PeriodPair = DEFAULT_PERIODS
+) -> DataFrame:
+    """The next classifier run: prompts for the vocabulary keywords that no stored call has answered."""
+    return cls.unanswered_requests(keyword_vocabulary(spark, root, max_keywords, periods), model_responses(spark, root), batch_size)
+
+
+def weekly_interest_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, how many users kept the genre of their top keyword; month-only entries have no week."""
+    daily = raw_search(spark, root).where(F.length("entry_name") == 8)
+    return ops.weekly_stability(ingest_search(daily).where("status = 'ok'"), classifier_genres(spark, root))
+
+
+def keyword_genres_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Curated genres of all searched spellings, so that missing accents cost neither labels nor classifier calls."""
+    return ops.genres_by_title(raw_search(spark, root), read_table(spark, root, "keyword_genres"))

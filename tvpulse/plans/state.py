@@ -64,6 +64,8 @@ def fold_state(spark: SparkSession, root: str, start, end, store: str) -> DataFr
     first = start if earliest is None else max(start, earliest + dt.timedelta(days=1))
     if first > end:
         return state
+    if earliest is not None and start > earliest + dt.timedelta(days=1):
+        raise ValueError(f"the state ends on {earliest}: starting on {start} would lose the days between")
     cats = ops.categorize(valid_viewing(raw_viewing(spark, root), first, end))
     delta = ops.accumulate(unfolded_days(ops.daily_profiles(cats), state))
     target = f"{store}/as_of={end.isoformat()}"

@@ -97,7 +97,8 @@ def content_interactions_fact(
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
 ) -> DataFrame:
     """Build the content fact over an inclusive day range and write it, replacing the old output."""
-    out = output or output_dir(spark, "fact_content_interactions", root)
+    start, end = check_range(start, end)
+    out = output or output_dir(spark, f"fact_content_interactions/{start}_{end}", root)
     write_parquet(content_fact_frame(spark, root, start, end, taxonomy), out)
     return spark.read.parquet(out)
 
@@ -118,9 +119,11 @@ def content_fact_from_json_days(
     return spark.read.parquet(output)
 
 
-def content_interactions_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
+def content_interactions_distinct_devices(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """The content fact with devices counted as distinct device ids per day."""
-    return content_fact_frame(spark, root, devices="distinct")
+    return content_fact_frame(spark, root, start, end, devices="distinct")
 
 
 def merge_contract_profiles(
@@ -148,28 +151,34 @@ def daily_profile_store(
 ) -> DataFrame:
     """Rebuild day partitions of the daily profile store; other stored days are left alone.
 
-    ``days=None`` rebuilds every day present in the log. The write uses dynamic
-    partition overwrite, so only the rebuilt ``event_date`` partitions are
-    replaced, and a rerun of an interrupted rebuild converges to the same rows.
+    ``days=None`` rebuilds the whole store from the log. With ``days``, only the
+    files of those days are read and only their ``event_date`` partitions are
+    replaced; a row without active days marks each as rebuilt, so a day whose
+    rows are gone from the log loses its old ones. A rerun of an interrupted
+    rebuild converges to the same rows.
     """
     out = output or output_dir(spark, "daily_profile_store", root)
-    cats = categorized_rows(spark, root)
-    if days is not None:
+    if days is None:
+        daily = ops.daily_profiles(categorized_rows(spark, root))
+    else:
         wanted = sorted({as_date(d) for d in days})
-        cats = cats.where(F.col("event_date").isin(wanted))
-    daily = ops.daily_profiles(cats)
+        if not wanted:
+            return read_daily_store(spark, out)
+        daily = ops.daily_profiles(categorized_rows(spark, root, wanted[0], wanted[-1]).where(F.col("event_date").isin(wanted)))
+        marks = spark.createDataFrame([(d, 0) for d in wanted], "event_date date, active_days long")
+        daily = daily.unionByName(marks, allowMissingColumns=True)
     # Range-partition the aggregated rows by (day, contract): each task writes a contiguous slice of days,
     # so a rebuild produces about one file per task instead of one per task and day, and a day spread
     # over several tasks is still split by contract rather than held by one task.
     clustered = daily.repartitionByRange("event_date", "contract")
-    write_parquet(clustered, out, partition_by=["event_date"], only_partitions=True)
+    write_parquet(clustered, out, partition_by=["event_date"], only_partitions=days is not None)
     return read_daily_store(spark, out)
 
 
 def read_daily_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the daily profile store in the fact's column order."""
     cols = ["contract", "event_date", *DEFAULT_TAXONOMY.columns, "total_devices", "active_days"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.parquet(path).where("active_days > 0").select(*cols)
 
 
 def profile_state_upsert(
@@ -186,54 +195,77 @@ def profile_state_upsert(
     empty), folds only days later than its ``as_of``, and writes a new version
     beside it, so the state being read is never overwritten. A rerun finds the
     new version and has nothing left to fold. The default store is keyed by a
-    fingerprint of the input files, so changed inputs start from their own seed.
+    fingerprint of the input files, so changed inputs start from their own seed;
+    name a ``store`` to carry one state on from month to month. A ``start`` that
+    would leave out days since the state's ``as_of`` is an error.
     """
     from tvpulse.plans.state import fold_state
 
-    inputs = [table_path(root, "viewing_log"), table_path(root, "profile_state")]
-    default = output_dir(spark, f"profile_state/{fingerprint(spark, inputs)}")
-    return fold_state(spark, root, start, end, store or default)
+    if store is None:
+        inputs = [table_path(root, "viewing_log"), table_path(root, "profile_state")]
+        store = output_dir(spark, f"profile_state/{fingerprint(spark, inputs)}")
+    return fold_state(spark, root, start, end, store)
 
 
-def engagement_report(spark: SparkSession, root: str) -> DataFrame:
+def engagement_report(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Contracts per engagement tier, straight from the raw viewing log."""
-    return wh.tier_counts(wh.mart_contract_engagement(content_fact_frame(spark, root)))
+    return wh.tier_counts(wh.mart_contract_engagement(content_fact_frame(spark, root, start, end)))
 
 
-def contract_engagement_mart(spark: SparkSession, root: str) -> DataFrame:
+def contract_engagement_mart(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Each contract's engagement tier by active days, with its favourite and taste."""
-    return wh.mart_contract_engagement(content_fact_frame(spark, root))
+    return wh.mart_contract_engagement(content_fact_frame(spark, root, start, end))
 
 
-def engagement_by_favourite(spark: SparkSession, root: str) -> DataFrame:
+def engagement_by_favourite(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """How engagement tiers split by favourite category."""
-    return wh.engagement_by_favourite(wh.mart_contract_engagement(content_fact_frame(spark, root)))
+    return wh.engagement_by_favourite(wh.mart_contract_engagement(content_fact_frame(spark, root, start, end)))
 
 
-def _observed(spark: SparkSession, root: str) -> DataFrame:
-    return ops.observed_days(valid_viewing(raw_viewing(spark, root), VIEWING_START, VIEWING_END))
+def _observed(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
+    return ops.observed_days(valid_viewing(raw_viewing(spark, root), *check_range(start, end)))
 
 
-def relative_engagement(spark: SparkSession, root: str, observed_days: int | None = None) -> DataFrame:
+def relative_engagement(
+    spark: SparkSession,
+    root: str,
+    observed_days: int | None = None,
+    start: dt.date | str = VIEWING_START,
+    end: dt.date | str = VIEWING_END,
+) -> DataFrame:
     """Engagement tiers as a share of observed days (60% and 30% by default)."""
-    fact = content_fact_frame(spark, root)
-    observed = _observed(spark, root) if observed_days is None else observed_days
+    fact = content_fact_frame(spark, root, start, end)
+    observed = _observed(spark, root, start, end) if observed_days is None else observed_days
     return wh.relative_engagement(fact, observed)
 
 
-def relative_engagement_report(spark: SparkSession, root: str) -> DataFrame:
+def relative_engagement_report(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Contracts per tier under the share-of-observed-days rule."""
-    return wh.tier_counts(relative_engagement(spark, root))
+    return wh.tier_counts(relative_engagement(spark, root, start=start, end=end))
 
 
-def analytics_content_behavior(spark: SparkSession, root: str) -> DataFrame:
+def analytics_content_behavior(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Analytics view of the content fact: favourite, taste, activity, devices and time per category."""
-    return wh.analytics_content_behavior(content_fact_frame(spark, root))
+    return wh.analytics_content_behavior(content_fact_frame(spark, root, start, end))
 
 
-def dim_contract(spark: SparkSession, root: str) -> DataFrame:
+def dim_contract(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Contract dimension: the contracts of the content fact."""
-    return wh.dim_contract(content_fact_frame(spark, root))
+    return wh.dim_contract(content_fact_frame(spark, root, start, end))
 
 
 def dim_content_category(spark: SparkSession, root: str) -> DataFrame:
@@ -241,16 +273,34 @@ def dim_content_category(spark: SparkSession, root: str) -> DataFrame:
     return wh.dim_content_category(spark)
 
 
-def dim_most_watched(spark: SparkSession, root: str) -> DataFrame:
+def dim_most_watched(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Favourite dimension: the favourite categories that occur in the content fact."""
-    return wh.dim_most_watched(content_fact_frame(spark, root))
+    return wh.dim_most_watched(content_fact_frame(spark, root, start, end))
 
 
-def dim_device_profile(spark: SparkSession, root: str) -> DataFrame:
+def dim_device_profile(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Device profile dimension: the device counts that occur in the content fact."""
-    return wh.dim_device_profile(content_fact_frame(spark, root))
+    return wh.dim_device_profile(content_fact_frame(spark, root, start, end))
 
 
-def dim_activity_level(spark: SparkSession, root: str) -> DataFrame:
+def dim_activity_level(
+    spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
+) -> DataFrame:
     """Activity dimension: the activity labels that occur in the content fact."""
-    return wh.dim_activity_level(content_fact_frame(spark, root))
+    return wh.dim_activity_level(content_fact_frame(spark, root, start, end))
+
+
+def deduplicated_viewing_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the valid viewing records by day, each once: repeats and later exports of the same id are left out."""
+    out = output or output_dir(spark, "deduplicated_viewing_log", root)
+    write_parquet(ops.first_copies(categorized_rows(spark, root)), out, partition_by=["event_date"])
+    return spark.read.parquet(out).select("_id", "contract", "mac", "app_name", "total_duration", "event_date")
+
+
+def contract_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each contract's engagement tier per stored day range, to show movement between tiers."""
+    return ops.tier_history(read_table(spark, root, "profile_versions"))

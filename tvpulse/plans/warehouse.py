@@ -6,72 +6,81 @@ read the contract profile fact (see :mod:`tvpulse.plans.viewing`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tvpulse.config import DEFAULT_PERIODS, VIEWING_END, VIEWING_START, PeriodPair
 from tvpulse.operators import warehouse as wh
 from tvpulse.plans.search import search_behavior_fact, search_fact_frame
 from tvpulse.plans.viewing import content_fact_frame, content_interactions_fact
-from tvpulse.sources.lake import output_dir
-from tvpulse.sources.sinks import load_fact_table
+from tvpulse.sources.lake import path_exists, run_dir
+from tvpulse.sources.sinks import load_fact_table, write_parquet
 
 
-def interest_change_summary(spark: SparkSession, root: str) -> DataFrame:
+def interest_change_summary(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Transition matrix of users' dominant genre before and after, with the trend type."""
-    return wh.mart_interest_change_summary(search_fact_frame(spark, root))
+    return wh.mart_interest_change_summary(search_fact_frame(spark, root, periods))
 
 
-def search_stability(spark: SparkSession, root: str) -> DataFrame:
+def search_stability(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Users whose dominant genre stayed versus changed, with their share."""
-    return wh.mart_search_stability(search_fact_frame(spark, root))
+    return wh.mart_search_stability(search_fact_frame(spark, root, periods))
 
 
-def genre_retention(spark: SparkSession, root: str) -> DataFrame:
+def genre_retention(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Per earlier search genre, the share of users whose dominant genre stayed the same."""
-    return wh.genre_retention(search_fact_frame(spark, root))
+    return wh.genre_retention(search_fact_frame(spark, root, periods))
 
 
-def stability_report(spark: SparkSession, root: str) -> DataFrame:
+def stability_report(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Dashboard table of search stability, ordered by trend type."""
-    return wh.stability_report(search_stability(spark, root))
+    return wh.stability_report(search_stability(spark, root, periods))
 
 
-def top_transitions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_transitions(spark: SparkSession, root: str, n: int = 10, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """The most common genre changes, as 'before → after' with users."""
-    return wh.top_transitions(interest_change_summary(spark, root), n)
+    return wh.top_transitions(interest_change_summary(spark, root, periods), n)
 
 
-def analytics_search_behavior(spark: SparkSession, root: str) -> DataFrame:
+def analytics_search_behavior(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Analytics view of the search trend fact, user first."""
-    return wh.analytics_search_behavior(search_fact_frame(spark, root))
+    return wh.analytics_search_behavior(search_fact_frame(spark, root, periods))
 
 
-def dim_user(spark: SparkSession, root: str) -> DataFrame:
+def dim_user(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """User dimension: the users of the search trend fact."""
-    return wh.dim_user(search_fact_frame(spark, root))
+    return wh.dim_user(search_fact_frame(spark, root, periods))
 
 
-def dim_keyword(spark: SparkSession, root: str) -> DataFrame:
+def dim_keyword(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Keyword dimension: keywords of either period in the search trend fact."""
-    return wh.dim_keyword(search_fact_frame(spark, root))
+    return wh.dim_keyword(search_fact_frame(spark, root, periods))
 
 
-def dim_category(spark: SparkSession, root: str) -> DataFrame:
+def dim_category(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Genre dimension: genres of either period in the search trend fact."""
-    return wh.dim_category(search_fact_frame(spark, root))
+    return wh.dim_category(search_fact_frame(spark, root, periods))
 
 
-def dim_trend_type(spark: SparkSession, root: str) -> DataFrame:
+def dim_trend_type(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Trend type dimension: the trend types that occur."""
-    return wh.dim_trend_type(search_fact_frame(spark, root))
+    return wh.dim_trend_type(search_fact_frame(spark, root, periods))
 
 
-def fact_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def fact_row_counts(
+    spark: SparkSession,
+    root: str,
+    start: dt.date | str = VIEWING_START,
+    end: dt.date | str = VIEWING_END,
+    periods: PeriodPair = DEFAULT_PERIODS,
+) -> DataFrame:
     """Row count of each fact, as a load check."""
     return wh.table_row_counts(
         {
-            "fact_content_interactions": content_fact_frame(spark, root),
-            "fact_search_behavior": search_fact_frame(spark, root),
+            "fact_content_interactions": content_fact_frame(spark, root, start, end),
+            "fact_search_behavior": search_fact_frame(spark, root, periods),
         }
     )
 
@@ -115,14 +124,25 @@ def publish(spark: SparkSession, content_fact: DataFrame, search_fact: DataFrame
     return out
 
 
-def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Write both facts, load them back from Parquet, publish all seventeen names, check a mart."""
-    content_out = output_dir(spark, "fact_content_interactions", root)
-    search_out = output_dir(spark, "fact_search_behavior", root)
-    content_interactions_fact(spark, root, output=content_out)
-    search_behavior_fact(spark, root, output=search_out)
+def warehouse_publish(
+    spark: SparkSession,
+    root: str,
+    start: dt.date | str = VIEWING_START,
+    end: dt.date | str = VIEWING_END,
+    periods: PeriodPair = DEFAULT_PERIODS,
+) -> DataFrame:
+    """Write both facts, load them back from Parquet and publish all seventeen names.
+
+    Each publication writes to a folder of its own, so the published views keep
+    working when a fact job runs later. Without any genre the search fact is
+    published as an empty table.
+    """
+    base = run_dir(spark, "warehouse")
+    content_out, search_out = f"{base}/fact_content_interactions", f"{base}/fact_search_behavior"
+    content_interactions_fact(spark, root, start, end, output=content_out)
+    search = search_behavior_fact(spark, root, periods, output=search_out)
+    if not path_exists(spark, search_out):
+        write_parquet(search, search_out)
     content = load_fact_table(spark, "fact_content_interactions", content_out)
     search = load_fact_table(spark, "fact_search_behavior", search_out)
-    summary = publish(spark, content, search)
-    spark.sql("SELECT count(*) FROM mart_search_stability").first()
-    return summary
+    return publish(spark, content, search)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,22 +78,19 @@ def read_period_parquet(spark: SparkSession, base: str, prefix: str) -> DataFram
     """
     root = base.rstrip("/")
     df = spark.read.schema(without_entry()).option("recursiveFileLookup", "true").parquet(f"{root}/{prefix}*")
-    return df.withColumn("entry_name", entry_name_from_path(root))
+    return df.withColumn("entry_name", entry_name_from_path(spark, root))
 
 
-def _strip_scheme(path: str) -> str:
-    """The path part of a URI or bare path, as it appears inside Spark's file paths."""
-    if "://" in path:
-        return "/" + path.split("://", 1)[1].split("/", 1)[1]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def entry_name_from_path(spark: SparkSession, base: str) -> F.Column:
+    """The first path component below ``base`` of each row's file: its entry's name.
 
-
-def entry_name_from_path(base: str) -> F.Column:
-    """The first path component below ``base`` of each row's file: its entry's name."""
-    below = re.escape(_strip_scheme(base.rstrip("/"))) + r"/([^/]+)"
-    return F.regexp_extract(F.col("_metadata.file_path"), below, 1)
+    Components are counted, not compared, because file paths come back with
+    spaces and other characters escaped.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    depth = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).depth()
+    below_root = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/+", "")
+    return F.split(below_root, "/")[depth]
 
 
 def without_entry() -> T.StructType:

@@ -66,33 +66,35 @@ def read_viewing_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_daily_range(spark: SparkSession, base: str, start: dt.date, end: dt.date) -> DataFrame:
     """Read the ``YYYYMMDD.json`` files of an inclusive day range in one scan.
 
-    Missing days are skipped: the files are matched by a glob per month of the
-    range (months without any file are left out) and filtered by name, so an
-    absent day never fails the read. A range without a single day file is an
-    error.
+    Missing days are skipped: the files are found by a glob per month of the
+    range and chosen by name, so an absent day never fails the read. A day may also be a folder of that name
+    holding several files. A range without a single day file is an error.
     """
     if end < start:
         raise ValueError(f"reversed date range: {start} > {end}")
     months = sorted({(start + dt.timedelta(days=i)).strftime("%Y%m") for i in range((end - start).days + 1)})
-    globs = [g for g in (f"{base.rstrip('/')}/{m}[0-9][0-9].json" for m in months) if _glob_matches(spark, g)]
-    if not globs:
-        raise FileNotFoundError(f"no viewing day files under {base} for {start} .. {end}")
+    globs = [f"{base.rstrip('/')}/{m}[0-9][0-9].json" for m in months]
     lo, hi = file_name_bounds(start, end)
+    days = [g for g in _matching(spark, globs) if lo <= g.rsplit("/", 1)[-1] <= hi]
+    if not days:
+        raise FileNotFoundError(f"no viewing day files under {base} for {start} .. {end}")
     df = (
         spark.read.schema(VIEWING_JSON_SCHEMA)
         .option("ignoreMissingFiles", "true")
-        .json(globs)
-        .withColumn("file_name", F.col("_metadata.file_name"))
+        .json(days)
+        .withColumn("file_name", F.regexp_extract("_metadata.file_path", r"/([0-9]{8}\.json)(/[^/]*)?$", 1))
     )
-    return df.where((F.col("file_name") >= lo) & (F.col("file_name") <= hi))
+    return df
 
 
-def _glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path glob matches anything, through Hadoop's file system (any scheme)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+def _matching(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """Paths that match any of the globs, through Hadoop's file system (any scheme)."""
+    found = []
+    for pattern in patterns:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        statuses = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        found += [s.getPath().toString() for s in statuses or []]
+    return found
 
 
 def flatten_record(df: DataFrame, envelope: str = "_source") -> DataFrame:

@@ -94,7 +94,7 @@ def search_stream(
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder).withColumn("entry_name", entry_name_from_path(folder))
+    return reader.parquet(folder).withColumn("entry_name", entry_name_from_path(spark, folder))
 
 
 def _ingest_outputs(ingested: DataFrame) -> dict[str, DataFrame]:
