@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-import os
+import base64
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tvpulse.llm.license_scan import NOTICES, find_licenses
 from tvpulse.llm.token_counts import TokenTree, count_after_edits, encoder, runs
 
-RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
+#: Merged tokens of a vocabulary made up for these tests, besides the single bytes.
+MERGED = ["or", "wor", "word", " w", " word", "er", "  ", "it", "'s", "12", "..", "lo", "ng", "long", " x", "te", "ext", "xt", "é"]
 PIECES = ["word", " ", "  ", "\n", "it's", "éà", "12", "...", " ", " x", "longerword", "\x1c"]
 
 
-def test_tree_counts_equal_encoding_the_whole_text(monkeypatch):
+@pytest.fixture(scope="module")
+def ranks(tmp_path_factory) -> str:
+    """A rank file of single bytes and a few merged tokens."""
+    tokens = [bytes([i]) for i in range(256)] + [t.encode() for t in MERGED]
+    path = tmp_path_factory.mktemp("ranks") / "small.tiktoken"
+    path.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    return str(path)
+
+
+def test_tree_counts_equal_encoding_the_whole_text(monkeypatch, ranks):
     monkeypatch.setattr("tvpulse.llm.token_counts.RUN", 12)
-    encode, rng = encoder(RANKS).encode_ordinary, random.Random(6)
+    encode, rng = encoder(ranks).encode_ordinary, random.Random(6)
     for _ in range(150):
         text = "".join(rng.choice(PIECES) for _ in range(rng.randrange(60)))
         assert "".join(runs(text)) == text
@@ -30,13 +41,13 @@ def test_tree_counts_equal_encoding_the_whole_text(monkeypatch):
             assert tree.text == text and tree.tokens == len(encode(text))
 
 
-def test_counts_of_edited_rows(spark):
+def test_counts_of_edited_rows(spark, ranks):
     text = "some words of a long text " * 400
     edits = [(100, 4, "other"), (None, 1, "x"), (10**6, 5, " end"), (3, None, None)]
     rows = [(1, text, edits), (2, None, edits[:1]), (3, "abc", None), (None, "", [])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<at int, remove int, insert string>>").withColumn("tokens", F.lit(1))
-    got = {r["doc_id"]: r for r in count_after_edits(frame, RANKS).collect()}
-    encode = encoder(RANKS).encode_ordinary
+    got = {r["doc_id"]: r for r in count_after_edits(frame, ranks).collect()}
+    encode = encoder(ranks).encode_ordinary
     new = text[:100] + "other" + text[104:] + " end"
     assert got[1]["tokens"] == len(encode(new)) and got[1]["tokens_before"] == len(encode(text))
     assert 0 < got[1]["encoded_chars"] < len(text) / 2
