@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import VIEWING_ROWS, EXPECTED_PROFILES, search_table
 from tvpulse.operators import viewing as ops
-from tvpulse.sources.search import ingest_search, read_period_parquet
+from tvpulse.sources.search import ingest_search, read_mixed_logs, read_period_parquet
 from tvpulse.sources.viewing import ingest_viewing, read_daily_range, valid_viewing
 
 
@@ -115,3 +115,21 @@ def test_search_streams_from_entry_folders(spark, small_root, scratch):
     assert rows_of(tops) == rows_of(user_period_top_keywords(spark, small_root))
     daily = jobs.stream_keyword_daily_searches(spark, base, f"{scratch}/daily", source="entries")
     assert rows_of(daily) == rows_of(keyword_daily_searches(spark, small_root))
+
+
+def test_csv_columns_are_found_by_each_files_header(spark, scratch):
+    files = {
+        "a/one.csv": 'keyword,user_id,event_id\n"a ""b"", c",u1,e1\n"two\nlines",,e2\n',
+        "b/c/two.csv": '"event_id",other,datetime,"user_plans",keyword\ne3,x,2022-06-01 10:00:00,"[""p"",""q""]",""\ne4,x,not a time,,film\n',
+    }
+    for name, text in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(text)
+    got = {r["event_id"]: r for r in read_mixed_logs(spark, scratch).collect()}
+    assert set(got) == {"e1", "e2", "e3", "e4"}
+    assert (got["e1"]["keyword"], got["e1"]["user_id"], got["e1"]["datetime"]) == ('a "b", c', "u1", None)
+    assert (got["e2"]["keyword"], got["e2"]["user_id"]) == ("two\nlines", None)
+    assert (got["e3"]["keyword"], got["e3"]["user_plans"], got["e3"]["datetime"].hour) == ("", ["p", "q"], 10)
+    assert (got["e4"]["keyword"], got["e4"]["datetime"], got["e4"]["user_id"]) == ("film", None, None)

@@ -101,23 +101,40 @@ def without_entry() -> T.StructType:
 def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARCH_SCHEMA) -> DataFrame:
     """Read Parquet and headed CSV files found anywhere under ``base`` and stack them by name.
 
-    Both readers get the declared schema (CSV values are parsed to its types),
-    so a format with no files yields an empty typed table instead of failing
-    inference. Columns absent from a format come back NULL. In CSV an unquoted
-    empty field is NULL and a quoted one (``""``) an empty string; quotes are
-    escaped by doubling, and array columns hold JSON text. Each row keeps the
-    path of the file it came from as ``source_file``.
+    Each CSV file's own header says where its columns are, so files may order
+    them differently, leave some out or hold others. A format with no files
+    yields no rows, absent columns come back NULL, and so do CSV values that
+    don't parse as the declared type. In CSV an unquoted empty field is NULL and
+    a quoted one (``""``) an empty string; quotes are escaped by doubling, and
+    array columns hold JSON text. Each row keeps the path of the file it came
+    from as ``source_file``.
     """
-    names = [f.name for f in schema.fields]
     pq = (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(base)
+        .select(*schema.names, F.col("_metadata.file_path").alias("source_file"))
     )
-    csv_schema = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in schema.fields])
-    csv = (
-        spark.read.schema(csv_schema)
+    return pq.unionByName(_read_csv_by_header(spark, base, schema))
+
+
+def _csv_headers(spark: SparkSession, base: str) -> DataFrame:
+    """The column names of each CSV file under ``base``: ``source_file``, ``names``."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(base)
+    lines = lines.select("value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    first = lines.where("block = 0").groupBy("source_file").agg(F.min_by("value", "at").alias("line"))
+    fields = F.split("line", r',(?=(?:[^"]*"[^"]*")*[^"]*$)')  # commas outside quotes
+    return first.select("source_file", F.transform(fields, lambda f: F.trim(F.regexp_replace(f, '["\ufeff]', ""))).alias("names"))
+
+
+def _read_csv_by_header(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """Rows of all CSV files under ``base`` with the columns of ``schema``, found by name."""
+    headers = _csv_headers(spark, base)
+    widest = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    places = [f"c{i}" for i in range(widest)]
+    rows = (
+        spark.read.schema(", ".join(f"{c} string" for c in places))
         .option("header", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
@@ -127,16 +144,16 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(base)
+        .select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("source_file"))
     )
-    csv_cols = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            csv_cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
-        else:
-            csv_cols.append(F.col(f.name))
-    csv = csv.select(*csv_cols, F.col("_metadata.file_path").alias("source_file"))
-    pq = pq.select(*names, F.col("_metadata.file_path").alias("source_file"))
-    return pq.unionByName(csv, allowMissingColumns=True)
+
+    def column(field: T.StructField) -> F.Column:
+        at = F.array_position("names", field.name).cast("int")
+        value = F.when(at > 0, F.get("fields", at - 1))
+        typed = F.from_json(value, field.dataType) if isinstance(field.dataType, T.ArrayType) else value.try_cast(field.dataType)
+        return typed.alias(field.name)
+
+    return rows.join(headers, "source_file").select(*map(column, schema.fields), "source_file")
 
 
 def write_search_ingest(ingest: DataFrame, path: str) -> None:
