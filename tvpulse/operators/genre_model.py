@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tvpulse.config import ALLOWED_GENRES
 from tvpulse.functions.text import fold_keyword
+from tvpulse.sources.lake import checkpointed
 
 def with_words(df: DataFrame, column: str = "keyword") -> DataFrame:
     """Add ``words``: the folded keyword split on spaces."""
@@ -37,7 +38,7 @@ def train_genre_model(curated: DataFrame, allowed: tuple[str, ...] = ALLOWED_GEN
 
     Training rows are curated keywords whose genre is exactly one of ``allowed``.
     """
-    train = with_words(curated.where(F.col("genre").isin(list(allowed))).select("keyword", "genre")).checkpoint(eager=True)
+    train = checkpointed(with_words(curated.where(F.col("genre").isin(list(allowed))).select("keyword", "genre")))
     indexer = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = [
         NGram(n=2, inputCol="words", outputCol="pairs"),

@@ -9,6 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tvpulse.sources.lake import checkpointed
+
 _FEATURES = ["active_days", "idle_days"]
 
 
@@ -35,8 +37,8 @@ def lapse_risk(contracts: DataFrame) -> DataFrame:
     however many contracts there are. Two imaginary contracts of little weight,
     one lapsed and one not, keep the models defined when outcomes are missing.
     """
-    halves = contracts.withColumn("half", F.pmod(F.xxhash64("contract"), F.lit(2)).cast("int")).checkpoint()
-    counts = halves.groupBy("half", *_FEATURES, F.col("lapsed").cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight")).checkpoint()
+    halves = checkpointed(contracts.withColumn("half", F.pmod(F.xxhash64("contract"), F.lit(2)).cast("int")))
+    counts = checkpointed(halves.groupBy("half", *_FEATURES, F.col("lapsed").cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight")))
     imaginary = counts.sparkSession.createDataFrame([(None, 1, 0, 0.0, 0.1), (None, 1, 0, 1.0, 0.1)], counts.schema)
     assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     logits = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_TAXONOMY, Taxonomy
+from tvpulse.sources.lake import checkpointed
 
 
 def time_shares(fact: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -31,7 +32,7 @@ def taste_segments(fact: DataFrame, k: int = 5, seed: int = 7, taxonomy: Taxonom
     """
     shares = time_shares(fact, taxonomy)
     share_cols = [f"{c}_share" for c in taxonomy.columns]
-    features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares).checkpoint(eager=True)
+    features = checkpointed(VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20).fit(features)
     centres = model.clusterCenters()
     labels = {i: taxonomy.labels[int(max(range(len(c)), key=lambda j: c[j]))] if max(c) > 0 else taxonomy.no_watch_label for i, c in enumerate(centres)}

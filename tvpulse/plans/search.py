@@ -17,7 +17,7 @@ from tvpulse.operators import classify as cls
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
-from tvpulse.sources.lake import output_dir, read_table, shared_dir
+from tvpulse.sources.lake import checkpointed, output_dir, read_table, shared_dir
 from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search, read_search_ingest, rows_in_range, write_search_ingest
 
@@ -182,8 +182,8 @@ def search_behavior_fact(
     """
     out = output or output_dir(spark, f"fact_search_behavior/{periods.label}-{max_keywords}", root)
     shared_dir(spark)  # makes sure that a local session has a checkpoint folder
-    pairs = pairs_frame(spark, root, periods).checkpoint(eager=True)
-    mapping = vocabulary_genres(spark, root, pairs, max_keywords).checkpoint(eager=True)
+    pairs = checkpointed(pairs_frame(spark, root, periods))
+    mapping = checkpointed(vocabulary_genres(spark, root, pairs, max_keywords))
     fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
     if mapping.isEmpty():
         return fact.limit(0)
@@ -227,10 +227,10 @@ def search_fact_from_entries(
     end = max(periods.before.end, periods.after.end)
     counts = ops.keyword_counts(ops.tag_periods(rows_in_range(raw, start, end), periods))
     shared_dir(spark)
-    pairs = ops.paired_top_keywords(counts, periods).checkpoint(eager=True)
+    pairs = checkpointed(ops.paired_top_keywords(counts, periods))
     vocab = ops.keyword_vocabulary(pairs, max_keywords)
     genres = cls.resolve_genres(cls.salvaged_records(responses))
-    mapping = genres.join(vocab.select("keyword"), "keyword", "left_semi").checkpoint(eager=True)
+    mapping = checkpointed(genres.join(vocab.select("keyword"), "keyword", "left_semi"))
     fact = ops.label_trend(ops.attach_genres(pairs, mapping))
     if mapping.isEmpty():
         return fact.select(*SEARCH_FACT_COLUMNS).limit(0)

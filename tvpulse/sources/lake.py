@@ -67,6 +67,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tvpulse/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, so that later steps don't repeat its work."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
