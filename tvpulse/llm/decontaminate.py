@@ -92,9 +92,9 @@ def find_items(
 
     Both sides are compared in lower case with white space collapsed. An item of
     n characters matches a passage at most ``n * edit_percent // 100`` edits
-    away. Returns one row for each document and item: ``doc_id``, ``item_id``,
-    ``edits`` (the least found) and ``ends_at`` (where that passage ends in the
-    plain text).
+    away. Returns one row for each document and item: ``doc_id``, ``text_hash``
+    (Spark's xxhash64 of the text), ``item_id``, ``edits`` (the least found) and
+    ``ends_at`` (where that passage ends in the plain text).
 
     Items shorter than ``min_chars`` are left out, because chance finds them;
     so are missing texts. Items with equal texts are all reported; repeated rows
@@ -102,8 +102,8 @@ def find_items(
     ``block_chars`` characters and every block is searched in all documents.
     """
     wanted = items.select(F.col(item_id).cast("long"), F.col(item_text).cast("string")).dropna(subset=[item_text])
-    source = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    schema = "doc_id long, item_id long, edits int, ends_at long"
+    source = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
+    schema = "doc_id long, text_hash long, item_id long, edits int, ends_at long"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(wanted, block_chars):
         found = found.unionAll(source.mapInArrow(_searcher(block, edit_percent, min_chars), schema))
@@ -134,12 +134,12 @@ def _searcher(block: list[tuple[int, str]], edit_percent: int, min_chars: int):
         bits = [letter_bits(value) for value, _, _ in known]
         for batch in batches:
             rows: list[tuple] = []
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc, value, digest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for item, edits, end in _in_text(plain(value), tree, known, bits):
-                    rows += [(doc, i, edits, end) for i in known[item][1]]
+                    rows += [(doc, digest, i, edits, end) for i in known[item][1]]
             yield pa.RecordBatch.from_pydict(
-                dict(zip(("doc_id", "item_id", "edits", "ends_at"), map(list, zip(*rows, strict=True)) if rows else ([], [], [], []), strict=True)),
-                schema=pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()), ("ends_at", pa.int64())]),
+                dict(zip(("doc_id", "text_hash", "item_id", "edits", "ends_at"), map(list, zip(*rows, strict=True)) if rows else ([], [], [], [], []), strict=True)),
+                schema=pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()), ("ends_at", pa.int64())]),
             )
 
     return search
