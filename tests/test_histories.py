@@ -46,6 +46,17 @@ def test_weekly_stability_compares_neighbouring_weeks_only(spark):
     assert got == [(monday + dt.timedelta(days=7), 1, 1, 1.0), (monday + dt.timedelta(days=14), 1, 0, 0.0)]
 
 
+def test_month_only_entries_take_their_week_from_the_time(spark, scratch, monkeypatch):
+    monday = dt.datetime(2022, 6, 6, 12)
+    rows = [("20220606", monday, "a"), ("202206", monday + dt.timedelta(days=7), "b"), ("202206", None, "b"), ("x", monday + dt.timedelta(days=14), "a")]
+    rows = [(str(i), time, "u", word, None, None, None, None, entry) for i, (entry, time, word) in enumerate(rows)]
+    spark.createDataFrame(rows, search.SEARCH_SCHEMA).write.parquet(f"{scratch}/search_log.parquet")
+    genres = spark.createDataFrame([("a", "Action"), ("b", "Action")], "keyword string, genre string")
+    monkeypatch.setattr(search, "classifier_genres", lambda *_: genres)
+    got = list(map(tuple, search.weekly_interest_stability(spark, scratch).collect()))
+    assert got == [(dt.date(2022, 6, 13), 1, 1, 1.0)]
+
+
 def test_other_spellings_take_the_latest_genre_of_their_title(spark):
     old, new = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1)
     curated = [("đồi gió", "Action", old), ("Doi gio", "Horror", new), ("doi  GIO", "K-DRAMA", new), ("none", None, new)]

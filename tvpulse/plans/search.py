@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
+from tvpulse.functions.dates import day_from_entry_name
 from tvpulse.operators import classify as cls
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
@@ -251,9 +252,15 @@ def classification_requests(
 
 
 def weekly_interest_stability(spark: SparkSession, root: str) -> DataFrame:
-    """Week by week, how many users kept the genre of their top keyword; month-only entries have no week."""
-    daily = raw_search(spark, root).where(F.length("entry_name") == 8)
-    return ops.weekly_stability(ingest_search(daily).where("status = 'ok'"), classifier_genres(spark, root))
+    """Week by week, how many users kept the genre of their top keyword.
+
+    Month-only entries name no week, so their rows take it from ``datetime``;
+    those without one are left out.
+    """
+    month_only = (F.length("entry_name") == 6) & day_from_entry_name(F.col("entry_name")).isNotNull()
+    day = F.date_format(F.to_date("datetime"), "yyyyMMdd")
+    dated = raw_search(spark, root).withColumn("entry_name", F.when(month_only, day).otherwise(F.col("entry_name")))
+    return ops.weekly_stability(ingest_search(dated).where("status = 'ok'"), classifier_genres(spark, root))
 
 
 def keyword_genres_by_title(spark: SparkSession, root: str) -> DataFrame:
