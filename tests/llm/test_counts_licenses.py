@@ -69,3 +69,11 @@ def test_every_notice_is_found_where_it_stands(spark):
     for doc, name, at in want:
         assert any(r["doc_id"] == doc and r["license"] == name and r["first_word"] <= at < r["first_word"] + r["words"] and r["contained"] == 100 for r in got), (doc, name)
     assert all(r["doc_id"] < 1000 for r in got)
+
+
+def test_a_repeated_notice_is_found_at_every_place(spark):
+    texts = {1: ("GPL", "This work is licensed under the GNU General Public License, version 3.", 4), 2: ("MIT", "Released under the MIT License.", 9)}
+    notices = {name: notice for name, notice, _ in texts.values()}
+    rows = [(i, "before " + " ".join([notice] * n)) for i, (_, notice, n) in texts.items()]
+    got = {tuple(r) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()}
+    assert got == {(i, name, 1 + k * len(notice.split()), len(notice.split()), 100) for i, (name, notice, n) in texts.items() for k in range(n)}
