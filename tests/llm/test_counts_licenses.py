@@ -77,3 +77,18 @@ def test_a_repeated_notice_is_found_at_every_place(spark):
     rows = [(i, "before " + " ".join([notice] * n)) for i, (_, notice, n) in texts.items()]
     got = {tuple(r) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()}
     assert got == {(i, name, 1 + k * len(notice.split()), len(notice.split()), 100) for i, (name, notice, n) in texts.items() for k in range(n)}
+
+
+def test_usual_wordings_name_their_license(spark):
+    wordings = {
+        "MIT": ["Licensed under the MIT License.", NOTICES["MIT (text)"]],
+        "GPL-2.0": ["# under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or", NOTICES["GPL-2.0 (text)"]],
+        "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+        "MPL-2.0": ["subject to the Mozilla Public License, v. 2.0", NOTICES["MPL-2.0 (text)"]],
+        "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", NOTICES["CC-BY-4.0 (text)"]],
+        "CC-BY-SA-4.0": ["(CC BY-SA 4.0)", NOTICES["CC-BY-SA-4.0 (text)"]],
+        "All rights reserved": ["All rights reserved."],
+    }
+    rows = [(i, name, text) for i, (name, text) in enumerate((n, t) for n, texts in wordings.items() for t in texts)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"].split(" (")[0]) for r in got) == [(i, name) for i, name, _ in rows]

@@ -26,7 +26,7 @@ def _package_dir() -> str:
 
 
 def package_archive() -> bytes:
-    """The package's Python sources as a zip archive, in a stable order."""
+    """The package's Python sources and text files as a zip archive, in a stable order."""
     pkg = _package_dir()
     base = os.path.dirname(pkg)
     buf = io.BytesIO()
@@ -34,7 +34,7 @@ def package_archive() -> bytes:
         for folder, dirs, files in sorted(os.walk(pkg)):
             dirs[:] = sorted(d for d in dirs if d != "__pycache__")
             for name in sorted(files):
-                if name.endswith(".py"):
+                if name.endswith((".py", ".txt")):
                     full = os.path.join(folder, name)
                     info = zipfile.ZipInfo(os.path.relpath(full, base), date_time=(2000, 1, 1, 0, 0, 0))
                     with open(full, "rb") as fh:

@@ -20,18 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tvpulse.llm.license_texts import notices
 from tvpulse.llm.tables import ready, utf8
 from tvpulse.llm.words import distinct, joined, words
 
-#: Names of licenses and notices by which texts refer to them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT": "Released under the MIT License.",
-    "MIT (grant)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD (grant)": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-}
+#: Wordings by which texts state a license.
+NOTICES = notices()
 BANDS = 32
 _SHINGLE = 2
 #: Texts searched at once.
