@@ -9,6 +9,7 @@ bits of one long number standing for a whole column of the distance table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 from tvpulse.llm.tables import ready
 
 
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+_WORD = re.compile(f"(?:(?![{_UNSPACED}])\\w)+|[{_UNSPACED}]{{2}}")
+_IN_WORD = re.compile(f"(?![{_UNSPACED}])\\w(?![{_UNSPACED}])\\w")
+
+
 def plain(text: str | None) -> str:
     """The text in lower case with each run of white space as one space."""
     return " ".join((text or "").lower().split())
@@ -64,6 +71,11 @@ def closest(item: dict[str, int], size: int, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether the passage begins and ends at word borders."""
+    return not (start and _IN_WORD.match(text, start - 1)) and not _IN_WORD.match(text, end - 1)
+
+
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items in lists of bounded size."""
     held, size = [], 0
@@ -86,6 +98,7 @@ def find_items(
     item_text: str = "text",
     edit_percent: int = 5,
     min_chars: int = 50,
+    min_words: int = 4,
     block_chars: int = 1 << 23,
 ) -> DataFrame:
     """The test items that occur in each document.
@@ -96,8 +109,10 @@ def find_items(
     (Spark's xxhash64 of the text), ``item_id``, ``edits`` (the least found) and
     ``ends_at`` (where that passage ends in the plain text).
 
-    Items shorter than ``min_chars`` are left out, because chance finds them;
-    so are missing texts. Items with equal texts are all reported; repeated rows
+    Items shorter than ``min_chars`` must occur without edits and at word
+    borders. Those of them with fewer than ``min_words`` words are left out,
+    because chance finds them (two letters count as a word in scripts without
+    spaces); so are missing texts. Items with equal texts are all reported; repeated rows
     of items or documents give repeated results. The items are read in blocks of
     ``block_chars`` characters and every block is searched in all documents.
     """
@@ -106,32 +121,33 @@ def find_items(
     schema = "doc_id long, text_hash long, item_id long, edits int, ends_at long"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(wanted, block_chars):
-        found = found.unionAll(source.mapInArrow(_searcher(block, edit_percent, min_chars), schema))
+        found = found.unionAll(source.mapInArrow(_searcher(block, edit_percent, min_chars, min_words), schema))
     return found
 
 
-def _searcher(block: list[tuple[int, str]], edit_percent: int, min_chars: int):
+def _searcher(block: list[tuple[int, str]], edit_percent: int, min_chars: int, min_words: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
         owners: dict[str, list[tuple[int, int]]] = {}
-        known: list[tuple[str, list[int], int]] = []
+        known: list[tuple[str, list[int], int, bool]] = []
         by_text: dict[str, list[int]] = {}
         for item, value in block:
-            if len(value := plain(value)) >= min_chars:
+            if len(value := plain(value)) >= min_chars or len(_WORD.findall(value)) >= min_words:
                 by_text.setdefault(value, []).append(item)
         for value, ids in by_text.items():
-            edits = len(value) * edit_percent // 100
+            short = len(value) < min_chars
+            edits = 0 if short else len(value) * edit_percent // 100
             for at, piece in pieces(value, edits):
                 owners.setdefault(piece, []).append((len(known), at))
-            known.append((value, ids, edits))
+            known.append((value, ids, edits, short))
         if not known:
             return
         tree = ahocorasick.Automaton()
         for piece, places in owners.items():
             tree.add_word(piece, (len(piece), places))
         tree.make_automaton()
-        bits = [letter_bits(value) for value, _, _ in known]
+        bits = [letter_bits(value) for value, *_ in known]
         for batch in batches:
             rows: list[tuple] = []
             for doc, value, digest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -153,7 +169,11 @@ def _in_text(text: str, tree, known: list, bits: list) -> list[tuple[int, int, i
             starts.setdefault(item, set()).add(end + 1 - size - at)
     out = []
     for item, places in starts.items():
-        value, _, edits = known[item]
+        value, _, edits, short = known[item]
+        if short:
+            ends = [start + len(value) for start in places if _stands_alone(text, start, start + len(value))]
+            out += [(item, 0, min(ends))] if ends else []
+            continue
         best, reach = (edits + 1, 0), -1
         for start in sorted(places):
             if start <= reach:  # the last window covers this one
