@@ -30,3 +30,14 @@ def plain_title(text: str) -> str:
 def title_of(texts: pd.Series) -> pd.Series:
     """:func:`plain_title` of a column; Spark has no function for the canonical decomposition."""
     return texts.map(plain_title, na_action="ignore")
+
+
+def spelled_title(text: str) -> str:
+    """Composed Unicode letters in lower case, with single spaces between words and none at the ends."""
+    return " ".join(unicodedata.normalize("NFC", text).lower().split())
+
+
+@F.pandas_udf(T.StringType())
+def spelled_title_of(texts: pd.Series) -> pd.Series:
+    """:func:`spelled_title` of a column; Spark has no function for the canonical composition."""
+    return texts.map(spelled_title, na_action="ignore")

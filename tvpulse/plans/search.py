@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.functions.dates import day_from_entry_name
 from tvpulse.operators import classify as cls
+from tvpulse.operators import related
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
@@ -266,3 +267,14 @@ def weekly_interest_stability(spark: SparkSession, root: str) -> DataFrame:
 def keyword_genres_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Curated genres of all searched spellings, so that missing accents cost neither labels nor classifier calls."""
     return ops.genres_by_title(raw_search(spark, root), read_table(spark, root, "keyword_genres"))
+
+
+def related_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles most strongly shared by the same users as each title, for "people also searched"."""
+    return related.related_titles(related.user_titles(raw_search(spark, root)))
+
+
+def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten titles for every user that are related to what the user searched, but were not searched yet."""
+    titled = checkpointed(related.user_titles(raw_search(spark, root)))
+    return related.suggested_titles(titled, related.related_titles(titled))
