@@ -46,10 +46,10 @@ def test_weekly_stability_compares_neighbouring_weeks_only(spark):
     assert got == [(monday + dt.timedelta(days=7), 1, 1, 1.0), (monday + dt.timedelta(days=14), 1, 0, 0.0)]
 
 
-def test_month_only_entries_take_their_week_from_the_time(spark, scratch, monkeypatch):
+def test_entries_that_name_no_day_belong_to_no_week(spark, scratch, monkeypatch):
     monday = dt.datetime(2022, 6, 6, 12)
-    rows = [("20220606", monday, "a"), ("202206", monday + dt.timedelta(days=7), "b"), ("202206", None, "b"), ("x", monday + dt.timedelta(days=14), "a")]
-    rows = [(str(i), time, "u", word, None, None, None, None, entry) for i, (entry, time, word) in enumerate(rows)]
+    rows = [("20220606", monday, "a"), ("202206", monday + dt.timedelta(days=7), "b"), ("202206", None, "b"), ("x", monday, "a"), ("20220614", monday, "b"), ("20220631", monday, "b")]
+    rows = [(str(i), time, "u", word, None, None, None, None, entry) for i, (entry, time, word) in enumerate([*rows, ("20220620\n", monday, "b")])]
     spark.createDataFrame(rows, search.SEARCH_SCHEMA).write.parquet(f"{scratch}/search_log.parquet")
     genres = spark.createDataFrame([("a", "Action"), ("b", "Action")], "keyword string, genre string")
     monkeypatch.setattr(search, "classifier_genres", lambda *_: genres)

@@ -23,7 +23,8 @@ def _write_days(folder):
         else:
             line.update(rec)
         by_day.setdefault(day, []).append(json.dumps(line, ensure_ascii=False))
-    by_day.setdefault("02", []).append("{not json")  # a made-up broken line
+    # Made-up lines: a broken one, and some that are JSON but no objects.
+    by_day.setdefault("02", []).extend(["{not json", '[{"Contract": "Y", "AppName": "VOD", "TotalDuration": 9}]', '"text"', "5", ""])
     for day, lines in by_day.items():
         with open(f"{folder}/202204{day}.json", "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
@@ -133,3 +134,20 @@ def test_csv_columns_are_found_by_each_files_header(spark, scratch):
     assert (got["e2"]["keyword"], got["e2"]["user_id"]) == ("two\nlines", None)
     assert (got["e3"]["keyword"], got["e3"]["user_plans"], got["e3"]["datetime"].hour) == ("", ["p", "q"], 10)
     assert (got["e4"]["keyword"], got["e4"]["datetime"], got["e4"]["user_id"]) == ("film", None, None)
+
+
+def test_large_csv_files_are_cut_between_records(spark, scratch):
+    words = ["plain", 'with ""quotes""', "two\nlines", "\n\n", "a,b", "ends\r\nso", "", 'x""\n""y']
+    rows = [(f"e{i}", words[i * 7 % 8] if i % 50 < 8 else "plain") for i in range(4000)]
+    os.makedirs(f"{scratch}/logs")
+    for name, kept in (("spans.csv", rows), ("simple.csv", [(f"s{i}", "one line") for i in range(4000)])):
+        with open(f"{scratch}/logs/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("event_id,keyword\r\n" + "".join(f'{i},"{w}"\r\n' for i, w in kept))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        logs = read_mixed_logs(spark, f"{scratch}/logs")
+        got = {r["event_id"]: r["keyword"] for r in logs.collect()}
+        assert logs.where("source_file like '%simple.csv'").select(F.spark_partition_id()).distinct().count() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: w.replace('""', '"') for i, w in rows} | {f"s{i}": "one line" for i in range(4000)}

@@ -82,3 +82,18 @@ def test_streams_read_tables_stored_as_folders(spark, small_root, scratch):
     ):
         got = rows_of(getattr(streams, name)(spark, scratch))
         assert got and got == rows_of(batch(spark, small_root)), name
+
+
+def test_a_later_call_takes_in_new_files_only(spark, small_root, scratch):
+    from tvpulse.plans import streams
+    from tvpulse.sources.lake import output_dir
+
+    table, work = f"{scratch}/search_log.parquet", output_dir(spark, "streaming_top_keywords", scratch)
+    log = spark.read.parquet(f"{small_root}/search_log.parquet")
+    first = F.col("entry_name") < "20220620"
+    log.where(first).write.parquet(table)
+    streams.streaming_top_keywords(spark, scratch)
+    log.where(~first).write.mode("append").parquet(table)
+    got = rows_of(streams.streaming_top_keywords(spark, scratch))
+    assert got == rows_of(search.user_period_top_keywords(spark, small_root))
+    assert len([x for x in os.listdir(f"{work.removeprefix('file:')}/checkpoint/commits") if x.isdigit()]) == 2

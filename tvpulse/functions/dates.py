@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 def day_from_file_name(name: Column) -> Column:
     """The day named by ``YYYYMMDD.json``; NULL for any other name or an invalid date."""
     digits = F.substring(name, 1, 8)
-    return F.when(name.rlike(r"^[0-9]{8}\.json$"), F.try_to_date(digits, "yyyyMMdd"))
+    return F.when(name.rlike(r"^[0-9]{8}\.json\z"), F.try_to_date(digits, "yyyyMMdd"))
 
 
 def day_from_entry_name(name: Column) -> Column:
     """The day named by an entry: ``YYYYMMDD``, or ``YYYYMM`` meaning the 1st; else NULL."""
     return (
-        F.when(name.rlike(r"^[0-9]{8}$"), F.try_to_date(name, "yyyyMMdd"))
-        .when(name.rlike(r"^[0-9]{6}$"), F.try_to_date(F.concat(name, F.lit("01")), "yyyyMMdd"))
+        F.when(name.rlike(r"^[0-9]{8}\z"), F.try_to_date(name, "yyyyMMdd"))
+        .when(name.rlike(r"^[0-9]{6}\z"), F.try_to_date(F.concat(name, F.lit("01")), "yyyyMMdd"))
     )
 
 

@@ -84,8 +84,8 @@ def engagement_by_favourite(mart: DataFrame) -> DataFrame:
 
 
 def dim_contract(fact: DataFrame) -> DataFrame:
-    """Distinct contracts of the content fact."""
-    return fact.select("contract").distinct()
+    """The contracts of the content fact, which has one row for each."""
+    return fact.select("contract")
 
 
 def dim_content_category(spark: SparkSession, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -135,13 +135,13 @@ def mart_interest_change_summary(fact: DataFrame) -> DataFrame:
 
 
 def mart_search_stability(fact: DataFrame) -> DataFrame:
-    """Distinct users per trend type and their share, rounded half up to 2 places.
+    """Users per trend type and their share, rounded half up to 2 places; the fact has one row per user.
 
     The rounding is done in integers, ``(users * 20000 + total) div (2 * total)``
     hundredths, so no floating or decimal step can shift an exact half. The
     total runs over the aggregated rows, one per trend type.
     """
-    per_type = fact.groupBy("trending_type").agg(F.count_distinct("user_id").cast("bigint").alias("users"))
+    per_type = fact.groupBy("trending_type").agg(F.count("user_id").cast("bigint").alias("users"))
     total = F.sum("users").over(Window.partitionBy())
     hundredths = F.floor((F.col("users") * 20000 + total) / (total * 2))
     return per_type.select("trending_type", "users", (hundredths / F.lit(100.0)).cast("double").alias("percentage"))
@@ -179,8 +179,8 @@ def top_transitions(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def dim_user(fact: DataFrame) -> DataFrame:
-    """Distinct users of the search trend fact."""
-    return fact.select("user_id").distinct()
+    """The users of the search trend fact, which has one row for each."""
+    return fact.select("user_id")
 
 
 def _stacked(fact: DataFrame, a: str, b: str, name: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
-from tvpulse.functions.dates import day_from_entry_name
 from tvpulse.operators import classify as cls
 from tvpulse.operators import related
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
+from tvpulse.plans.facts import built_once
 from tvpulse.sources.lake import checkpointed, output_dir, read_table, shared_dir
 from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.search import SEARCH_SCHEMA, ingest_search, read_search_ingest, rows_in_range, write_search_ingest
@@ -90,6 +90,27 @@ def curated_fact_frame(spark: SparkSession, root: str, periods: PeriodPair = DEF
     return ops.label_trend(ops.attach_genres(pairs, mapping)).select(*SEARCH_FACT_COLUMNS)
 
 
+def stored_search_fact(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, max_keywords: int = MAX_KEYWORDS) -> DataFrame:
+    """The classifier-labelled trend fact, built by the first job that needs it and read back by the others."""
+
+    def build() -> DataFrame:
+        return labelled_pairs(spark, root, periods, max_keywords)[0]
+
+    return built_once(spark, root, "facts/search", ["search_log", "model_responses"], (periods, max_keywords), build)
+
+
+def labelled_pairs(spark: SparkSession, root: str, periods: PeriodPair, max_keywords: int) -> tuple[DataFrame, bool]:
+    """The trend fact over materialised inputs, and whether any vocabulary keyword has a genre.
+
+    Paired users are materialised first (a reliable checkpoint in the shared
+    folder), then the vocabulary's genres (at most ``max_keywords`` rows), so
+    responses are parsed once and both genre lookups read small stored data.
+    """
+    pairs = checkpointed(pairs_frame(spark, root, periods))
+    mapping = checkpointed(vocabulary_genres(spark, root, pairs, max_keywords))
+    return search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping), not mapping.isEmpty()
+
+
 # ---- registered jobs ----------------------------------------------------
 
 
@@ -176,18 +197,12 @@ def search_behavior_fact(
 ) -> DataFrame:
     """Build and write the classifier-labelled trend fact.
 
-    Paired users are materialised first (a reliable checkpoint in the shared
-    folder), then the vocabulary's genres (at most ``max_keywords`` rows), so
-    responses are parsed once and both genre lookups read small stored data.
     Nothing is written when no vocabulary keyword has a genre; the result is
     then an empty typed table.
     """
     out = output or output_dir(spark, f"fact_search_behavior/{periods.label}-{max_keywords}", root)
-    shared_dir(spark)  # makes sure that a local session has a checkpoint folder
-    pairs = checkpointed(pairs_frame(spark, root, periods))
-    mapping = checkpointed(vocabulary_genres(spark, root, pairs, max_keywords))
-    fact = search_fact_frame(spark, root, periods, max_keywords, pairs=pairs, mapping=mapping)
-    if mapping.isEmpty():
+    fact, labelled = labelled_pairs(spark, root, periods, max_keywords)
+    if not labelled:
         return fact.limit(0)
     write_parquet(fact, out)
     return spark.read.parquet(out).select(*SEARCH_FACT_COLUMNS)
@@ -253,14 +268,8 @@ def classification_requests(
 
 
 def weekly_interest_stability(spark: SparkSession, root: str) -> DataFrame:
-    """Week by week, how many users kept the genre of their top keyword.
-
-    Month-only entries name no week, so their rows take it from ``datetime``;
-    those without one are left out.
-    """
-    month_only = (F.length("entry_name") == 6) & day_from_entry_name(F.col("entry_name")).isNotNull()
-    day = F.date_format(F.to_date("datetime"), "yyyyMMdd")
-    dated = raw_search(spark, root).withColumn("entry_name", F.when(month_only, day).otherwise(F.col("entry_name")))
+    """Week by week, how many users kept the genre of their top keyword; month-only entries name no week and don't count."""
+    dated = raw_search(spark, root).where(F.length("entry_name") == 8)
     return ops.weekly_stability(ingest_search(dated).where("status = 'ok'"), classifier_genres(spark, root))
 
 

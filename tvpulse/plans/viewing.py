@@ -16,6 +16,7 @@ from tvpulse.config import DEFAULT_TAXONOMY, VIEWING_END, VIEWING_START, Taxonom
 from tvpulse.operators import viewing as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators import warehouse as wh
+from tvpulse.plans.facts import built_once
 from tvpulse.sources.lake import fingerprint, output_dir, read_table, table_path
 from tvpulse.sources.sinks import write_parquet
 from tvpulse.sources.viewing import (
@@ -61,6 +62,12 @@ def content_fact_frame(
     return ops.contract_profiles(categorized_rows(spark, root, start, end, taxonomy), taxonomy, devices)
 
 
+def stored_content_fact(spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END) -> DataFrame:
+    """The content fact, built by the first job that needs it and read back by the others."""
+    days = check_range(start, end)
+    return built_once(spark, root, "facts/content", ["viewing_log"], (days, DEFAULT_TAXONOMY), lambda: content_fact_frame(spark, root, *days))
+
+
 # ---- registered jobs ----------------------------------------------------
 
 
@@ -210,28 +217,30 @@ def profile_state_upsert(
 def engagement_report(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
-    """Contracts per engagement tier, straight from the raw viewing log."""
-    return wh.tier_counts(wh.mart_contract_engagement(content_fact_frame(spark, root, start, end)))
+    """Contracts per engagement tier."""
+    return wh.tier_counts(wh.mart_contract_engagement(stored_content_fact(spark, root, start, end)))
 
 
 def contract_engagement_mart(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Each contract's engagement tier by active days, with its favourite and taste."""
-    return wh.mart_contract_engagement(content_fact_frame(spark, root, start, end))
+    return wh.mart_contract_engagement(stored_content_fact(spark, root, start, end))
 
 
 def engagement_by_favourite(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """How engagement tiers split by favourite category."""
-    return wh.engagement_by_favourite(wh.mart_contract_engagement(content_fact_frame(spark, root, start, end)))
+    return wh.engagement_by_favourite(wh.mart_contract_engagement(stored_content_fact(spark, root, start, end)))
 
 
 def _observed(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
-    return ops.observed_days(valid_viewing(raw_viewing(spark, root), *check_range(start, end)))
+    """One row: on how many days of the range anything was watched."""
+    days = check_range(start, end)
+    return built_once(spark, root, "facts/observed-days", ["viewing_log"], days, lambda: ops.observed_days(valid_viewing(raw_viewing(spark, root), *days)))
 
 
 def relative_engagement(
@@ -242,7 +251,7 @@ def relative_engagement(
     end: dt.date | str = VIEWING_END,
 ) -> DataFrame:
     """Engagement tiers as a share of observed days (60% and 30% by default)."""
-    fact = content_fact_frame(spark, root, start, end)
+    fact = stored_content_fact(spark, root, start, end)
     observed = _observed(spark, root, start, end) if observed_days is None else observed_days
     return wh.relative_engagement(fact, observed)
 
@@ -258,14 +267,14 @@ def analytics_content_behavior(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Analytics view of the content fact: favourite, taste, activity, devices and time per category."""
-    return wh.analytics_content_behavior(content_fact_frame(spark, root, start, end))
+    return wh.analytics_content_behavior(stored_content_fact(spark, root, start, end))
 
 
 def dim_contract(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Contract dimension: the contracts of the content fact."""
-    return wh.dim_contract(content_fact_frame(spark, root, start, end))
+    return wh.dim_contract(stored_content_fact(spark, root, start, end))
 
 
 def dim_content_category(spark: SparkSession, root: str) -> DataFrame:
@@ -277,27 +286,28 @@ def dim_most_watched(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Favourite dimension: the favourite categories that occur in the content fact."""
-    return wh.dim_most_watched(content_fact_frame(spark, root, start, end))
+    return wh.dim_most_watched(stored_content_fact(spark, root, start, end))
 
 
 def dim_device_profile(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Device profile dimension: the device counts that occur in the content fact."""
-    return wh.dim_device_profile(content_fact_frame(spark, root, start, end))
+    return wh.dim_device_profile(stored_content_fact(spark, root, start, end))
 
 
 def dim_activity_level(
     spark: SparkSession, root: str, start: dt.date | str = VIEWING_START, end: dt.date | str = VIEWING_END
 ) -> DataFrame:
     """Activity dimension: the activity labels that occur in the content fact."""
-    return wh.dim_activity_level(content_fact_frame(spark, root, start, end))
+    return wh.dim_activity_level(stored_content_fact(spark, root, start, end))
 
 
 def deduplicated_viewing_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the valid viewing records by day, each once: repeats and later exports of the same id are left out."""
     out = output or output_dir(spark, "deduplicated_viewing_log", root)
-    write_parquet(ops.first_copies(categorized_rows(spark, root)), out, partition_by=["event_date"])
+    by_day = ops.first_copies(categorized_rows(spark, root)).repartitionByRange("event_date", "_id")  # few files a day
+    write_parquet(by_day, out, partition_by=["event_date"])
     return spark.read.parquet(out).select("_id", "contract", "mac", "app_name", "total_duration", "event_date")
 
 

@@ -1,7 +1,7 @@
 """Warehouse jobs: marts, dimensions and the publication of all named tables.
 
-Search-side marts read the classifier-labelled trend fact; content-side ones
-read the contract profile fact (see :mod:`tvpulse.plans.viewing`).
+Search-side marts read the stored trend fact; content-side ones read the stored
+contract profiles (see :mod:`tvpulse.plans.viewing`). Both are built once.
 """
 
 from __future__ import annotations
@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 
 from tvpulse.config import DEFAULT_PERIODS, VIEWING_END, VIEWING_START, PeriodPair
 from tvpulse.operators import warehouse as wh
-from tvpulse.plans.search import search_behavior_fact, search_fact_frame
-from tvpulse.plans.viewing import content_fact_frame, content_interactions_fact
+from tvpulse.plans.search import search_behavior_fact, stored_search_fact
+from tvpulse.plans.viewing import content_interactions_fact, stored_content_fact
 from tvpulse.sources.lake import path_exists, run_dir
 from tvpulse.sources.sinks import load_fact_table, write_parquet
 
 
 def interest_change_summary(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Transition matrix of users' dominant genre before and after, with the trend type."""
-    return wh.mart_interest_change_summary(search_fact_frame(spark, root, periods))
+    return wh.mart_interest_change_summary(stored_search_fact(spark, root, periods))
 
 
 def search_stability(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Users whose dominant genre stayed versus changed, with their share."""
-    return wh.mart_search_stability(search_fact_frame(spark, root, periods))
+    return wh.mart_search_stability(stored_search_fact(spark, root, periods))
 
 
 def genre_retention(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Per earlier search genre, the share of users whose dominant genre stayed the same."""
-    return wh.genre_retention(search_fact_frame(spark, root, periods))
+    return wh.genre_retention(stored_search_fact(spark, root, periods))
 
 
 def stability_report(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
@@ -46,27 +46,27 @@ def top_transitions(spark: SparkSession, root: str, n: int = 10, periods: Period
 
 def analytics_search_behavior(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Analytics view of the search trend fact, user first."""
-    return wh.analytics_search_behavior(search_fact_frame(spark, root, periods))
+    return wh.analytics_search_behavior(stored_search_fact(spark, root, periods))
 
 
 def dim_user(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """User dimension: the users of the search trend fact."""
-    return wh.dim_user(search_fact_frame(spark, root, periods))
+    return wh.dim_user(stored_search_fact(spark, root, periods))
 
 
 def dim_keyword(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Keyword dimension: keywords of either period in the search trend fact."""
-    return wh.dim_keyword(search_fact_frame(spark, root, periods))
+    return wh.dim_keyword(stored_search_fact(spark, root, periods))
 
 
 def dim_category(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Genre dimension: genres of either period in the search trend fact."""
-    return wh.dim_category(search_fact_frame(spark, root, periods))
+    return wh.dim_category(stored_search_fact(spark, root, periods))
 
 
 def dim_trend_type(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS) -> DataFrame:
     """Trend type dimension: the trend types that occur."""
-    return wh.dim_trend_type(search_fact_frame(spark, root, periods))
+    return wh.dim_trend_type(stored_search_fact(spark, root, periods))
 
 
 def fact_row_counts(
@@ -79,8 +79,8 @@ def fact_row_counts(
     """Row count of each fact, as a load check."""
     return wh.table_row_counts(
         {
-            "fact_content_interactions": content_fact_frame(spark, root, start, end),
-            "fact_search_behavior": search_fact_frame(spark, root, periods),
+            "fact_content_interactions": stored_content_fact(spark, root, start, end),
+            "fact_search_behavior": stored_search_fact(spark, root, periods),
         }
     )
 

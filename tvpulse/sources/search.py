@@ -6,11 +6,12 @@ import datetime as dt
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tvpulse.functions.dates import day_from_entry_name, entry_name_bounds, months_between
+from tvpulse.sources.lake import checkpointed
 from tvpulse.sources.sinks import write_parquet
 
 # Declared schema of the raw search log.
@@ -106,8 +107,8 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
     yields no rows, absent columns come back NULL, and so do CSV values that
     don't parse as the declared type. In CSV an unquoted empty field is NULL and
     a quoted one (``""``) an empty string; quotes are escaped by doubling, and
-    array columns hold JSON text. Each row keeps the path of the file it came
-    from as ``source_file``.
+    array columns hold JSON text. Lines that repeat their file's header are left
+    out. Each row keeps the path of the file it came from as ``source_file``.
     """
     pq = (
         spark.read.schema(schema)
@@ -119,33 +120,50 @@ def read_mixed_logs(spark: SparkSession, base: str, schema: T.StructType = SEARC
     return pq.unionByName(_read_csv_by_header(spark, base, schema))
 
 
-def _csv_headers(spark: SparkSession, base: str) -> DataFrame:
-    """The column names of each CSV file under ``base``: ``source_file``, ``names``."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(base)
-    lines = lines.select("value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
-    first = lines.where("block = 0").groupBy("source_file").agg(F.min_by("value", "at").alias("line"))
-    fields = F.split("line", r',(?=(?:[^"]*"[^"]*")*[^"]*$)')  # commas outside quotes
-    return first.select("source_file", F.transform(fields, lambda f: F.trim(F.regexp_replace(f, '["\ufeff]', ""))).alias("names"))
+def _csv_records(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The records of all CSV files under ``base``, and one row per file with its column ``names``.
+
+    Large files are read by several tasks, which see lines. In most files every line holds an even
+    number of quotes, so that no value spans lines and each is a record. Lines of other
+    files are stored and joined to records: a record begins where the quotes before it are even.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(base)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = lines.select("value", quotes.alias("quotes"), F.col("_metadata.file_path").alias("source_file"), F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")).alias("place"))
+    files = checkpointed(lines.groupBy("source_file").agg(F.min_by("value", "place").alias("header"), F.max(F.col("quotes") % 2 == 1).alias("spans")))
+    whole = lines.join(files.where("not spans"), "source_file").select("source_file", "header", F.col("value").alias("record"))
+    if not files.where("spans").isEmpty():
+        whole = whole.unionByName(_joined_lines(checkpointed(lines.join(files.where("spans"), "source_file"))))
+    records = whole.where("record <> header").select("source_file", F.regexp_replace("record", r"\r\z", "").alias("record")).where("trim(record) <> ''")
+    fields = F.split("header", r',(?=(?:[^"]*"[^"]*")*[^"]*$)')  # commas outside quotes
+    return records, files.select("source_file", F.transform(fields, lambda f: F.trim(F.regexp_replace(f, '["\ufeff\r]', ""))).alias("names"))
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records of files with values that span lines; sorts within the parts in which the files were read."""
+    parts = lines.groupBy("source_file", "place.block").agg(F.sum("quotes").alias("held"))
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source_file", "block", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("earlier"))
+    part = Window.partitionBy("source_file", "block").orderBy("place")
+    rows = lines.withColumn("block", F.col("place.block")).join(parts, ["source_file", "block"])
+    begins = (F.col("earlier") + F.sum("quotes").over(part) - F.col("quotes")) % 2 == 0
+    rows = checkpointed(rows.withColumn("first", F.last(F.when(begins, F.col("place")), ignorenulls=True).over(part)))
+    # The lines at the start of a part can continue the last record of a part before it.
+    lasts = rows.groupBy("source_file", "block").agg(F.max("first").alias("last"))
+    lasts = lasts.select("source_file", "block", F.last("last", ignorenulls=True).over(before).alias("continued"))
+    rows = rows.join(lasts, ["source_file", "block"]).withColumn("first", F.coalesce("first", "continued"))
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))), lambda x: x["value"])
+    return rows.groupBy("source_file", "header", "first").agg(F.array_join(texts, "\n").alias("record")).drop("first")
 
 
 def _read_csv_by_header(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """Rows of all CSV files under ``base`` with the columns of ``schema``, found by name."""
-    headers = _csv_headers(spark, base)
+    records, headers = _csv_records(spark, base)
     widest = headers.agg(F.max(F.size("names"))).first()[0] or 1
     places = [f"c{i}" for i in range(widest)]
-    rows = (
-        spark.read.schema(", ".join(f"{c} string" for c in places))
-        .option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL_MARKER)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(base)
-        .select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("source_file"))
-    )
+    options = {"escape": '"', "nullValue": _NO_NULL_MARKER, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = records.select("source_file", F.from_csv("record", ", ".join(f"{c} string" for c in places), options).alias("r"))
+    rows = parsed.select("source_file", F.array(*(f"r.{c}" for c in places)).alias("fields"))
 
     def column(field: T.StructField) -> F.Column:
         at = F.array_position("names", field.name).cast("int")

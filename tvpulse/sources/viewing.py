@@ -57,18 +57,13 @@ INGEST_SCHEMA = T.StructType(
 )
 
 
-def read_viewing_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read JSON-lines viewing files with the declared schema; ``file_name`` comes from the file."""
-    df = spark.read.schema(VIEWING_JSON_SCHEMA).json(paths)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
-
-
 def read_daily_range(spark: SparkSession, base: str, start: dt.date, end: dt.date) -> DataFrame:
     """Read the ``YYYYMMDD.json`` files of an inclusive day range in one scan.
 
     Missing days are skipped: the files are found by a glob per month of the
     range and chosen by name, so an absent day never fails the read. A day may also be a folder of that name
-    holding several files. A range without a single day file is an error.
+    holding several files. A range without a single day file is an error. Lines
+    that are no JSON object add nothing; damaged objects give rows of NULLs.
     """
     if end < start:
         raise ValueError(f"reversed date range: {start} > {end}")
@@ -78,13 +73,14 @@ def read_daily_range(spark: SparkSession, base: str, start: dt.date, end: dt.dat
     days = [g for g in _matching(spark, globs) if lo <= g.rsplit("/", 1)[-1] <= hi]
     if not days:
         raise FileNotFoundError(f"no viewing day files under {base} for {start} .. {end}")
-    df = (
-        spark.read.schema(VIEWING_JSON_SCHEMA)
-        .option("ignoreMissingFiles", "true")
-        .json(days)
-        .withColumn("file_name", F.regexp_extract("_metadata.file_path", r"/([0-9]{8}\.json)(/[^/]*)?$", 1))
-    )
-    return df
+    lines = spark.read.option("ignoreMissingFiles", "true").text(days)
+    return json_records(lines, F.regexp_extract("_metadata.file_path", r"/([0-9]{8}\.json)(/[^/]*)?$", 1))
+
+
+def json_records(lines: DataFrame, file_name: F.Column) -> DataFrame:
+    """The viewing records of JSON lines (column ``value``), with the day file that each came from."""
+    objects = lines.where(F.col("value").rlike(r"^\s*\{"))
+    return objects.select(F.from_json("value", VIEWING_JSON_SCHEMA).alias("record"), file_name.alias("file_name")).select("record.*", "file_name")
 
 
 def _matching(spark: SparkSession, patterns: list[str]) -> list[str]:

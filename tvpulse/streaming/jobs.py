@@ -19,7 +19,7 @@ from tvpulse.operators import viewing as vops
 from tvpulse.sources.search import INGEST_SCHEMA as SEARCH_INGEST_SCHEMA
 from tvpulse.sources.search import SEARCH_SCHEMA, entry_name_from_path, ingest_search, without_entry
 from tvpulse.sources.viewing import INGEST_SCHEMA as VIEWING_INGEST_SCHEMA
-from tvpulse.sources.viewing import VIEWING_JSON_SCHEMA, VIEWING_TABLE_SCHEMA, ingest_viewing
+from tvpulse.sources.viewing import VIEWING_TABLE_SCHEMA, ingest_viewing, json_records
 from tvpulse.streaming.incremental import compact, file_stream, read_sink, run_incremental
 
 # A sink of partial aggregates is compacted into a snapshot once this many batches follow the newest one.
@@ -69,10 +69,10 @@ def viewing_stream(
         return file_stream(spark, folder, VIEWING_TABLE_SCHEMA, pattern or "viewing_log*.parquet", max_files)
     if source != "json":
         raise ValueError("source must be 'table' or 'json'")
-    reader = spark.readStream.schema(VIEWING_JSON_SCHEMA).option("pathGlobFilter", pattern or "*.json")
+    reader = spark.readStream.option("pathGlobFilter", pattern or "*.json")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.json(folder).withColumn("file_name", F.col("_metadata.file_name"))
+    return json_records(reader.text(folder), F.col("_metadata.file_name"))
 
 
 def search_stream(
