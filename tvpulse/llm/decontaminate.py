@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,8 +98,7 @@ def find_items(
     item_id: str = "item_id",
     item_text: str = "text",
     edit_percent: int = 5,
-    min_chars: int = 50,
-    min_words: int = 4,
+    min_words: int = 1,
     block_chars: int = 1 << 23,
 ) -> DataFrame:
     """The test items that occur in each document.
@@ -109,38 +109,38 @@ def find_items(
     (Spark's xxhash64 of the text), ``item_id``, ``edits`` (the least found) and
     ``ends_at`` (where that passage ends in the plain text).
 
-    Items shorter than ``min_chars`` must occur without edits and at word
-    borders. Those of them with fewer than ``min_words`` words are left out,
-    because chance finds them (two letters count as a word in scripts without
-    spaces); so are missing texts. Items with equal texts are all reported; repeated rows
+    Items too short for any edit must occur unchanged and at word borders.
+    Single words are found wherever they are used, so a collection with such
+    items may call for ``min_words``, which leaves out items of fewer words (two letters count
+    as a word in scripts without spaces). Missing and blank items are never found.
+    Items with equal texts are all reported; repeated rows
     of items or documents give repeated results. The items are read in blocks of
     ``block_chars`` characters and every block is searched in all documents.
     """
     wanted = items.select(F.col(item_id).cast("long"), F.col(item_text).cast("string")).dropna(subset=[item_text])
     source = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
     schema = "doc_id long, text_hash long, item_id long, edits int, ends_at long"
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(wanted, block_chars):
-        found = found.unionAll(source.mapInArrow(_searcher(block, edit_percent, min_chars, min_words), schema))
-    return found
+    found = [source.mapInArrow(_searcher(block, edit_percent, min_words), schema) for block in _blocks(wanted, block_chars)]
+    if not found:
+        return source.limit(0).mapInArrow(_searcher([], edit_percent, min_words), schema)
+    return reduce(DataFrame.unionAll, found)
 
 
-def _searcher(block: list[tuple[int, str]], edit_percent: int, min_chars: int, min_words: int):
+def _searcher(block: list[tuple[int, str]], edit_percent: int, min_words: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
         owners: dict[str, list[tuple[int, int]]] = {}
-        known: list[tuple[str, list[int], int, bool]] = []
+        known: list[tuple[str, list[int], int]] = []
         by_text: dict[str, list[int]] = {}
         for item, value in block:
-            if len(value := plain(value)) >= min_chars or len(_WORD.findall(value)) >= min_words:
+            if (value := plain(value)) and (min_words < 2 or len(_WORD.findall(value)) >= min_words):
                 by_text.setdefault(value, []).append(item)
         for value, ids in by_text.items():
-            short = len(value) < min_chars
-            edits = 0 if short else len(value) * edit_percent // 100
+            edits = len(value) * edit_percent // 100
             for at, piece in pieces(value, edits):
                 owners.setdefault(piece, []).append((len(known), at))
-            known.append((value, ids, edits, short))
+            known.append((value, ids, edits))
         if not known:
             return
         tree = ahocorasick.Automaton()
@@ -169,8 +169,8 @@ def _in_text(text: str, tree, known: list, bits: list) -> list[tuple[int, int, i
             starts.setdefault(item, set()).add(end + 1 - size - at)
     out = []
     for item, places in starts.items():
-        value, _, edits, short = known[item]
-        if short:
+        value, _, edits = known[item]
+        if not edits:
             ends = [start + len(value) for start in places if _stands_alone(text, start, start + len(value))]
             out += [(item, 0, min(ends))] if ends else []
             continue

@@ -16,6 +16,7 @@ group misses a member.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -140,7 +141,30 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str
     )
 
 
-def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+def _met(apart: DataFrame, percent: int, block: int) -> DataFrame:
+    """Pairs ``x``, ``y`` of classes in different groups that share a prefix n-gram, ``x`` the smaller set.
+
+    Sizes fall into bands as wide as the threshold allows, so a class meets only
+    those of its own band and the next. Where more than ``block`` classes would meet, both sides are
+    dealt over parts and each pair of parts is a task of its own.
+    """
+    band = F.floor(F.log("size") / math.log(100.01 / percent)).cast("int")
+    rows = apart.select("gram", band.alias("band"), F.struct("size", "node", "place", "component").alias("x"))
+    many = rows.groupBy("gram", "band").count().where(F.col("count") > block)
+    many = many.select("gram", F.explode(F.array("band", F.col("band") - 1)).alias("band"), "count").groupBy("gram", "band").agg(F.max("count").alias("count"))
+    many = stored(many.select("gram", "band", F.ceil(F.col("count") / block).cast("int").alias("parts")), "ngram-common")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row once for each part of the other side."""
+        side = side.join(many, ["gram", "band"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        return side.withColumn(own, F.pmod(F.xxhash64("x.node"), "parts").cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    larger = rows.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    x, y = dealt(rows, "left", "right"), dealt(larger, "right", "left").withColumnRenamed("x", "y")
+    return x.join(y, ["gram", "band", "left", "right"]).where("x.component <> y.component and (x.size < y.size or x.size = y.size and x.node < y.node)")
+
+
+def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, block: int = 2048) -> DataFrame:
     """Groups of documents connected by near-equal n-gram sets.
 
     Returns one row per input row: ``doc_id``, ``text_hash`` (Spark's xxhash64 of
@@ -151,7 +175,8 @@ def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     without words have size 0 and link with nothing, so their group is their own
     id. Rows that repeat an id count as documents of their own. A missing id
     stays missing and is never a group's smallest unless the group has no other.
-    Other columns are ignored.
+    Other columns are ignored. ``block`` bounds how many classes with a common
+    n-gram meet in one task.
     """
     counts = ngram_counts(docs, text, n)
     rows = stored(_described(docs, doc_id, text, n, percent, counts), "ngram-sets")
@@ -179,11 +204,8 @@ def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     apart = places.drop("first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = stored(apart.join(mixed.select("gram"), "gram"), "ngram-apart")
-    x, y = (apart.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "place", "component"))) for side in "xy")
-    rest = x.join(y, "gram").where("x_component <> y_component and x_node < y_node").where(
-        close(col("x_size"), col("x_place"), col("y_size"), col("y_place"))
-    )
-    rest = rest.select(col("x_node").alias("a"), col("y_node").alias("b")).distinct().join(met, ["a", "b"], "left_anti").checkpoint()
+    rest = _met(apart, percent, block).where(close(col("x.size"), col("x.place"), col("y.size"), col("y.place")))
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(met, ["a", "b"], "left_anti").checkpoint()
     links = links.unionAll(stored(_verified(rest, classes, docs, doc_id, text, n, percent), "ngram-links"))
 
     member = classes.select("node", "digest", "doc_id").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))

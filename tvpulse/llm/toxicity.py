@@ -83,8 +83,8 @@ class Lexicon:
         return match
 
 
-def _by_term(rows: DataFrame, terms, least: float, most: int, z: float = 1.28) -> DataFrame:
-    """Each term's documents by label, and the lower end of its log odds ratio; the ``most`` best above ``least``."""
+def _by_term(rows: DataFrame, terms, least: float, z: float = 1.28) -> DataFrame:
+    """Each term's documents by label, and the lower end of its log odds ratio, for those above ``least``."""
     schema = "term string, toxic long, clean long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +109,22 @@ def _by_term(rows: DataFrame, terms, least: float, most: int, z: float = 1.28) -
     t, c = F.col("toxic") + 0.5, F.col("clean") + 0.5
     weight = F.log(t / c) + math.log((clean + 1) / (toxic + 1)) - z * F.sqrt(1 / t + 1 / c)
     counted = rows.select("text", "toxic").mapInArrow(count, schema).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    return counted.where("toxic > 1").withColumn("weight", weight).where(F.col("weight") >= least).orderBy(F.desc("weight"), "term").limit(most)
+    return counted.where("toxic > 1").withColumn("weight", weight).where(F.col("weight") >= least)
 
 
-def learn_terms(rows: DataFrame, least: float = 2.0, most: int = 50_000) -> Lexicon:
+def learn_terms(rows: DataFrame, least: float = 2.0, most: int | None = None) -> Lexicon:
     """A lexicon from documents ``text`` with ``toxic`` 0 or 1.
 
-    Terms are those whose log odds ratio is surely above ``least``; ``most``
-    bounds the lexicon's size. A phrase of a term and a neighbouring word is an
-    exception when clean documents hold it surely more often than toxic ones.
+    Terms are those whose log odds ratio is surely above ``least``, all of them
+    unless ``most`` asks for the heaviest only; the given documents bound their
+    number. A phrase of a term and a neighbouring word is an exception when clean
+    documents hold it surely more often than toxic ones.
     """
-    weights = {r["term"]: r["weight"] for r in _by_term(rows, lambda text: _terms(set(folded(text).split())), least, most).collect()}
+
+    def heaviest(terms: DataFrame) -> list:
+        return (terms if most is None else terms.orderBy(F.desc("weight"), "term").limit(most)).collect()
+
+    weights = {r["term"]: r["weight"] for r in heaviest(_by_term(rows, lambda text: _terms(set(folded(text).split())), least))}
     lexicon = Lexicon(weights)
     held: list = []
 
@@ -137,7 +142,7 @@ def learn_terms(rows: DataFrame, least: float = 2.0, most: int = 50_000) -> Lexi
         return out
 
     swapped = rows.select("text", (1 - F.col("toxic")).alias("toxic"))
-    lexicon.exceptions = tuple(r["term"] for r in _by_term(swapped, phrases, 0.0, most).collect()) if weights else ()
+    lexicon.exceptions = tuple(r["term"] for r in heaviest(_by_term(swapped, phrases, 0.0))) if weights else ()
     return lexicon
 
 
@@ -165,7 +170,7 @@ def _lesson(known: DataFrame, most: int) -> DataFrame:
     return kinds[0].unionByName(kinds[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lesson: int = 50_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lesson: int = 50_000, max_terms: int | None = None) -> DataFrame:
     """Each document's probability of being toxic, learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     One third of all documents is held out: those whose id, as text, has a
@@ -175,7 +180,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     Terms are learned from at most ``lesson`` toxic and ``lesson`` clean documents, so
     their labels are small enough to go to every task and no text is shuffled.
-    The curve is fitted to all labels that are not held out.
+    ``max_terms`` can bound the lexicon; by default it has no limit of its own. The curve is fitted
+    to all labels that are not held out.
 
     Returns ``doc_id``, ``text_hash`` (Spark's xxhash64 of the text), ``held_out``
     and ``score`` from 0 to 1, one row per input row. Missing and empty texts
@@ -188,7 +194,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = known.where(F.crc32(F.col("_id").cast("string")) % 3 != 1)
     rows = ready(docs).select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("text"), held_out.alias("held_out"))
     chosen = F.broadcast(_lesson(known, lesson))  # 16 bytes a row
-    lexicon = learn_terms(stored(rows.where("not held_out").join(chosen, "_id").select("text", "toxic"), "labelled-texts"))
+    lexicon = learn_terms(stored(rows.where("not held_out").join(chosen, "_id").select("text", "toxic"), "labelled-texts"), most=max_terms)
 
     @F.arrow_udf("double")
     def value(column: pa.Array) -> pa.Array:
