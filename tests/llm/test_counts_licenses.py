@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import base64
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tvpulse.llm.license_scan import NOTICES, find_licenses
-from tvpulse.llm.token_counts import TokenTree, count_after_edits, encoder, runs
+from tvpulse.llm.token_counts import TokenTree, count_after_edits, encoder, runs, with_token_runs
 
 #: Merged tokens of a vocabulary made up for these tests, besides the single bytes.
 MERGED = ["or", "wor", "word", " w", " word", "er", "  ", "it", "'s", "12", "..", "lo", "ng", "long", " x", "te", "ext", "xt", "é"]
@@ -18,7 +19,7 @@ PIECES = ["word", " ", "  ", "\n", "it's", "éà", "12", "...", " ", " x", "lon
 
 @pytest.fixture(scope="module")
 def ranks(tmp_path_factory) -> str:
-    """A rank file of single bytes and a few merged tokens."""
+    """A made-up rank file of single bytes and a few merged tokens."""
     tokens = [bytes([i]) for i in range(256)] + [t.encode() for t in MERGED]
     path = tmp_path_factory.mktemp("ranks") / "small.tiktoken"
     path.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
@@ -27,7 +28,7 @@ def ranks(tmp_path_factory) -> str:
 
 def test_tree_counts_equal_encoding_the_whole_text(monkeypatch, ranks):
     monkeypatch.setattr("tvpulse.llm.token_counts.RUN", 12)
-    encode, rng = encoder(ranks).encode_ordinary, random.Random(6)
+    encode, rng = encoder(Path(ranks).read_bytes()).encode_ordinary, random.Random(6)
     for _ in range(150):
         text = "".join(rng.choice(PIECES) for _ in range(rng.randrange(60)))
         assert "".join(runs(text)) == text
@@ -46,14 +47,34 @@ def test_counts_of_edited_rows(spark, ranks):
     edits = [(100, 4, "other"), (None, 1, "x"), (10**6, 5, " end"), (3, None, None)]
     rows = [(1, text, edits), (2, None, edits[:1]), (3, "abc", None), (None, "", [])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<at int, remove int, insert string>>").withColumn("tokens", F.lit(1))
-    got = {r["doc_id"]: r for r in count_after_edits(frame, ranks).collect()}
-    encode = encoder(ranks).encode_ordinary
+    first = count_after_edits(with_token_runs(frame, ranks), ranks)
+    got = {r["doc_id"]: r for r in first.collect()}
+    encode = encoder(Path(ranks).read_bytes()).encode_ordinary
     new = text[:100] + "other" + text[104:] + " end"
     assert got[1]["tokens"] == len(encode(new)) and got[1]["tokens_before"] == len(encode(text))
-    assert 0 < got[1]["encoded_chars"] < len(text) / 2
+    assert 0 < got[1]["encoded_chars"] < len(text) / 2 and got[1]["text"] == new
     assert got[2]["tokens"] == len(encode("other")) and got[3]["tokens"] == got[3]["tokens_before"] and got[None]["tokens"] == 0
 
 
+def test_stored_trees_serve_later_edits(spark, ranks, scratch):
+    text = "some words of a long text " * 400
+    with_token_runs(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks).write.parquet(f"{scratch}/0")
+    for i in range(3):
+        edit = F.expr(f"array(struct({500 * i} as at, 3 as remove, 'word word' as insert))")
+        count_after_edits(spark.read.parquet(f"{scratch}/{i}").withColumn("edits", edit), ranks).write.parquet(f"{scratch}/{i + 1}")
+        text = text[: 500 * i] + "word word" + text[500 * i + 3 :]
+        got = spark.read.parquet(f"{scratch}/{i + 1}").first()
+        assert got["text"] == text and got["tokens"] == len(encoder(Path(ranks).read_bytes()).encode_ordinary(text))
+        assert 0 < got["encoded_chars"] < 4000
+
+
+def test_millions_of_spaces_and_letters_are_counted(spark, ranks):
+    rows = [(1, " " * 3_000_000), (2, "a" + "\n" * 2_000_000 + "b"), (3, "x" * 1_000_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["n"] for r in with_token_runs(frame, ranks).selectExpr("doc_id", "aggregate(token_runs, 0L, (n, r) -> n + r.tokens) as n").collect()}
+    assert got == {1: 1_500_000, 2: 2_000_002, 3: 1_000_000}  # two spaces are a token of this vocabulary
+
+
 def test_every_notice_is_found_where_it_stands(spark):
     rng = random.Random(8)
     rows, want = [], set()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tvpulse.llm import neighbours, sharding
 from tvpulse.llm.neighbours import nearest
 from tvpulse.llm.sharding import shard_documents
-from tvpulse.llm.site_trust import judge_pages
+from tvpulse.llm.site_trust import judge_pages, spread_trust
 
 
 def _vectors():
@@ -92,6 +92,36 @@ def test_rules_and_links_judge_pages(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_sites_under_a_shared_domain_do_not_affect_each_other(spark):
+    bad = _page(["http://x.net/es/1"])
+    shared = ["co.uk", "github.io", "gov.br:8080"]
+    rows = [(i, f"http://spam.{s}/", bad) for i, s in enumerate(shared)] + [(10 + i, f"http://good.{s}/", "") for i, s in enumerate(shared)]
+    rows += [(20, "http://x.net/es/1", None), (21, "http://shop.spam.co.uk/", ""), (22, "http://10.0.0.1/", bad), (23, "http://11.0.0.1/", "")]
+    got = {r["page_id"]: r["verdict"] for r in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i for i, v in got.items() if v == "block"} == {0, 1, 2, 20, 21, 22}
+
+
+def test_trust_equals_plain_personalised_pagerank(spark):
+    rng = random.Random(5)
+    links = {(a, b): rng.randint(1, 3) for a in "abcdefgh" for b in "abcdefgh" if a != b and rng.random() < 0.35}
+    seeds = {"a": (3, 0), "b": (1, 1), "h": (0, 4)}
+    start = {k: {s: n[k] / sum(x[k] for x in seeds.values()) for s, n in seeds.items()} for k in (0, 1)}
+    want = [dict(start[0]), dict(start[1])]
+    for _ in range(12):
+        for k in (0, 1):
+            new = {s: 0.15 * v for s, v in start[k].items()}
+            for (a, b), n in links.items():
+                a, b = (b, a) if k else (a, b)
+                out = sum(m for (x, y), m in links.items() if (y if k else x) == a)
+                new[b] = new.get(b, 0) + 0.85 * want[k].get(a, 0) * n / out
+            want[k] = new
+    frame = spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, pages long")
+    got = spread_trust(frame, spark.createDataFrame([(s, *n) for s, n in seeds.items()], "host string, trust long, distrust long")).collect()
+    assert len(got) == 8
+    for r in got:
+        assert r["trust"] == pytest.approx(want[0].get(r["host"], 0)) and r["distrust"] == pytest.approx(want[1].get(r["host"], 0))
+
+
 def test_best_fit_decreasing_uses_the_tightest_shard():
     rng = random.Random(3)
     for _ in range(50):

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvpulse.llm.tables import ready
+from tvpulse.llm.tables import ready, stored
 
 #: Permitted sequence lengths in tokens.
 LENGTHS = (2048, 4096, 8192, 16384)
@@ -78,6 +78,7 @@ def pack_documents(
     size: Column | None = None,
     lengths: Sequence[int] = LENGTHS,
     group_tokens: int = 1 << 26,
+    group_rows: int = 1 << 20,
 ) -> DataFrame:
     """Assign every token of every document to a training sequence.
 
@@ -89,17 +90,19 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``start`` and ``size`` (its tokens in the
     document), ``sequence_id``, ``place`` (its first token in the sequence) and
     ``sequence_length``. Rows that repeat an id are packed as documents of their
-    own. Pieces are spread by hash over groups of about ``group_tokens`` tokens
+    own. Pieces are spread over groups of about ``group_tokens`` tokens, and ``group_rows`` pieces at most,
     that are packed independently, so a task's memory doesn't grow with the
-    input; only sizes are shuffled, no texts.
+    input or with one id; only sizes are shuffled, no texts.
     """
     longest = max(lengths)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else size
     sized = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), size.cast("long").alias("total")).where("total > 0")
-    groups = int((sized.agg(F.sum("total")).first()[0] or 0) // group_tokens + 1)
-    pieces = sized.select("doc_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(longest).cast("long"))).alias("start"))
-    pieces = pieces.select(
-        "doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).cast("long").alias("size"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("group")
+    sized = stored(sized.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+    tokens, parts = sized.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum(F.ceil(F.col("total") / longest)), F.lit(0))).first()
+    groups = max(tokens // group_tokens, 2 * parts // group_rows) + 1
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(longest).cast("long"))).alias("start")
+    pieces = sized.select("doc_id", "total", "row", starts).select(
+        "doc_id", "start", F.least(F.col("total") - F.col("start"), F.lit(longest)).cast("long").alias("size"), F.pmod(F.xxhash64("row", "start"), F.lit(groups)).alias("group")
     )
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:

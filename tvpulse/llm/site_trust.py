@@ -22,6 +22,14 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+#: Domains under which anyone can have a site: those of hosting services, and second-level names of countries by rule.
+SHARED_DOMAINS = (
+    "appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "fandom.com", "firebaseapp.com", "github.io", "gitlab.io", "herokuapp.com",
+    "livejournal.com", "neocities.org", "netlify.app", "pages.dev", "readthedocs.io", "s3.amazonaws.com", "sourceforge.io", "substack.com", "tumblr.com",
+    "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com", "workers.dev",
+)
+_COUNTRY_SHARED = r"^(ac|co|com|ed|edu|gen|go|gob|gov|gouv|gv|id|in|info|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch|web)\.[a-z][a-z](:[0-9]+)?$"
+_ADDRESS = r"^(\[.*|[0-9]+(\.[0-9]+){3}(:[0-9]+)?)$"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,11 +53,12 @@ def matched_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return rule, verdict
 
 
-def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
+def host_links(pages: DataFrame, html: str = "html", shared: Sequence[str] = SHARED_DOMAINS) -> DataFrame:
     """Links between hosts, ``source`` to ``target``, with the number of pages that have them.
 
     Besides the links in the pages, each host and the domain right above it refer
-    to each other, down to domains of two names, since one owner runs both.
+    to each other, since one owner runs both. That ends below public suffixes: names like
+    ``co.uk``, domains of one name and the ``shared`` domains. Numeric addresses have no domain.
     """
     linked = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(F.regexp_extract_all(html, F.lit(_LINK), F.lit(1)))).alias("target"))
     linked = linked.select("source", F.translate("target", _UPPER, _LOWER).alias("target"))
@@ -57,8 +66,9 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     names = pages.select("host").distinct().unionAll(linked.select("target")).distinct()
     parts = F.split("host", r"\.")
     chain = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    steps = names.where(F.size(parts) > 2).select(F.explode(F.arrays_zip(F.slice(chain, 1, F.size(chain) - 1).alias("a"), F.slice(chain, 2, F.size(chain)).alias("b"))).alias("s"))
+    steps = names.where((F.size(parts) > 2) & ~F.col("host").rlike(_ADDRESS)).select(F.explode(F.arrays_zip(F.slice(chain, 1, F.size(chain) - 1).alias("a"), F.slice(chain, 2, F.size(chain)).alias("b"))).alias("s"))
     steps = steps.select(F.col("s.a").alias("a"), F.col("s.b").alias("b")).distinct()
+    steps = steps.where(~F.col("b").rlike(_COUNTRY_SHARED) & ~F.col("b").isin(*shared))
     owned = steps.select(F.col("a").alias("source"), F.col("b").alias("target")).unionAll(steps.select("b", "a"))
     return linked.unionAll(owned.withColumn("pages", F.lit(1).cast("long"))).groupBy("source", "target").agg(F.sum("pages").alias("pages"))
 
@@ -95,13 +105,14 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
     return scores.groupBy("host").agg(part("trust"), part("distrust"))
 
 
-def judge_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", rules: Sequence[tuple[str, str, str]] = RULES, ratio: float = 1.0) -> DataFrame:
+def judge_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", rules: Sequence[tuple[str, str, str]] = RULES, ratio: float = 1.0, shared: Sequence[str] = SHARED_DOMAINS) -> DataFrame:
     """Allow or block every page.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, or null),
     ``verdict``, and the host's ``trust`` and ``distrust``. A page without a rule is
     blocked if its host's distrust exceeds ``ratio`` times its trust, so hosts
-    about which nothing is known are allowed. Missing urls have an empty host
+    about which nothing is known are allowed. Sites under one of the ``shared`` domains don't
+    affect each other. Missing urls have an empty host
     and path; missing pages have no links; repeated rows are judged each.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
@@ -111,7 +122,7 @@ def judge_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", ht
     seeds = judged.where("verdict is not null").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("trust"), F.count_if(F.col("verdict") == "block").alias("distrust")
     )
-    known = spread_trust(host_links(rows), seeds)
+    known = spread_trust(host_links(rows, shared=shared), seeds)
     trust, distrust = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("trust", "distrust"))
     own = F.when(distrust > ratio * trust, "block").otherwise("allow")
     return judged.join(known, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))

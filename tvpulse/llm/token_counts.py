@@ -4,6 +4,9 @@ A document's text is cut into runs of pre-tokens, and a segment tree holds the
 characters and tokens of each run and their sums. An edit descends the tree to
 the runs it touches, encodes only those again and updates the sums above them.
 
+The runs' sizes are stored with the text, so the next edits start from them and
+the text is never encoded as a whole again.
+
 Runs begin at a single space between two other characters. No pre-token of the
 byte-pair vocabularies crosses such a place, so the runs' counts add up
 exactly. Where an edit destroys such a place, the neighbouring run is encoded
@@ -13,6 +16,7 @@ along with it.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -25,15 +29,18 @@ from tvpulse.llm.tables import ready
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters in a run, about.
 RUN = 1024
+#: Longer white space, and longer words, are encoded in parts of so many characters; the tokenizer fails on millions.
+LONGEST = 20_000
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+_RUNS = "array<struct<chars int, tokens int>>"
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str):
-    """The tokenizer of a rank file: one token in base64 and its rank on each line."""
+def encoder(content: bytes):
+    """The tokenizer of a rank file's content: one token in base64 and its rank on each line."""
     import tiktoken
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line.strip())}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -44,22 +51,32 @@ def parts_at(text: str, at: int) -> bool:
 
 def runs(text: str) -> list[str]:
     """The text in runs of about ``RUN`` characters; longer where no cut is possible."""
-    cuts, at = [0], RUN
-    while 0 < (at := text.find(" ", at)) < len(text) - 1:
-        if parts_at(text, at):
-            cuts.append(at)
-            at += RUN
-        else:
-            at += 1
+    cuts = [0]
+    while cut := _CUT.search(text, cuts[-1] + RUN):
+        cuts.append(cut.start())
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
 
 
+def token_count(encode, run: str) -> int:
+    """The number of tokens of a run."""
+    if len(run) <= LONGEST:
+        return len(encode(run))
+    cuts = [0]
+    for part in re.finditer(r"\s+|\S+", run):
+        cuts += range(part.start() + LONGEST, part.end(), LONGEST)
+    return sum(len(encode(run[a:b])) for a, b in zip(cuts, [*cuts[1:], len(run)], strict=True))
+
+
 class TokenTree:
-    """Sums of characters and tokens over a text's runs; node i stands above nodes 2i and 2i + 1."""
+    """Sums of characters and tokens over a text's runs; node i stands above nodes 2i and 2i + 1.
+
+    Known ``leaves`` are taken over if they are as long as the text; else it is encoded.
+    """
 
-    def __init__(self, text: str, count):
+    def __init__(self, text: str, count, leaves: list[tuple[int, int]] | None = None):
         self.text, self._count, self.encoded = text, count, 0
-        self._build([(len(r), self._tokens(r)) for r in runs(text)])
+        known = leaves and sum(chars for chars, _ in leaves) == len(text)
+        self._build(leaves if known else [(len(r), self._tokens(r)) for r in runs(text)])
 
     def _tokens(self, run: str) -> int:
         self.encoded += len(run)
@@ -80,6 +97,11 @@ class TokenTree:
     def tokens(self) -> int:
         return self.sums[1][1]
 
+    @property
+    def leaves(self) -> list[tuple[int, int]]:
+        """Characters and tokens of each run."""
+        return [x for x in self.sums[self.size :] if x[0]]
+
     def _find(self, at: int) -> tuple[int, int]:
         """The leaf that holds character ``at``, and where it begins."""
         node, start = 1, 0
@@ -117,32 +139,60 @@ class TokenTree:
             low, high = low // 2, high // 2
 
 
+def _arrow_runs(trees: list[TokenTree]) -> pa.Array:
+    leaves = [[{"chars": c, "tokens": t} for c, t in tree.leaves] for tree in trees]
+    return pa.array(leaves, pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())])))
+
+
+def with_token_runs(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Add ``token_runs``, the characters and tokens of each run of the text, to be stored with it.
+
+    The runs' tokens add up to the document's. ``ranks`` is the path of a tokenizer's
+    rank file, which the driver reads and sends along. Missing and empty texts have no runs. White space
+    or words of more than ``LONGEST`` characters are encoded in parts.
+    """
+    with open(ranks, "rb") as file:
+        content = file.read()
+
+    @F.arrow_udf(_RUNS)
+    def count(texts: pa.Array) -> pa.Array:
+        encode = encoder(content).encode_ordinary
+        return _arrow_runs([TokenTree(value or "", lambda run: token_count(encode, run)) for value in texts.to_pylist()])
+
+    return ready(docs).withColumn("token_runs", count(F.col(text).cast("string")))
+
+
 def count_after_edits(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", edits: str = "edits") -> DataFrame:
-    """Token counts before and after each document's edits.
+    """Apply edits to documents with ``token_runs`` and count their tokens, encoding only what the edits touch.
 
     ``edits`` is an array of ``at``, ``remove`` and ``insert``, applied in order, each to the
-    text that the one before left. ``ranks`` is the path of a tokenizer's rank
-    file, which every worker must be able to open.
+    text that the one before left.
 
-    Returns ``doc_id``, ``tokens_before``, ``tokens``, ``chars`` (of the new text) and
-    ``encoded_chars`` (what the edits made it encode again), one row per input row.
-    A missing text counts as empty, and missing edits, or missing parts of them,
-    change nothing. Edits beyond the text's end append.
+    Returns ``doc_id``, the new ``text`` and ``token_runs``, from which the next edits can start,
+    ``tokens_before``, ``tokens``, ``chars`` and ``encoded_chars`` (what the edits made it encode), one row per
+    input row. A missing text counts as empty, and missing edits, or missing parts of them,
+    change nothing. Edits beyond the text's end append. Missing runs, and runs of
+    another text's length, are counted anew.
     """
-
-    @F.arrow_udf("tokens_before long, tokens long, chars long, encoded_chars long")
-    def follow(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        encode = encoder(ranks).encode_ordinary
-        rows = []
-        for value, steps in zip(texts.to_pylist(), changes.to_pylist(), strict=True):
-            tree = TokenTree(value or "", lambda run: len(encode(run)))
-            before, tree.encoded = tree.tokens, 0
+    with open(ranks, "rb") as file:
+        content = file.read()
+
+    @F.arrow_udf(f"text string, token_runs {_RUNS}, tokens_before long, tokens long, chars long, encoded_chars long")
+    def follow(texts: pa.Array, held: pa.Array, changes: pa.Array) -> pa.Array:
+        encode = encoder(content).encode_ordinary
+        trees, before = [], []
+        for value, leaves, steps in zip(texts.to_pylist(), held.to_pylist(), changes.to_pylist(), strict=True):
+            tree = TokenTree(value or "", lambda run: token_count(encode, run), [(x["chars"], x["tokens"]) for x in leaves or []])
+            before.append(tree.tokens)
             for step in steps or []:
                 if step and step["at"] is not None:
                     tree.edit(step["at"], step["remove"] or 0, step["insert"] or "")
-            rows.append((before, tree.tokens, len(tree.text), tree.encoded))
-        columns = zip(*rows, strict=True) if rows else [()] * 4
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["tokens_before", "tokens", "chars", "encoded_chars"])
-
-    counted = ready(docs).select(F.col(doc_id).alias("doc_id"), follow(F.col(text).cast("string"), F.col(edits)).alias("c"))
-    return counted.select("doc_id", "c.*")
+            trees.append(tree)
+        numbers = (before, [t.tokens for t in trees], [len(t.text) for t in trees], [t.encoded for t in trees])
+        return pa.StructArray.from_arrays(
+            [pa.array([t.text for t in trees], pa.string()), _arrow_runs(trees), *(pa.array(n, pa.int64()) for n in numbers)],
+            ["text", "token_runs", "tokens_before", "tokens", "chars", "encoded_chars"],
+        )
+
+    edited = follow(F.col(text).cast("string"), F.col("token_runs"), F.col(edits))
+    return ready(docs).select(F.col(doc_id).alias("doc_id"), edited.alias("c")).select("doc_id", "c.*")
