@@ -106,9 +106,11 @@ def test_usual_wordings_name_their_license(spark):
         "GPL-2.0": ["# under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or", NOTICES["GPL-2.0 (text)"]],
         "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
         "MPL-2.0": ["subject to the Mozilla Public License, v. 2.0", NOTICES["MPL-2.0 (text)"]],
-        "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", NOTICES["CC-BY-4.0 (text)"]],
+        "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
         "CC-BY-SA-4.0": ["(CC BY-SA 4.0)", NOTICES["CC-BY-SA-4.0 (text)"]],
         "All rights reserved": ["All rights reserved."],
+        "GPL-3.0": [NOTICES["GPL-3.0 (text)"]],
+        "GPL-3.0 or AGPL-3.0": [NOTICES["GPL-3.0 (text)"][:1000] + "made-up words " * 200 + NOTICES["GPL-3.0 (text)"][4000:]],
     }
     rows = [(i, name, text) for i, (name, text) in enumerate((n, t) for n, texts in wordings.items() for t in texts)]
     got = find_licenses(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvpulse.llm.license_texts import notices
+from tvpulse.llm.license_texts import SIMILAR_TEXTS, notices
 from tvpulse.llm.tables import ready, utf8
 from tvpulse.llm.words import distinct, joined, words
 
@@ -28,6 +28,8 @@ from tvpulse.llm.words import distinct, joined, words
 NOTICES = notices()
 BANDS = 32
 _SHINGLE = 2
+#: Percent of a text that a copy must hold to be told from similar licenses.
+_SURE = 98
 #: Texts searched at once.
 _TEXTS = 64
 _MOST = np.uint64((1 << 64) - 1)
@@ -153,14 +155,15 @@ def _in_texts(texts: list[bytes | None], known: list[Notice], signatures: dict,
             spoken = [i for i, word in enumerate(texts[text].split()) if word.translate(None, _MARKS)]
             for _, held, name, places in sorted(_best(hits, len(own)), key=lambda h: (h[2], h[3][0])):
                 first, last = spoken[places[0]], spoken[places[-1] + _SHINGLE - 1]
-                yield text, name, first, last - first + 1, held
+                yield text, name if held >= _SURE else SIMILAR_TEXTS.get(name, name), first, last - first + 1, held
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Every place where a document holds at least ``percent`` of a notice's two-word shingles.
 
     Returns ``doc_id``, ``license``, ``first_word`` (from 0), ``words`` and ``contained`` (percent).
-    Where notices share most of their words, only the one found most fully is reported.
+    Where notices share most of their words, only the one found most fully is reported. A changed copy of a
+    text that resembles another license's is reported under both names.
     Words are compared with A-Z lower-cased and without ASCII punctuation. Notices of fewer than two words can't
     be found; missing and empty texts hold none; repeated rows are reported each.
     """

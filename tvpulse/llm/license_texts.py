@@ -33,6 +33,8 @@ _SHORT = {
     "MPL": ["Mozilla Public License"],
     "CC0-1.0": ["CC0 1.0"],
 }
+#: Full texts that close relatives without a text of their own resemble, and what a copy with changes is called.
+SIMILAR_TEXTS = {"GPL-3.0 (text)": "GPL-3.0 or AGPL-3.0 (text)", "CC-BY-SA-4.0 (text)": "CC-BY-SA-4.0 or CC-BY-4.0 (text)"}
 #: Names that are no SPDX identifiers.
 _GENERAL = {"All rights reserved", "AGPL", "BSD", "GPL", "LGPL", "MPL"}
 
