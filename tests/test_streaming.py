@@ -97,3 +97,21 @@ def test_a_later_call_takes_in_new_files_only(spark, small_root, scratch):
     got = rows_of(streams.streaming_top_keywords(spark, scratch))
     assert got == rows_of(search.user_period_top_keywords(spark, small_root))
     assert len([x for x in os.listdir(f"{work.removeprefix('file:')}/checkpoint/commits") if x.isdigit()]) == 2
+
+
+def test_a_snapshot_by_day_holds_only_the_days_that_new_batches_touch(spark, scratch):
+    from tvpulse.streaming.incremental import compact, read_sink
+
+    sink, schema = f"{scratch}/sink", jobs.DAILY_SEARCH_PARTIAL_SCHEMA
+    want = {}
+    for batch, days in enumerate([["2022-06-01", "2022-06-02"], ["2022-06-02"], ["2022-06-01", "2022-06-03"], ["2022-06-03"]]):
+        rows = spark.createDataFrame([(d, "a", "u", 1 + batch) for d in days], "day string, keyword string, user_id string, searches long")
+        rows.selectExpr("date(day) as day", "keyword", "user_id", "searches").write.parquet(f"{sink}/batch_id={batch}")
+        for d in days:
+            want[d] = want.get(d, 0) + 1 + batch
+        if batch != 2:
+            assert compact(spark, sink, schema, jobs.merge_daily_searches, by="day")
+        got = jobs.merge_daily_searches(read_sink(spark, sink, schema, by="day")).collect()
+        assert {str(r["day"]): r["searches"] for r in got} == want
+    held = {n: sorted(x for x in os.listdir(f"{sink}__snapshots/upto={n}") if x.startswith("day")) for n in (0, 1, 3)}
+    assert held == {0: ["day=2022-06-01", "day=2022-06-02"], 1: ["day=2022-06-02"], 3: ["day=2022-06-01", "day=2022-06-03"]}

@@ -7,6 +7,7 @@ resolved here) or from the curated keyword list.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tvpulse.config import BATCH_SIZE, DEFAULT_PERIODS, MAX_KEYWORDS, PeriodPair
 from tvpulse.operators import classify as cls
-from tvpulse.operators import related
+from tvpulse.operators import demand, interests, related, sessions
 from tvpulse.operators import search as ops
 from tvpulse.operators.checks import require_columns
 from tvpulse.operators.warehouse import SEARCH_FACT_COLUMNS
@@ -287,3 +288,26 @@ def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Ten titles for every user that are related to what the user searched, but were not searched yet."""
     titled = checkpointed(related.user_titles(raw_search(spark, root)))
     return related.suggested_titles(titled, related.related_titles(titled))
+
+
+def search_sessions(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Each user's sittings: how long they search and how they refine what they type."""
+    return sessions.search_sessions(raw_search(spark, root), minutes)
+
+
+def user_genre_profiles(spark: SparkSession, root: str, periods: PeriodPair = DEFAULT_PERIODS, output: str | None = None) -> DataFrame:
+    """Write each user's genre shares before and after, from all searches rather than the top keyword."""
+    out = output or output_dir(spark, f"user_genre_profiles/{periods.label}", root)
+    rows = rows_in_range(raw_search(spark, root), min(periods.before.start, periods.after.start), max(periods.before.end, periods.after.end))
+    write_parquet(interests.genre_profiles(rows, classifier_genres(spark, root), periods), out)
+    return spark.read.parquet(out)
+
+
+def conflicting_title_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Titles to which the classifier gave different genres, for an editor to settle."""
+    return interests.conflicting_genres(cls.salvaged_records(model_responses(spark, root)), raw_search(spark, root))
+
+
+def title_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2022, 7, 25)) -> DataFrame:
+    """Searches of each title in the week from ``start`` and what was expected before."""
+    return demand.weekly_forecast(demand.title_days(raw_search(spark, root)), start)

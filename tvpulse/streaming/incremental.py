@@ -21,10 +21,12 @@ append-only outputs keep their batch folders.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tvpulse.sources.lake import list_dir
 from tvpulse.sources.sinks import write_parquet
 
 BatchFn = Callable[[DataFrame], dict[str, DataFrame]]
@@ -82,8 +84,6 @@ Merge = Callable[[DataFrame], DataFrame]
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Ids of the batch folders under a sink whose write completed."""
-    from tvpulse.sources.lake import list_dir
-
     ids = []
     for name in list_dir(spark, path):
         if name.startswith("batch_id=") and "_SUCCESS" in list_dir(spark, f"{path}/{name}"):
@@ -92,8 +92,6 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    from tvpulse.sources.lake import list_dir
-
     done = [
         int(n.split("=", 1)[1])
         for n in list_dir(spark, f"{path}__snapshots")
@@ -102,34 +100,54 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return max(done) if done else None
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _snapshot(spark: SparkSession, path: str, schema: T.StructType, by: str | None, values: list[str] | None = None) -> DataFrame | None:
+    """The rows of the newest snapshot, or, for sinks compacted ``by`` a column, of each value's newest one."""
+    folder, upto = f"{path}__snapshots", _latest_snapshot(spark, path)
+    if upto is None:
+        return None
+    if by is None:
+        return spark.read.schema(schema).parquet(f"{folder}/upto={upto}")
+    newest: dict[str, str] = {}
+    for name in sorted(list_dir(spark, folder), key=lambda n: int(n.split("=", 1)[1])):
+        parts = list_dir(spark, f"{folder}/{name}")
+        if "_SUCCESS" in parts:
+            newest |= {p: f"{folder}/{name}/{p}" for p in parts if p.startswith(f"{by}=")}
+    wanted = [place for part, place in newest.items() if values is None or part.split("=", 1)[1] in values]
+    return spark.read.schema(schema).option("basePath", folder).parquet(*wanted) if wanted else None
+
+
+def _sink_parts(spark: SparkSession, path: str, batches: list[int], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in batches])
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType, by: str | None = None) -> DataFrame:
     """The sink's rows so far: newest snapshot plus later complete batches; empty and typed if none."""
-    cols = [f.name for f in schema.fields]
     upto = _latest_snapshot(spark, path)
     newer = [b for b in _batch_ids(spark, path) if upto is None or b > upto]
-    parts = [spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in newer]).select(*cols)] if newer else []
-    if upto is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{path}__snapshots/upto={upto}").select(*cols))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts = [_sink_parts(spark, path, newer, schema)] if newer else []
+    held = _snapshot(spark, path, schema, by)
+    parts += [held] if held is not None else []
+    return reduce(DataFrame.unionByName, [p.select(*schema.names) for p in parts]) if parts else spark.createDataFrame([], schema)
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Merge, min_batches: int = 1) -> bool:
+def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Merge, min_batches: int = 1, by: str | None = None) -> bool:
     """Write a new snapshot when at least ``min_batches`` complete batches follow the newest one.
 
     ``merge`` must map rows of ``schema`` to rows of ``schema`` (for instance,
     re-summing partial counts by key), so snapshots can be merged again. Use it
     for keyed partials: each snapshot holds one row per key, not the history.
+
+    With ``by``, a date column of the key, a snapshot holds only the days that the new batches
+    touch. Other days stay where they are, so the work doesn't grow with the history.
     """
     upto = _latest_snapshot(spark, path)
     newer = [b for b in _batch_ids(spark, path) if upto is None or b > upto]
     if len(newer) < max(1, min_batches):
         return False
-    cols = [f.name for f in schema.fields]
-    parts = [spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in newer]).select(*cols)]
-    if upto is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{path}__snapshots/upto={upto}").select(*cols))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    write_parquet(merge(rows).select(*cols), f"{path}__snapshots/upto={newer[-1]}")
+    rows = _sink_parts(spark, path, newer, schema)
+    touched = [str(r[0]) for r in rows.select(by).distinct().collect()] if by else None  # one value a day
+    held = _snapshot(spark, path, schema, by, touched)
+    if held is not None:
+        rows = rows.select(*schema.names).unionByName(held.select(*schema.names))
+    write_parquet(merge(rows).select(*schema.names), f"{path}__snapshots/upto={newer[-1]}", partition_by=[by] if by else ())
     return True

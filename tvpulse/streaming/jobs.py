@@ -151,8 +151,8 @@ def _stream_daily(spark, folder, workdir, pattern, max_files, compact_every=COMP
     stream = viewing_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_partials"}
     run_incremental(stream, _daily_partials, sinks, f"{workdir}/checkpoint")
-    compact(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, merge_daily, min_batches=compact_every)
-    return read_sink(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA)
+    compact(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, merge_daily, min_batches=compact_every, by="event_date")
+    return read_sink(spark, sinks["daily"], DAILY_PARTIAL_SCHEMA, by="event_date")
 
 
 def finish_daily(partials: DataFrame) -> DataFrame:
@@ -244,8 +244,8 @@ def stream_keyword_daily_searches(
     stream = search_stream(spark, folder, pattern, max_files, source)
     sinks = {"daily": f"{workdir}/daily_search_partials"}
     run_incremental(stream, _daily_search_partials, sinks, f"{workdir}/checkpoint")
-    compact(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, merge_daily_searches, min_batches=COMPACT_EVERY)
-    partials = read_sink(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA)
+    compact(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, merge_daily_searches, min_batches=COMPACT_EVERY, by="day")
+    partials = read_sink(spark, sinks["daily"], DAILY_SEARCH_PARTIAL_SCHEMA, by="day")
     return partials.groupBy("day", "keyword").agg(
         F.sum("searches").cast("bigint").alias("searches"),
         F.count_distinct("user_id").cast("bigint").alias("users"),
