@@ -37,6 +37,20 @@ def test_mart_laws(spark, mid_root):
     assert sum(r["contracts"] for r in report) == viewing.content_fact_frame(spark, mid_root).count()
 
 
+def test_views_and_counts_follow_the_facts(spark, small_root):
+    content, trend = viewing.content_fact_frame(spark, small_root).collect(), search.search_fact_frame(spark, small_root).collect()
+    view = warehouse.analytics_search_behavior(spark, small_root)
+    assert view.columns == ["user_id", "keyword_before", "keyword_after", "category_before", "category_after", "trending_type", "previous"]
+    assert sorted(map(tuple, view.collect())) == sorted(tuple(r[c] for c in view.columns) for r in trend)
+    counts = {tuple(r) for r in warehouse.fact_row_counts(spark, small_root).collect()}
+    assert counts == {("fact_content_interactions", len(content)), ("fact_search_behavior", len(trend))} and content and trend
+
+
+def test_the_written_genre_mapping_equals_the_resolved_genres(spark, small_root):
+    written = search.genre_mapping_from_responses(spark, small_root)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, search.resolved_keyword_genres(spark, small_root).collect()), key=str)
+
+
 def test_command_line_runs_a_job(spark, small_root, scratch, capsys):
     from tvpulse.__main__ import main
 

@@ -125,8 +125,8 @@ def shard_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.unhex(F.md5(value)).alias("digest"),
     )
     rows = stored(rows, "shard-rows")
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    total, count = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
+    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"), F.count("*").alias("held"))
+    total, count, held = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
 
     fine = F.pmod(F.xxhash64("digest"), F.lit(FINE_SHARE)) == 0
     unit = F.when(fine, F.lit(max(1, total // shards // FINE))).otherwise(F.lit(max(1, total // shards // COARSE)))
@@ -144,7 +144,8 @@ def shard_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = docs.sparkSession.createDataFrame([(p["piece"], s) for p, s in zip(pieces, places, strict=True)], "piece string, shard int")
     rows = rows.join(groups.join(placed, "piece").select("digest", "shard"), "digest").drop("digest")
 
-    spread = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(count // (shards * rows_per_task) + 1)))
+    # One shard can hold most rows, all copies of a text or without an id.
+    spread = rows.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(held // rows_per_task + 1)))
     spread = stored(spread, "shard-places")
     before = F.sum("held").over(Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     first = spread.groupBy("shard", "part").agg(F.count("*").alias("held")).select("shard", "part", F.coalesce(before, F.lit(0)).alias("first"))
