@@ -189,7 +189,8 @@ def drop_repeated_lines(
     lines = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1
     unchanged = F.struct(whole.alias("text"), lines.cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
     loses = may_lose_lines(F.xxhash64(F.col("row")[doc_id]))
-    together = rows.where(loses).join(dropped, F.col("row")[doc_id].eqNullSafe(F.col("id")), "left")
+    # Always joined by shuffling, so that small and large inputs follow the same plan.
+    together = rows.where(loses).join(dropped.hint("merge"), F.col("row")[doc_id].eqNullSafe(F.col("id")), "left")
     # Declared to vary, since a filter on its result would otherwise run it twice.
     changed = together.select("row", rewritten.asNondeterministic()(F.col("row")[text].cast("string"), F.col("lines")).alias("deduplicated"))
     out = changed.unionAll(rows.where(~loses).select("row", unchanged.alias("deduplicated")))
