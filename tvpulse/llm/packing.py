@@ -96,8 +96,8 @@ def pack_documents(
     """
     longest = max(lengths)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else size
-    sized = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), size.cast("long").alias("total")).where("total > 0")
-    sized = stored(sized.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+    sized = ready(docs).select(F.col(doc_id).cast("long").alias("doc_id"), size.cast("long").alias("total"), F.monotonically_increasing_id().alias("row"))
+    sized = stored(sized, "document-sizes").where("total > 0")  # a filter before would compute sizes twice
     tokens, parts = sized.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum(F.ceil(F.col("total") / longest)), F.lit(0))).first()
     groups = max(tokens // group_tokens, 2 * parts // group_rows) + 1
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(longest).cast("long"))).alias("start")
