@@ -67,6 +67,8 @@ def test_texts_come_back_from_their_pieces(spark):
     rows += [(None, "no id"), (3, "again"), (3, "again"), (70, None), (71, ""), (72, " " * 300_000 + "end"), (73, "long text. " * 200_000)]
     got = decode_pieces(encode_texts(_frame(spark, rows), MODEL), MODEL).collect()
     assert Counter((r["doc_id"], r["decoded"]) for r in got) == Counter((i, t or "") for i, t in rows)
+    both = encode_texts(_frame(spark, rows), MODEL, decode=True).collect()
+    assert Counter((r["doc_id"], r["decoded"], tuple(r["ids"])) for r in both) == Counter((r["doc_id"], r["decoded"], tuple(r["ids"])) for r in got)
     for r in got:
         assert len(r["ids"]) == len(r["begins"]) == len(r["ends"])
         assert r["begins"][1:] == r["ends"][:-1] and (not r["ids"] or (r["begins"][0], r["ends"][-1]) == (0, len(r["decoded"].encode())))

@@ -179,36 +179,41 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
 
 
-def encode_texts(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
     """Encode whole texts with the SentencePiece model file ``model``, without begin or end marks.
 
     Returns one row per input row: ``doc_id``, ``ids``, and ``begins`` and ``ends``, the bytes of
     the UTF-8 text that each piece stands for. The ids equal those of the
     sentencepiece library. Missing and empty texts have no pieces; repeated rows
-    and ids are encoded each; other columns are ignored.
+    and ids are encoded each; other columns are ignored. With ``decode`` there is also ``decoded``, the
+    text that the ids give back, from the same pass.
 
     The driver reads the model file and sends it along, so workers need no copy.
     """
     with open(model, "rb") as file:
         content = file.read()
 
+    names = ["doc_id", "ids", "begins", "ends"] + ["decoded"] * decode
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(content)
         for batch in batches:
-            start, size, rows = 0, 0, []
+            start, size, rows, back = 0, 0, [], []
             texts = utf8(batch.column(1))
             for i, value in enumerate(texts, 1):
-                rows.append(pieces.encode(value or b""))
+                found = pieces.encode(value or b"")
+                rows.append(found)
+                if decode:
+                    back.append(pieces.decode(found[0].tolist()) if len(found[0]) else "")
                 size += len(value or b"")
                 if size >= _ROWS or i == len(texts):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(start, i - start), *(_lists(list(c)) for c in zip(*rows, strict=True))], ["doc_id", "ids", "begins", "ends"]
-                    )
-                    start, size, rows = i, 0, []
+                    columns = [batch.column(0).slice(start, i - start), *(_lists(list(c)) for c in zip(*rows, strict=True))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(back, pa.string())] if decode else columns, names)
+                    start, size, rows, back = i, 0, [], []
 
     rows = ready(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>, begins array<int>, ends array<int>")
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * decode)
 
 
 def decode_pieces(pieces: DataFrame, model: str, ids: str = "ids") -> DataFrame:
