@@ -39,6 +39,17 @@ def test_common_lines_go_but_copies_stay_whole_for_the_next_stage(spark):
     assert out.count() == 11
 
 
+def test_pages_of_mostly_common_lines_lose_them_before_the_next_stage(spark):
+    menu = "home | about us | contact | imprint | terms of use | press and news"
+    notes = [(i, f"note {i} on {word}") for i, word in enumerate(["rain", "bees", "salt", "iron"], 1)]
+    pages = [*((i, f"{menu}\n{t}") for i, t in notes), (None, f"{menu}\nno id"), (2, f"{menu}\n{notes[1][1]}")]
+    lines = [f"line {i} of a text that the test made up, with some words of its own" for i in range(12)]
+    changed = ["\n".join(x.replace("some words of", "nothing on") if i == j else x for i, x in enumerate(lines)) for j in (1, 5)]
+    copies = [*enumerate(changed, 10), (12, "\n".join(lines))]
+    got = _texts(corpus_pipeline.drop_lines(spark, _docs(spark, [*pages, *copies]), ""))
+    assert got == {*notes[:3], pages[3], (None, "no id"), *copies}
+
+
 def test_of_near_copies_one_whole_document_stays(spark):
     lines = [f"line {i} of a page that the test made up, with some words of its own" for i in range(12)]
     copies = [(i, "\n".join(x.replace("some", "other") if j == i else x for j, x in enumerate(lines))) for i in range(1, 7)]

@@ -123,12 +123,14 @@ def drop_repeated_lines(
     min_chars: int = 20,
     min_docs: int = 3,
     max_filter_bytes: int = 1 << 25,
+    keep_one: bool = True,
 ) -> DataFrame:
     """Drop lines found in ``min_docs`` documents or more from all but the document with the largest id.
 
     Lines end at ``\\n``. They are compared without white space at their ends and
     with A-Z lower-cased; those of fewer than ``min_chars`` characters always
-    stay. A document that keeps a line keeps all its copies.
+    stay. A document that keeps a line keeps all its copies. Without ``keep_one``
+    no document keeps them.
 
     Returns the input with a column ``deduplicated`` (in place of one that has this name): the
     kept lines as ``text`` and ``n_lines`` and ``n_dropped``. A missing or empty text is one empty line
@@ -155,7 +157,9 @@ def drop_repeated_lines(
     found = stored(found, "suspected-lines")
     repeated = found.groupBy("line").agg(F.count("*").alias("held"), F.max("id").alias("keeper")).where(F.col("held") >= min_docs)
     repeated = stored(repeated, "repeated-lines")  # a join of stored tables can split a very common line
-    dropped = found.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    dropped = found.join(repeated, "line")
+    if keep_one:
+        dropped = dropped.where(~F.col("id").eqNullSafe(F.col("keeper")))
     dropped = stored(dropped.groupBy("id").agg(F.collect_set("line").alias("lines")), "dropped-lines")
     touched = _id_filter(dropped, max_filter_bytes)
 
